@@ -330,3 +330,78 @@ def all_indicators(spark: SparkSession, source_dir: str, out_dir: str | None = N
         replace_partitions(read_published(spark, base + "/derived-2", LONG), path, PARTITION,
                            schema=LONG)
     return read_published(spark, path, LONG)
+
+
+# Reference SQL for the derived tables as delivered ------------------------------------
+#
+# The derived tables run the stored definitions over ``indicators`` (ids 1, 3,
+# 4 and 5 at both levels).  The two stored definitions of id 2 and the one of
+# id 6 are repeated here verbatim so that DuckDB can state the expected rows.
+
+INDICATORS_BASE_SQL = "\nUNION ALL\n".join([
+    INDICATOR_LOSS_NATIONAL_SQL, INDICATOR_LOSS_SUBNATIONAL_SQL,
+    INDICATOR_EXTENT_NATIONAL_SQL, INDICATOR_EXTENT_SUBNATIONAL_SQL,
+    INDICATOR_BIOMASS_NATIONAL_SQL, INDICATOR_BIOMASS_SUBNATIONAL_SQL,
+    INDICATOR_TEMPLATE_NATIONAL_SQL, INDICATOR_TEMPLATE_SUBNATIONAL_SQL])
+
+LOSS_SHARE_DEFINITION_SQL = """
+SELECT l.iso AS adm0, l.sub_nat_id AS adm1, l.thresh AS tcd, l.year AS loss_yr,
+       CAST(floor(1000000 * l.value / nullif(e.value, 0)) AS DOUBLE) AS value
+FROM indicators l
+JOIN indicators e
+  ON l.iso = e.iso AND l.thresh = e.thresh AND l.boundary = e.boundary
+WHERE l.indicator_id = 1 AND l.sub_nat_id IS NOT NULL AND l.boundary = 'admin'
+  AND e.indicator_id = 3 AND e.iso_and_subnat = e.iso
+"""
+LOSS_SHARE_REGION_DEFINITION_SQL = """
+SELECT l.iso AS adm0, l.sub_nat_id AS adm1, l.thresh AS tcd, l.year AS loss_yr,
+       CAST(floor(1000000 * l.value / nullif(e.value, 0)) AS DOUBLE) AS value
+FROM indicators l
+JOIN indicators e
+  ON l.iso_and_subnat = e.iso_and_subnat AND l.thresh = e.thresh AND l.boundary = e.boundary
+WHERE l.indicator_id = 1 AND e.indicator_id = 3
+  AND l.sub_nat_id IS NOT NULL AND l.boundary = 'admin'
+"""
+EMISSIONS_DEFINITION_SQL = """
+SELECT iso AS adm0, adm1, thresh AS tcd, year AS loss_yr,
+       CAST(sum(emissions_raw) AS DOUBLE) AS value
+FROM raw_loss
+WHERE thresh IN (10, 15, 20, 25, 30, 50, 75) AND area_raw >= 0
+GROUP BY iso, adm1, thresh, year
+"""
+
+_ROLLUP_SQL = """
+SELECT v.adm0 AS iso, c.name_english AS admin0_name, 'admin' AS boundary,
+       {id} AS indicator_id, v.tcd AS thresh, v.loss_yr AS year,
+       CAST(sum(v.value) AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS text_value,
+       {key} AS iso_and_subnat, {region} AS sub_nat_id
+FROM {view} v JOIN countries c ON v.adm0 = c.iso
+GROUP BY v.adm0, c.name_english, v.tcd, v.loss_yr{cols}
+"""
+
+
+def _rollup_sql(view: str, indicator_id: int, level: str) -> str:
+    if level == "nat":
+        return _ROLLUP_SQL.format(view=view, id=indicator_id, key="v.adm0",
+                                  region="CAST(NULL AS INTEGER)", cols="")
+    return _ROLLUP_SQL.format(view=view, id=indicator_id,
+                              key="v.adm0 || CAST(v.adm1 AS VARCHAR)", region="v.adm1",
+                              cols=", v.adm1")
+
+
+_VIEWS_PRELUDE = ("WITH indicators AS (" + INDICATORS_BASE_SQL + "),\n"
+                  "ind_2_loss_share AS (" + LOSS_SHARE_DEFINITION_SQL + "),\n"
+                  "ind_2_loss_share_region AS (" + LOSS_SHARE_REGION_DEFINITION_SQL + "),\n"
+                  "ind_6_emissions AS (" + EMISSIONS_DEFINITION_SQL + ")\n")
+
+INDICATOR_VIEWS_NATIONAL_SQL = _VIEWS_PRELUDE + "\nUNION ALL\n".join(
+    [_rollup_sql("ind_2_loss_share", 2, "nat"), _rollup_sql("ind_2_loss_share_region", 2, "nat")])
+INDICATOR_VIEWS_SUBNATIONAL_SQL = _VIEWS_PRELUDE + "\nUNION ALL\n".join(
+    [_rollup_sql("ind_2_loss_share", 2, "subnat"),
+     _rollup_sql("ind_2_loss_share_region", 2, "subnat")])
+PUBLISH_INDICATOR_VIEWS_SQL = _VIEWS_PRELUDE + "\nUNION ALL\n".join(
+    [_rollup_sql("ind_2_loss_share", 2, "nat"), _rollup_sql("ind_2_loss_share_region", 2, "nat"),
+     _rollup_sql("ind_6_emissions", 6, "nat")])
+ALL_INDICATORS_SQL = _VIEWS_PRELUDE + "\nUNION ALL\n".join(
+    ["SELECT * FROM indicators", _rollup_sql("ind_2_loss_share", 2, "nat"),
+     _rollup_sql("ind_2_loss_share_region", 2, "nat")])
