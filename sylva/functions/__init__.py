@@ -2,10 +2,10 @@
 
 from sylva.functions.columns import (
     recode_threshold, region_key, ratio, is_blank, is_country_code, has_edge_space,
-    strip_space, within_relative, null_safe_equal,
+    strip_space, within_relative, null_safe_equal, utc_day,
 )
 
 __all__ = [
     "recode_threshold", "region_key", "ratio", "is_blank", "is_country_code",
-    "has_edge_space", "strip_space", "within_relative", "null_safe_equal",
+    "has_edge_space", "strip_space", "within_relative", "null_safe_equal", "utc_day",
 ]

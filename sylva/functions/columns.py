@@ -65,6 +65,11 @@ def within_relative(a: ColumnOrName, b: ColumnOrName, rel: float, abs_tol: float
     return F.abs(x - y) <= F.lit(rel) * F.greatest(F.abs(x), F.abs(y)) + F.lit(abs_tol)
 
 
+def utc_day(ts: ColumnOrName) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
 def null_safe_equal(left_cols, right_cols) -> Column:
     """Conjunction of ``l <=> r`` over column pairs (NULL equal to NULL)."""
     return reduce(lambda acc, c: acc & c,

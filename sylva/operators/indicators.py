@@ -125,3 +125,43 @@ def rollup_view(view: DataFrame, countries: DataFrame, indicator_id: int,
         (region_key("adm0", "adm1") if subnat else F.col("adm0")).alias("iso_and_subnat"),
         (F.col("adm1").cast("int") if subnat else F.lit(None).cast("int")).alias("sub_nat_id"),
     )
+
+
+def regional_sums(collection: DataFrame, specs: list[IndicatorSpec]) -> DataFrame:
+    """Region-level sums of several built-in indicators of one collection
+    table in a single aggregation (one scan for all of them)."""
+    yearly = {s.yearly for s in specs}
+    if len(yearly) != 1 or len({s.table for s in specs}) != 1:
+        raise ValueError("indicators summed together must share a table and a year grain")
+    keys = [F.col("iso"), recode_threshold("thresh").alias("thresh2"), F.col("boundary_name"),
+            F.col("adm1")] + ([F.col("year")] if yearly.pop() else [])
+    return collection.groupBy(*keys).agg(
+        *[F.sum(F.col(s.measure).cast("double")).alias(f"value_{s.indicator_id}") for s in specs])
+
+
+def national_from_regional(regional: DataFrame, specs: list[IndicatorSpec]) -> DataFrame:
+    """Country-level sums as sums of the regional sums (NULL when every region
+    is NULL), so the collection table is not scanned again."""
+    keys = [c for c in ("iso", "thresh2", "boundary_name", "year") if c in regional.columns]
+    return regional.groupBy(*keys).agg(
+        *[F.sum(f"value_{s.indicator_id}").alias(f"value_{s.indicator_id}") for s in specs])
+
+
+def builtin_indicators_shared(collection: DataFrame, countries: DataFrame,
+                              specs: list[IndicatorSpec],
+                              levels=LEVELS) -> list[DataFrame]:
+    """Long-table rows of several built-in indicators of one table at both
+    levels, all fed by one regional aggregation.  Within one written plan the
+    regional aggregation's shuffle is computed once and reused."""
+    regional = regional_sums(collection, specs)
+    national = national_from_regional(regional, specs)
+    out = []
+    for spec in specs:
+        for level in levels:
+            source = regional if level == "subnat" else national
+            result = source.select(
+                *[c for c in source.columns if not c.startswith("value_")],
+                F.col(f"value_{spec.indicator_id}").alias("value"),
+                F.lit(spec.indicator_id).cast("int").alias("indicator_id"))
+            out.append(to_long_rows(result, countries, level, spec.yearly))
+    return out

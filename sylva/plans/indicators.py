@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from sylva import schemas
 from sylva.operators import definitions as defs
-from sylva.operators.indicators import BUILTIN, builtin_indicator, rollup_view, to_long_rows
+from sylva.operators.indicators import (
+    BUILTIN, builtin_indicator, builtin_indicators_shared, rollup_view, to_long_rows,
+)
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import append_rows, overwrite_table, read_published, replace_partitions
 from sylva.sources.tables import register_tables
@@ -182,11 +184,16 @@ BASE_IDS = (1, 3, 4, 5)
 
 def base_indicator_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids 1, 3, 4 (built in) and 5 (templated) at both levels, stacked with
-    repeats kept, in the order the long table is built."""
-    parts = []
-    for indicator_id in (1, 3, 4):
-        for level in ("nat", "subnat"):
-            parts.append(builtin_rows(spark, source_dir, indicator_id, level))
+    repeats kept, in the order the long table is built.
+
+    Each collection table is aggregated once at region level for all of its
+    built-in indicators; country level is summed from the regional rows.
+    """
+    year_values, extent_values, countries = tables(
+        spark, source_dir, "year_values", "extent_values", "countries")
+    loss_parts = builtin_indicators_shared(year_values, countries, [BUILTIN[1]])
+    extent_parts = builtin_indicators_shared(extent_values, countries, [BUILTIN[3], BUILTIN[4]])
+    parts = [loss_parts[0], loss_parts[1]] + extent_parts
     for level in ("nat", "subnat"):
         parts.append(template_rows(spark, source_dir, 5, level))
     out = parts[0]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sylva import schemas
 from sylva.operators import store as st
+from sylva.operators.indicators import BUILTIN, builtin_indicators_shared
 from sylva.plans import indicators as ind
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import append_rows, overwrite_table, read_published, replace_partitions
@@ -150,12 +151,13 @@ FROM pairs p LEFT JOIN counts c ON p.iso = c.iso AND p.indicator_id = c.indicato
 
 def indicator_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare a fresh build of indicators 1, 3 and 4 with the store."""
-    fresh = None
-    for indicator_id in (1, 3, 4):
-        for level in ("nat", "subnat"):
-            part = ind.builtin_rows(spark, source_dir, indicator_id, level)
-            fresh = part if fresh is None else fresh.unionByName(part)
-    (store,) = tables(spark, source_dir, "indicator_store")
+    year_values, extent_values, countries, store = tables(
+        spark, source_dir, "year_values", "extent_values", "countries", "indicator_store")
+    parts = (builtin_indicators_shared(year_values, countries, [BUILTIN[1]])
+             + builtin_indicators_shared(extent_values, countries, [BUILTIN[3], BUILTIN[4]]))
+    fresh = parts[0]
+    for part in parts[1:]:
+        fresh = fresh.unionByName(part)
     return st.changes(fresh, store.where(F.col("indicator_id").isin(1, 3, 4)))
 
 

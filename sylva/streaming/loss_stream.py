@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sylva import schemas
+from sylva.functions import utc_day
 from sylva.operators import quality as q
 from sylva.operators import thresholds as th
 from sylva.plans import quality as quality_jobs
@@ -176,7 +177,7 @@ def start_daily_deliveries(deliveries: DataFrame, out_dir: str, available_now: b
     each batch; a day is final once later days arrive.
     """
     per_tile = (deliveries
-                .groupBy(F.to_date(F.col("loaded_at")).alias("day"), "tile_id")
+                .groupBy(utc_day("loaded_at").alias("day"), "tile_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("area_raw").alias("area")))
 
     def per_day(batch: DataFrame) -> DataFrame:

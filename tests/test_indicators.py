@@ -111,9 +111,13 @@ def test_country_listed_twice(spark):
 
 def test_regions_sum_to_country(spark):
     source = sf_dir("sf0.01")
+    # A country listed twice repeats its rows, so the law holds per distinct listing.
+    countries = spark.read.parquet(f"{source}/countries.parquet").distinct()
     for indicator_id in (1, 3, 4):
-        nat = ind.builtin_rows(spark, source, indicator_id, "nat")
-        sub = ind.builtin_rows(spark, source, indicator_id, "subnat")
+        spec = BUILTIN[indicator_id]
+        collection = spark.read.parquet(f"{source}/{spec.table}.parquet")
+        nat = builtin_indicator(collection, countries, spec, "nat")
+        sub = builtin_indicator(collection, countries, spec, "subnat")
         keys = ["iso", "admin0_name", "boundary", "thresh", "year"]
         summed_sub = sub.groupBy(keys).agg(F.sum("value").alias("s"))
         joined = nat.join(summed_sub, [nat[k].eqNullSafe(summed_sub[k]) for k in keys], "left")
