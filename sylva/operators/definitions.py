@@ -19,6 +19,7 @@ driver.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from sylva.functions import is_blank
 
 SLOT = "{0}"
+MAX_TEMPLATES_PER_ID = 1000
 VIEW_NAME = re.compile(r"^ind_(\d+)_")
 _COMMENT_LINE = re.compile(r"^\s*(--.*)?$")
 
@@ -65,14 +67,25 @@ def template_candidates(queries: DataFrame, indicator_id: int, level: str) -> Da
         & ~is_blank("sql"))
 
 
+def select_templates(queries: DataFrame, indicator_id: int,
+                     levels: Iterable[str]) -> dict[str, str]:
+    """The one usable template of an id at each level, read in one pass over
+    the definitions; none or several at a level is an error."""
+    rows = (queries.where((F.col("indicator_id") == indicator_id) & ~is_blank("sql"))
+            .select("admin_level", "sql").limit(MAX_TEMPLATES_PER_ID).collect())
+    chosen = {}
+    for level in levels:
+        found = [r["sql"] for r in rows if r["admin_level"] is None or r["admin_level"] == level]
+        if len(found) != 1:
+            what = "no usable definition" if not found else "several usable definitions"
+            raise DefinitionError(f"indicator {indicator_id} at level {level!r} has {what}")
+        chosen[level] = found[0]
+    return chosen
+
+
 def select_template(queries: DataFrame, indicator_id: int, level: str) -> str:
     """The one usable template of an id at a level; none or several is an error."""
-    found = [r["sql"] for r in template_candidates(queries, indicator_id, level)
-             .select("sql").limit(2).collect()]
-    if len(found) != 1:
-        what = "no usable definition" if not found else "several usable definitions"
-        raise DefinitionError(f"indicator {indicator_id} at level {level!r} has {what}")
-    return found[0]
+    return select_templates(queries, indicator_id, [level])[level]
 
 
 def check_result_columns(result: DataFrame, level: str, yearly: bool) -> DataFrame:
@@ -89,9 +102,11 @@ def check_result_columns(result: DataFrame, level: str, yearly: bool) -> DataFra
 
 
 def run_template(spark: SparkSession, queries: DataFrame, indicator_id: int, level: str,
-                 yearly: bool = False) -> DataFrame:
-    """Look up, fill and run a template; returns the checked result columns."""
-    text = select_template(queries, indicator_id, level)
+                 yearly: bool = False, text: str | None = None) -> DataFrame:
+    """Look up (unless ``text`` is given), fill and run a template; returns
+    the checked result columns."""
+    if text is None:
+        text = select_template(queries, indicator_id, level)
     table = "year_values" if yearly else "extent_values"
     return check_result_columns(run_stored_sql(spark, fill_slot(text, level, table)),
                                 level, yearly)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sylva.session import new_run_dir
-from sylva.sources.tables import read_table
+from sylva.sources.tables import SourceTables
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
@@ -13,4 +13,5 @@ def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
 
 
 def tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source_dir, n) for n in names]
+    """Read several input tables of a job (each read and checked once)."""
+    return SourceTables(spark, source_dir).get(*names)

@@ -19,7 +19,7 @@ from sylva.operators.indicators import (
 )
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import append_rows, overwrite_table, read_published, replace_partitions
-from sylva.sources.tables import register_tables
+from sylva.sources.tables import SourceTables
 
 LONG = schemas.INDICATORS
 PARTITION = ("indicator_id",)
@@ -36,9 +36,10 @@ def _publish_append(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 # Built-in indicators 1, 3 and 4 -----------------------------------------------------
 
 def builtin_rows(spark: SparkSession, source_dir: str, indicator_id: int,
-                 level: str) -> DataFrame:
+                 level: str, src: SourceTables | None = None) -> DataFrame:
     spec = BUILTIN[indicator_id]
-    collection, countries = tables(spark, source_dir, spec.table, "countries")
+    src = src or SourceTables(spark, source_dir)
+    collection, countries = src.get(spec.table, "countries")
     return builtin_indicator(collection, countries, spec, level)
 
 
@@ -117,14 +118,19 @@ INDICATOR_BIOMASS_SUBNATIONAL_SQL = _BUILTIN_SQL.format(
 # Stored templates -------------------------------------------------------------------
 
 def template_rows(spark: SparkSession, source_dir: str, indicator_id: int, level: str,
-                  yearly: bool = False) -> DataFrame:
-    """Run the stored template of an id at a level and shape long-table rows."""
+                  yearly: bool = False, src: SourceTables | None = None,
+                  text: str | None = None) -> DataFrame:
+    """Run the stored template of an id at a level and shape long-table rows.
+
+    ``text`` is the template when the caller has already looked it up.
+    """
     if level not in ("nat", "subnat"):
         raise ValueError(f"admin level must be 'nat' or 'subnat', got {level!r}")
-    frames = register_tables(spark, source_dir, SQL_INPUTS)
-    (queries,) = tables(spark, source_dir, "indicator_queries")
-    result = defs.run_template(spark, queries, indicator_id, level, yearly)
-    return to_long_rows(result, frames["countries"], level, yearly)
+    src = src or SourceTables(spark, source_dir)
+    src.register(SQL_INPUTS)
+    result = defs.run_template(spark, src["indicator_queries"], indicator_id, level, yearly,
+                               text=text)
+    return to_long_rows(result, src["countries"], level, yearly)
 
 
 def stored_template_indicator(spark: SparkSession, source_dir: str, indicator_id: int = 6,
@@ -182,35 +188,37 @@ STORED_TEMPLATE_INDICATOR_SQL = _TEMPLATE_SQL.format(
 BASE_IDS = (1, 3, 4, 5)
 
 
-def base_indicator_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def base_indicator_rows(spark: SparkSession, source_dir: str,
+                        src: SourceTables | None = None) -> DataFrame:
     """Ids 1, 3, 4 (built in) and 5 (templated) at both levels, stacked with
     repeats kept, in the order the long table is built.
 
     Each collection table is aggregated once at region level for all of its
     built-in indicators; country level is summed from the regional rows.
     """
-    year_values, extent_values, countries = tables(
-        spark, source_dir, "year_values", "extent_values", "countries")
+    src = src or SourceTables(spark, source_dir)
+    year_values, extent_values, countries = src.get("year_values", "extent_values", "countries")
     loss_parts = builtin_indicators_shared(year_values, countries, [BUILTIN[1]])
     extent_parts = builtin_indicators_shared(extent_values, countries, [BUILTIN[3], BUILTIN[4]])
     parts = [loss_parts[0], loss_parts[1]] + extent_parts
+    texts = defs.select_templates(src["indicator_queries"], 5, ("nat", "subnat"))
     for level in ("nat", "subnat"):
-        parts.append(template_rows(spark, source_dir, 5, level))
+        parts.append(template_rows(spark, source_dir, 5, level, src=src, text=texts[level]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def _prepare_views(spark: SparkSession, source_dir: str, path: str) -> None:
+def _prepare_views(spark: SparkSession, src: SourceTables, path: str) -> DataFrame:
     """Publish ids 1, 3, 4 and 5 at ``path`` and expose them, and the inputs,
-    to stored SQL; then (re)register the derived tables."""
-    overwrite_table(base_indicator_rows(spark, source_dir), path, PARTITION, schema=LONG)
+    to stored SQL; then (re)register the derived tables.  Returns the listing
+    of registered derived tables."""
+    overwrite_table(base_indicator_rows(spark, src.source_dir, src), path, PARTITION, schema=LONG)
     read_published(spark, path, LONG).createOrReplaceTempView("indicators")
-    register_tables(spark, source_dir, SQL_INPUTS)
+    src.register(SQL_INPUTS)
     defs.drop_definition_views(spark)
-    (definitions,) = tables(spark, source_dir, "indicator_defs")
-    defs.register_definition_views(spark, definitions)
+    return defs.register_definition_views(spark, src["indicator_defs"])
 
 
 def publish_views(spark: SparkSession, countries: DataFrame, path: str,
@@ -227,9 +235,9 @@ def publish_views(spark: SparkSession, countries: DataFrame, path: str,
 def _views_job(spark: SparkSession, source_dir: str, level: str, allowed_ids: Iterable[int],
                label: str, out_dir: str | None) -> DataFrame:
     base = output_dir(spark, out_dir, label)
-    _prepare_views(spark, source_dir, base + "/indicators")
-    (countries,) = tables(spark, source_dir, "countries")
-    publish_views(spark, countries, base + "/published", allowed_ids, level)
+    src = SourceTables(spark, source_dir)
+    _prepare_views(spark, src, base + "/indicators")
+    publish_views(spark, src["countries"], base + "/published", allowed_ids, level)
     try:
         return read_published(spark, base + "/published", LONG)
     except Exception:
@@ -263,11 +271,7 @@ def publish_indicator_views(spark: SparkSession, source_dir: str,
 def definition_views_register(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the internal definitions as derived tables; list what was registered."""
     path = output_dir(spark, None, "definition-views") + "/indicators"
-    overwrite_table(base_indicator_rows(spark, source_dir), path, PARTITION, schema=LONG)
-    read_published(spark, path, LONG).createOrReplaceTempView("indicators")
-    register_tables(spark, source_dir, SQL_INPUTS)
-    (definitions,) = tables(spark, source_dir, "indicator_defs")
-    return defs.register_definition_views(spark, definitions)
+    return _prepare_views(spark, SourceTables(spark, source_dir), path)
 
 
 DEFINITION_VIEWS_REGISTER_SQL = """
@@ -282,9 +286,9 @@ WHERE source = 'internal' AND sql_statement IS NOT NULL
 def level_views_register(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register every stored template, unfilled, as a test view per level and
     report which ones run."""
-    register_tables(spark, source_dir, SQL_INPUTS)
-    (queries,) = tables(spark, source_dir, "indicator_queries")
-    rows = defs.register_level_views(spark, queries)
+    src = SourceTables(spark, source_dir)
+    src.register(SQL_INPUTS)
+    rows = defs.register_level_views(spark, src["indicator_queries"])
     return spark.createDataFrame(
         rows, "view_name string, indicator_id int, admin_level string, status string")
 
@@ -325,9 +329,9 @@ def all_indicators(spark: SparkSession, source_dir: str, out_dir: str | None = N
     """
     base = output_dir(spark, out_dir, "all-indicators")
     path = base + "/indicators"
-    _prepare_views(spark, source_dir, path)
-    (countries,) = tables(spark, source_dir, "countries")
-    derived = [rollup_view(spark.table(name), countries, 2, "nat")
+    src = SourceTables(spark, source_dir)
+    _prepare_views(spark, src, path)
+    derived = [rollup_view(spark.table(name), src["countries"], 2, "nat")
                for name, indicator_id in defs.definition_views(spark) if indicator_id == 2]
     if derived:
         rows = derived[0]

@@ -1,12 +1,14 @@
 """Reading declared tables and writing published ones."""
 
-from sylva.sources.tables import read_table, register_tables, table_path, check_file_schema
+from sylva.sources.tables import (
+    SourceTables, check_file_schema, read_table, register_tables, table_path,
+)
 from sylva.sources.sinks import (
     append_rows, overwrite_table, replace_partitions, read_published, bounded_broadcast,
 )
 
 __all__ = [
-    "read_table", "register_tables", "table_path", "check_file_schema",
+    "SourceTables", "read_table", "register_tables", "table_path", "check_file_schema",
     "append_rows", "overwrite_table", "replace_partitions", "read_published",
     "bounded_broadcast",
 ]

@@ -79,3 +79,28 @@ def register_tables(spark: SparkSession, source_dir: str,
         df.createOrReplaceTempView(name)
         frames[name] = df
     return frames
+
+
+class SourceTables:
+    """The input tables of one job: each is read and schema-checked once,
+    and registered as a session view at most once."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+        self._frames: dict[str, DataFrame] = {}
+        self._views: set[str] = set()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.source_dir, name)
+        return self._frames[name]
+
+    def get(self, *names: str) -> list[DataFrame]:
+        return [self[n] for n in names]
+
+    def register(self, names: Iterable[str]) -> None:
+        for name in names:
+            if name not in self._views:
+                self[name].createOrReplaceTempView(name)
+                self._views.add(name)
