@@ -15,7 +15,8 @@ every row exactly once.
   batch.  Late and repeated rows simply add to their group; nothing is
   dropped for lateness, so no watermark is involved.
 * ``start_daily_deliveries`` keeps per-day, per-tile partial counts in state
-  and publishes per-day totals with exact distinct tile counts.
+  and publishes per-day totals with exact distinct tile counts, each day
+  once the stream has moved past it.
 
 The ``*_stream`` functions run a job until the available input is consumed
 (``availableNow``) and return the published result.
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -173,21 +174,31 @@ def start_daily_deliveries(deliveries: DataFrame, out_dir: str, available_now: b
     """Rows, distinct tiles and area delivered per UTC day.
 
     State keeps one partial row per (day, tile); distinct tiles per day are
-    then exact counts of those rows.  The per-day table is published after
-    each batch; a day is final once later days arrive.
+    then exact counts of those rows.  After each batch, days the stream has
+    moved past are published at ``<out_dir>/table`` and the newest day, still
+    open, at ``<out_dir>/open``.  A late row updates its day at the next
+    batch; none is dropped.  The per-day table holds one row per day, so the
+    window over it is small.
     """
     per_tile = (deliveries
                 .groupBy(utc_day("loaded_at").alias("day"), "tile_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("area_raw").alias("area")))
 
-    def per_day(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("day").agg(
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("day").agg(
             F.sum("n").cast("bigint").alias("n_rows"),
             F.count("tile_id").cast("bigint").alias("n_tiles"),
             F.sum("area").alias("total_area"))
-
-    writer = (per_tile.writeStream.outputMode("complete")
-              .foreachBatch(_publish_each_batch(per_day, out_dir + "/table", DAILY)))
+        newest = F.max("day").over(Window.partitionBy())
+        # One row per day: kept in memory for the two writes of this batch.
+        marked = days.withColumn("_open", F.col("day") == newest).persist()
+        try:
+            overwrite_table(marked.where(~F.col("_open")), out_dir + "/table", schema=DAILY)
+            overwrite_table(marked.where(F.col("_open")), out_dir + "/open", schema=DAILY)
+        finally:
+            marked.unpersist()
+
+    writer = per_tile.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
 
 
@@ -198,7 +209,9 @@ def daily_delivery_stream(spark: SparkSession, source_dir: str, out_dir: str | N
     query = start_daily_deliveries(table_stream(spark, source_dir, "raw_loss",
                                                 max_files_per_trigger), base, available_now=True)
     query.awaitTermination()
-    return read_published(spark, base + "/table", DAILY)
+    # The input is used up, so the open day is final too.
+    return read_published(spark, base + "/table", DAILY).unionByName(
+        read_published(spark, base + "/open", DAILY))
 
 
 DAILY_DELIVERY_STREAM_SQL = """
