@@ -343,7 +343,7 @@ def all_indicators(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return read_published(spark, path, LONG)
 
 
-# Reference SQL for the derived tables as delivered ------------------------------------
+# SQL stating the rows of the derived tables as delivered --------------------------------
 #
 # The derived tables run the stored definitions over ``indicators`` (ids 1, 3,
 # 4 and 5 at both levels).  The two stored definitions of id 2 and the one of

@@ -200,7 +200,7 @@ def test_level_views_register(spark):
     "indicator_views_national", "indicator_views_subnational", "publish_indicator_views",
     "definition_views_register", "template_definitions_check", "all_indicators",
 ])
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_its_sql(spark, name):
     source = sf_dir("sf0.01")
     assert_matches_sql(getattr(ind, name)(spark, source), source,
                        getattr(ind, name.upper() + "_SQL"))

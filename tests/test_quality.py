@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql, same_rows, sf_dir, spark_rows
     "raw_loss_redeliveries", "raw_loss_upsert_latest", "emissions_gap_fill",
 ])
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-def test_job_matches_reference_sql(spark, name, sf):
+def test_job_matches_its_sql(spark, name, sf):
     source = sf_dir(sf)
     assert_matches_sql(getattr(jobs, name)(spark, source), source,
                        getattr(jobs, name.upper() + "_SQL"))

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, sf_dir
     "boundary_loss_share",
 ])
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-def test_job_matches_reference_sql(spark, name, sf):
+def test_job_matches_its_sql(spark, name, sf):
     source = sf_dir(sf)
     assert_matches_sql(getattr(reports, name)(spark, source), source,
                        getattr(reports, name.upper() + "_SQL"), rel=1e-7)

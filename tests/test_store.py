@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, same_rows, sf_dir, spark_rows
     "indicator_store_consistency", "indicator_coverage", "indicator_changes",
     "indicator_store_replace",
 ])
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_its_sql(spark, name):
     source = sf_dir("sf0.01")
     assert_matches_sql(getattr(jobs, name)(spark, source), source,
                        getattr(jobs, name.upper() + "_SQL"))

@@ -69,6 +69,6 @@ def test_ingest_restart_keeps_each_row_once(spark, deliveries, tmp_path):
 
 @pytest.mark.parametrize("name", ["raw_loss_stream_ingest", "loss_threshold_sums_stream",
                                   "national_loss_stream", "daily_delivery_stream"])
-def test_stream_jobs_match_reference_sql(spark, name):
+def test_stream_jobs_match_their_sql(spark, name):
     source = sf_dir("sf0.001")
     assert_matches_sql(getattr(ls, name)(spark, source), source, getattr(ls, name.upper() + "_SQL"))

@@ -125,7 +125,7 @@ def test_update_rejects_repeated_source_keys(spark):
     "cumulative_loss_over_years",
 ])
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-def test_job_matches_reference_sql(spark, name, sf):
+def test_job_matches_its_sql(spark, name, sf):
     source = sf_dir(sf)
     assert_matches_sql(getattr(summed, name)(spark, source), source,
                        getattr(summed, name.upper() + "_SQL"))
