@@ -20,6 +20,7 @@ JOBS = {
     "biomass_density": summed.biomass_density,
     "threshold_monotonicity_check": summed.threshold_monotonicity_check,
     "cumulative_loss_over_years": summed.cumulative_loss_over_years,
+    "summed_values_coverage": summed.summed_values_coverage,
     # Indicators
     "indicator_loss_national": indicators.indicator_loss_national,
     "indicator_loss_subnational": indicators.indicator_loss_subnational,
@@ -57,6 +58,8 @@ JOBS = {
     "raw_loss_redeliveries": quality.raw_loss_redeliveries,
     "raw_loss_upsert_latest": quality.raw_loss_upsert_latest,
     "emissions_gap_fill": quality.emissions_gap_fill,
+    "emission_factor_table": quality.emission_factor_table,
+    "tile_delivery_report": quality.tile_delivery_report,
     # Reports
     "national_loss_summary": reports.national_loss_summary,
     "subnational_loss_summary": reports.subnational_loss_summary,

@@ -29,7 +29,9 @@ from sylva.functions import is_blank
 SLOT = "{0}"
 MAX_TEMPLATES_PER_ID = 1000
 VIEW_NAME = re.compile(r"^ind_(\d+)_")
-_COMMENT_LINE = re.compile(r"^\s*(--.*)?$")
+# Everything after the last statement: white space, semicolons, and comments
+# that hold no quote character (so a quoted '--' is never cut).
+_TRAILER = re.compile(r"(?:\s|;|--[^\n'\"]*$|/\*[^'\"]*?\*/)+\Z", re.MULTILINE)
 
 
 class DefinitionError(ValueError):
@@ -37,14 +39,8 @@ class DefinitionError(ValueError):
 
 
 def clean_sql(text: str) -> str:
-    """Drop trailing blank or comment-only lines and a trailing semicolon."""
-    lines = text.rstrip().splitlines()
-    while lines and _COMMENT_LINE.match(lines[-1]):
-        lines.pop()
-    body = "\n".join(lines).rstrip()
-    while body.endswith(";"):
-        body = body[:-1].rstrip()
-    return body
+    """Drop trailing semicolons, white space and comments (line or block)."""
+    return _TRAILER.sub("", text)
 
 
 def run_stored_sql(spark: SparkSession, text: str) -> DataFrame:

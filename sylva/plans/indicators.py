@@ -222,14 +222,26 @@ def _prepare_views(spark: SparkSession, src: SourceTables, path: str) -> DataFra
 
 
 def publish_views(spark: SparkSession, countries: DataFrame, path: str,
-                  allowed_ids: Iterable[int], level: str = "nat") -> None:
+                  allowed_ids: Iterable[int], level: str = "nat",
+                  fresh_table: bool = False) -> int:
     """Roll up each registered derived table with an allowed id and append it
-    to the long table on its own (tables of one id are never merged)."""
+    to the long table on its own (tables of one id are never merged).
+
+    With ``fresh_table`` the first load replaces the table at ``path``, so a
+    job that owns that table can be rerun from the start after a stop.
+    Returns the number of derived tables loaded.
+    """
     allowed = set(allowed_ids)
+    loaded = 0
     for name, indicator_id in defs.definition_views(spark):
         if indicator_id in allowed:
             rows = rollup_view(spark.table(name), countries, indicator_id, level)
-            append_rows(rows, path, PARTITION, schema=LONG)
+            if fresh_table and loaded == 0:
+                overwrite_table(rows, path, PARTITION, schema=LONG)
+            else:
+                append_rows(rows, path, PARTITION, schema=LONG)
+            loaded += 1
+    return loaded
 
 
 def _views_job(spark: SparkSession, source_dir: str, level: str, allowed_ids: Iterable[int],
@@ -237,13 +249,11 @@ def _views_job(spark: SparkSession, source_dir: str, level: str, allowed_ids: It
     base = output_dir(spark, out_dir, label)
     src = SourceTables(spark, source_dir)
     _prepare_views(spark, src, base + "/indicators")
-    publish_views(spark, src["countries"], base + "/published", allowed_ids, level)
-    try:
-        return read_published(spark, base + "/published", LONG)
-    except Exception:
-        if not [v for v in defs.definition_views(spark) if v[1] in set(allowed_ids)]:
-            return spark.createDataFrame([], LONG)
-        raise
+    loaded = publish_views(spark, src["countries"], base + "/published", allowed_ids, level,
+                           fresh_table=True)
+    if not loaded:
+        return spark.createDataFrame([], LONG)
+    return read_published(spark, base + "/published", LONG)
 
 
 def indicator_views_national(spark: SparkSession, source_dir: str,

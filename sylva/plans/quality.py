@@ -252,3 +252,56 @@ SELECT r.*,
        (r.emissions_raw IS NULL AND r.area_raw IS NOT NULL AND f.factor IS NOT NULL) AS filled
 FROM raw_loss r LEFT JOIN f ON r.iso = f.iso AND r.thresh IS NOT DISTINCT FROM f.thresh
 """
+
+
+def emission_factor_table(spark: SparkSession, source_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Publish the emission factors the gap fill uses: emissions per hectare
+    per country and density class, from rows with a positive area and a
+    non-negative emission, with the number of rows behind each factor."""
+    (raw_loss,) = tables(spark, source_dir, "raw_loss")
+    training = raw_loss.where((F.col("area_raw") > 0) & (F.col("emissions_raw") >= 0))
+    factors = training.groupBy("iso", "thresh").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.sum("area_raw").alias("area"),
+        F.sum("emissions_raw").alias("emissions"),
+        (F.sum("emissions_raw") / F.sum("area_raw")).alias("factor"))
+    path = output_dir(spark, out_dir, "emission-factors")
+    overwrite_table(factors, path)
+    return read_published(spark, path).select("iso", "thresh", "n_rows", "area", "emissions",
+                                              "factor")
+
+
+EMISSION_FACTOR_TABLE_SQL = """
+SELECT iso, thresh, count(*) AS n_rows, sum(area_raw) AS area, sum(emissions_raw) AS emissions,
+       sum(emissions_raw) / sum(area_raw) AS factor
+FROM raw_loss WHERE area_raw > 0 AND emissions_raw >= 0
+GROUP BY iso, thresh
+"""
+
+
+def tile_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered tile: rows, cells, cells delivered more than once, and the
+    first and last delivery time, to follow raster deliveries tile by tile."""
+    (raw_loss,) = tables(spark, source_dir, "raw_loss")
+    per_cell = raw_loss.groupBy("tile_id", *q.CELL).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.countDistinct("loaded_at").alias("_deliveries"),
+        F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last"))
+    return per_cell.groupBy("tile_id").agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_cells"),
+        F.sum((F.col("_deliveries") > 1).cast("int")).cast("bigint").alias("n_redelivered_cells"),
+        F.min("_first").alias("first_loaded_at"), F.max("_last").alias("last_loaded_at"))
+
+
+TILE_DELIVERY_REPORT_SQL = """
+WITH c AS (
+  SELECT tile_id, iso, adm1, adm2, year, thresh, count(*) AS n,
+         count(DISTINCT loaded_at) AS d, min(loaded_at) AS f, max(loaded_at) AS l
+  FROM raw_loss GROUP BY tile_id, iso, adm1, adm2, year, thresh)
+SELECT tile_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_cells,
+       CAST(sum(CASE WHEN d > 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_redelivered_cells,
+       min(f) AS first_loaded_at, max(l) AS last_loaded_at
+FROM c GROUP BY tile_id
+"""

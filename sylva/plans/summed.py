@@ -151,8 +151,12 @@ FROM (""" + LOSS_THRESHOLD_SUMS_SQL + """) AS s
 def _update_job(spark: SparkSession, source_dir: str, table: str, column: str,
                 thresholds: Iterable[int], out_dir: str | None) -> DataFrame:
     base = output_dir(spark, out_dir, f"summed_values_update_{column}")
-    target = loss_threshold_append(spark, source_dir, thresholds, out_dir=base + "/target")
-    (raw,) = tables(spark, source_dir, table)
+    raw_loss, raw = tables(spark, source_dir, "raw_loss", table)
+    # The loss-only table the update starts from; rebuilt (not appended) so
+    # that a restart of this job starts from the same target.
+    overwrite_table(th.loss_threshold_sums(raw_loss, thresholds), base + "/target",
+                    schema=schemas.SUMMED_VALUES)
+    target = read_published(spark, base + "/target", schemas.SUMMED_VALUES)
     if table == "raw_extent":
         source = th.extent_threshold_sums(raw, thresholds)
     else:
@@ -455,3 +459,29 @@ WHERE loss_yr IS NOT NULL
 WINDOW w AS (PARTITION BY adm0, adm1, adm2, tcd ORDER BY loss_yr
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def summed_values_coverage(spark: SparkSession, source_dir: str,
+                           thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """How much of the summed table lacks year-2000 extent or biomass, per
+    country and threshold: districts with loss but no matching extent or
+    biomass delivery show up here before their fractions go missing."""
+    raw_loss, raw_extent, raw_biomass = tables(
+        spark, source_dir, "raw_loss", "raw_extent", "raw_biomass")
+    sv = th.summed_values(raw_loss, raw_extent, raw_biomass, thresholds)
+    return sv.groupBy("adm0", "tcd").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.sum(F.col("extent2000").isNull().cast("int")).cast("bigint").alias("n_without_extent"),
+        F.sum(F.col("biomass_extent").isNull().cast("int")).cast("bigint")
+        .alias("n_without_biomass"),
+        F.sum(F.when(F.col("extent2000").isNull(), F.col("area_of_loss"))).alias("area_without_extent"))
+
+
+SUMMED_VALUES_COVERAGE_SQL = """
+WITH sv AS (""" + SUMMED_VALUES_BUILD_SQL + """)
+SELECT adm0, tcd, count(*) AS n_rows,
+       CAST(sum(CASE WHEN extent2000 IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_without_extent,
+       CAST(sum(CASE WHEN biomass_extent IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_without_biomass,
+       sum(CASE WHEN extent2000 IS NULL THEN area_of_loss END) AS area_without_extent
+FROM sv GROUP BY adm0, tcd
+"""
