@@ -9,11 +9,12 @@ every row exactly once.
 
 * ``start_validated_ingest`` routes each row, with its reason, to the clean or
   quarantine partition of a file sink (exactly-once through the sink log).
-* ``start_threshold_sums`` and ``start_national_loss`` keep cumulative loss
-  current with a streaming aggregation into wide rows (one per key group,
-  one sum per threshold) and publish the complete current table after each
-  batch.  Late and repeated rows simply add to their group; nothing is
-  dropped for lateness, so no watermark is involved.
+* ``start_threshold_sums`` keeps cumulative loss current with a streaming
+  aggregation into wide rows (one per key group, one sum per threshold).
+  Each batch upserts only the groups it changed into the published table,
+  rewriting only the buckets they fall in, so the table is complete and
+  current after each batch.  Late and repeated rows simply add to their
+  group; nothing is dropped for lateness, so no watermark is involved.
 * ``start_daily_deliveries`` keeps per-day, per-tile partial counts in state
   and publishes per-day totals with exact distinct tile counts, each day
   once the stream has moved past it.
@@ -24,7 +25,7 @@ The ``*_stream`` functions run a job until the available input is consumed
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ from sylva.operators import thresholds as th
 from sylva.plans import quality as quality_jobs
 from sylva.plans import summed as summed_jobs
 from sylva.plans.common import output_dir
-from sylva.sources.sinks import overwrite_table, read_published
+from sylva.functions import null_safe_equal
+from sylva.sources.sinks import overwrite_table, read_published, replace_partitions
 from sylva.sources.tables import table_path
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
@@ -102,35 +104,84 @@ def raw_loss_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str |
 
 # Cumulative loss ------------------------------------------------------------------
 
-def _publish_each_batch(transform: Callable[[DataFrame], DataFrame], path: str,
-                        schema) -> Callable[[DataFrame, int], None]:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(transform(batch), path, schema=schema)
-    return publish
+# Buckets of a published cumulative table; size it so that one bucket is a
+# comfortable amount for one task to rewrite (a few GB at most).
+MERGE_BUCKETS = 16
+
+
+def merge_bucket(cols: list[str], buckets: int = MERGE_BUCKETS) -> F.Column:
+    """Bucket of a published row: rows of one country and region share one."""
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str],
+                  bucket_keys: list[str], out_dir: str, schema,
+                  buckets: int = MERGE_BUCKETS) -> None:
+    """Replace the rows of updated key groups in ``<out_dir>/table``.
+
+    ``updated`` holds every current row of each group that changed (absolute
+    values, not increments).  Only the buckets those groups fall in are
+    rewritten: old rows of the touched buckets minus the updated groups, plus
+    the updated rows, go to a staging folder, which then replaces the touched
+    buckets with a dynamic partition overwrite.  Applying the same update
+    twice gives the same table, so a batch re-run after a restart is safe.
+    """
+    table, stage = out_dir + "/table", out_dir + "/_stage"
+    rows = updated.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
+        .withColumn("bucket", merge_bucket(bucket_keys, buckets))
+    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    try:
+        old = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+    except Exception:
+        old = None
+    if old is not None:
+        groups = rows.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys]).distinct()
+        kept = old.join(groups, null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys]),
+                        "left_anti")
+        rows = kept.select(*rows.columns).unionByName(rows)
+    overwrite_table(rows.repartition("bucket"), stage, ["bucket"])
+    replace_partitions(spark.read.parquet(stage), table, ["bucket"])
+
+
+def read_merged(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    """The current published table of a cumulative stream (without buckets)."""
+    return read_published(spark, out_dir + "/table", schema)
 
 
 def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str],
                          key_names: Iterable[str], schema,
                          thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
                          available_now: bool = False,
-                         trigger_interval: str | None = None) -> StreamingQuery:
+                         trigger_interval: str | None = None,
+                         buckets: int = MERGE_BUCKETS) -> StreamingQuery:
     """Keep cumulative loss per ``keys`` and threshold current.
 
-    State holds one wide row per key group; after each batch the complete
-    current table is unpivoted and published at ``<out_dir>/table``.
+    State holds one wide row per key group.  Each batch emits only the groups
+    it changed (update mode), with their current totals; their threshold rows
+    are upserted into ``<out_dir>/table``, rewriting only the buckets they
+    fall in, so the published table is complete and current after each batch.
     """
     ts = th.normalize_thresholds(thresholds)
     keys, key_names = tuple(keys), tuple(key_names)
     wide = th.wide_threshold_sums(deliveries, keys, "thresh", th.LOSS_MEASURES, ts, False)
+    bucket_keys = [n for n in key_names if n in ("adm0", "adm1")]
 
-    def to_long(batch: DataFrame) -> DataFrame:
-        return th.unpivot_thresholds(
-            batch, [F.col(k).alias(n) for k, n in zip(keys, key_names)], ts,
-            exists=lambda t: F.col(th.MAX_DENSITY) > t,
-            values=lambda t: [F.col(th.wide_column(m, t)).alias(m) for m in th.LOSS_MEASURES])
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The changed groups of this batch; used twice, so kept for the batch.
+        changed = batch.persist()
+        try:
+            long = th.unpivot_thresholds(
+                changed, [F.col(k).alias(n) for k, n in zip(keys, key_names)], ts,
+                exists=lambda t: F.col(th.MAX_DENSITY) > t,
+                values=lambda t: [F.col(th.wide_column(m, t)).alias(m) for m in th.LOSS_MEASURES])
+            upsert_groups(batch.sparkSession, long, list(key_names), bucket_keys, out_dir, schema,
+                          buckets)
+        finally:
+            changed.unpersist()
 
-    writer = (wide.writeStream.outputMode("complete")
-              .foreachBatch(_publish_each_batch(to_long, out_dir + "/table", schema)))
+    writer = wide.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
 
 
@@ -148,7 +199,7 @@ def loss_threshold_sums_stream(spark: SparkSession, source_dir: str,
         table_stream(spark, source_dir, "raw_loss", max_files_per_trigger), base,
         th.LOSS_KEYS, th.LOSS_KEY_NAMES, schemas.LOSS_SUMS, thresholds, available_now=True)
     query.awaitTermination()
-    return read_published(spark, base + "/table", schemas.LOSS_SUMS)
+    return read_merged(spark, base, schemas.LOSS_SUMS)
 
 
 def national_loss_stream(spark: SparkSession, source_dir: str,
@@ -161,7 +212,7 @@ def national_loss_stream(spark: SparkSession, source_dir: str,
         table_stream(spark, source_dir, "raw_loss", max_files_per_trigger), base,
         ("iso", "year"), ("adm0", "loss_yr"), NATIONAL_LOSS, thresholds, available_now=True)
     query.awaitTermination()
-    return read_published(spark, base + "/table", NATIONAL_LOSS)
+    return read_merged(spark, base, NATIONAL_LOSS)
 
 
 # Daily deliveries -------------------------------------------------------------------

@@ -46,12 +46,28 @@ def test_threshold_sums_restart_counts_each_row_once(spark, deliveries, tmp_path
                                 th.LOSS_KEYS, th.LOSS_KEY_NAMES, ls.schemas.LOSS_SUMS,
                                 available_now=True)
     q.awaitTermination()
-    got = spark.read.parquet(out + "/table")
+    got = ls.read_merged(spark, out, ls.schemas.LOSS_SUMS)
     want = summed.loss_threshold_sums(spark, sf_dir("sf0.01"))
     ok, msg = same_rows(spark_rows(got)[1], spark_rows(want)[1], rel=1e-9)
     assert ok, msg
 
 
+def test_rerunning_an_update_is_idempotent(spark, tmp_path):
+    rows = [("XAA", 1, 1, 2001, 10, 1.0, 2.0), ("XAA", 1, 2, 2001, 10, 3.0, None)]
+    updated = spark.createDataFrame(rows, ls.schemas.LOSS_SUMS)
+    out = str(tmp_path / "merge")
+    keys = ["adm0", "adm1", "adm2", "loss_yr"]
+    ls.upsert_groups(spark, updated, keys, ["adm0", "adm1"], out, ls.schemas.LOSS_SUMS)
+    changed = spark.createDataFrame([("XAA", 1, 1, 2001, 10, 5.0, 2.0), ("XAA", 1, 1, 2001, 15, 4.0, None)],
+                                    ls.schemas.LOSS_SUMS)
+    for _ in range(2):
+        ls.upsert_groups(spark, changed, keys, ["adm0", "adm1"], out, ls.schemas.LOSS_SUMS)
+    got = spark_rows(ls.read_merged(spark, out, ls.schemas.LOSS_SUMS))[1]
+    ok, msg = same_rows(got, [("XAA", 1, 1, 2001, 10, 5.0, 2.0), ("XAA", 1, 1, 2001, 15, 4.0, None),
+                              ("XAA", 1, 2, 2001, 10, 3.0, None)])
+    assert ok, msg
+
+
 def test_ingest_restart_keeps_each_row_once(spark, deliveries, tmp_path):
     landing, chunks = deliveries
     out = str(tmp_path / "ingest")
