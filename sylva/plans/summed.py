@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva import schemas
-from sylva.functions import null_safe_equal, ratio, within_relative
+from sylva.functions import null_safe_equal, ratio
 from sylva.operators import thresholds as th
 from sylva.operators.joins import update_from
 from sylva.plans.common import output_dir, tables

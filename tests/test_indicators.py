@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sylva import schemas
 from sylva.operators import definitions as defs
-from sylva.operators.indicators import BUILTIN, builtin_indicator, rollup_view, to_long_rows
+from sylva.operators.indicators import BUILTIN, builtin_indicator, rollup_view
 from sylva.plans import indicators as ind
 from tests.support import assert_matches_sql, same_rows, sf_dir, spark_rows
 

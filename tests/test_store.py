@@ -1,7 +1,6 @@
 """Jobs on the published long indicator table."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sylva import schemas
 from sylva.operators import store as st
