@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -135,13 +135,14 @@ def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str]
     try:
         old = spark.read.parquet(table).where(F.col("bucket").isin(touched))
     except Exception:
-        old = None
-    if old is not None:
-        groups = rows.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys]).distinct()
-        kept = old.join(groups, null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys]),
-                        "left_anti")
-        rows = kept.select(*rows.columns).unionByName(rows)
-    overwrite_table(rows.repartition("bucket"), stage, ["bucket"])
+        # First publication: nothing to merge with, no staging needed.
+        replace_partitions(rows.repartition("bucket"), table, ["bucket"])
+        return
+    groups = rows.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys]).distinct()
+    kept = old.join(groups, null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys]),
+                    "left_anti")
+    merged = kept.select(*rows.columns).unionByName(rows)
+    overwrite_table(merged.repartition("bucket"), stage, ["bucket"])
     replace_partitions(spark.read.parquet(stage), table, ["bucket"])
 
 
@@ -228,8 +229,7 @@ def start_daily_deliveries(deliveries: DataFrame, out_dir: str, available_now: b
     then exact counts of those rows.  After each batch, days the stream has
     moved past are published at ``<out_dir>/table`` and the newest day, still
     open, at ``<out_dir>/open``.  A late row updates its day at the next
-    batch; none is dropped.  The per-day table holds one row per day, so the
-    window over it is small.
+    batch; none is dropped.
     """
     per_tile = (deliveries
                 .groupBy(utc_day("loaded_at").alias("day"), "tile_id")
@@ -240,14 +240,15 @@ def start_daily_deliveries(deliveries: DataFrame, out_dir: str, available_now: b
             F.sum("n").cast("bigint").alias("n_rows"),
             F.count("tile_id").cast("bigint").alias("n_tiles"),
             F.sum("area").alias("total_area"))
-        newest = F.max("day").over(Window.partitionBy())
-        # One row per day: kept in memory for the two writes of this batch.
-        marked = days.withColumn("_open", F.col("day") == newest).persist()
+        # One row per day: kept in memory for the writes of this batch.
+        days = days.persist()
         try:
-            overwrite_table(marked.where(~F.col("_open")), out_dir + "/table", schema=DAILY)
-            overwrite_table(marked.where(F.col("_open")), out_dir + "/open", schema=DAILY)
+            newest = days.agg(F.max("day")).first()[0]
+            is_open = F.col("day") == F.lit(newest) if newest is not None else F.lit(False)
+            overwrite_table(days.where(~is_open), out_dir + "/table", schema=DAILY)
+            overwrite_table(days.where(is_open), out_dir + "/open", schema=DAILY)
         finally:
-            marked.unpersist()
+            days.unpersist()
 
     writer = per_tile.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
