@@ -125,6 +125,8 @@ def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str]
     the updated rows, go to a staging folder, which then replaces the touched
     buckets with a dynamic partition overwrite.  Applying the same update
     twice gives the same table, so a batch re-run after a restart is safe.
+    Writes are rebalanced by bucket: adaptive execution splits a hot bucket
+    over several tasks and packs small ones together.
     """
     table, stage = out_dir + "/table", out_dir + "/_stage"
     rows = updated.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
@@ -136,13 +138,13 @@ def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str]
         old = spark.read.parquet(table).where(F.col("bucket").isin(touched))
     except Exception:
         # First publication: nothing to merge with, no staging needed.
-        replace_partitions(rows.repartition("bucket"), table, ["bucket"])
+        replace_partitions(rows.hint("rebalance", "bucket"), table, ["bucket"])
         return
     groups = rows.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys]).distinct()
     kept = old.join(groups, null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys]),
                     "left_anti")
     merged = kept.select(*rows.columns).unionByName(rows)
-    overwrite_table(merged.repartition("bucket"), stage, ["bucket"])
+    overwrite_table(merged.hint("rebalance", "bucket"), stage, ["bucket"])
     replace_partitions(spark.read.parquet(stage), table, ["bucket"])
 
 

@@ -52,3 +52,17 @@ def test_no_python_udfs_in_plans(spark):
     for df in frames:
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_gap_fill_broadcasts_bounded_factors(spark):
+    text = plan_text(quality.emissions_gap_fill(spark, sf_dir("sf0.01")))
+    assert "BroadcastHashJoin" in text
+    assert _scans(text, "raw_loss") == 1
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark):
+    text = plan_text(reports.top_loss_districts(spark, sf_dir("sf0.01")))
+    lines = text.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    assert partial, text
+    assert any("Partial" in line for line in lines if "row_number()" in line and "10" in line)
