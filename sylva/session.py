@@ -14,12 +14,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution sizes shuffle partitions at run time (coalescing small
+# ones, splitting skewed ones); scans read about 256 MB per task.  Set
+# spark.sql.shuffle.partitions to roughly the largest shuffle / 256 MB as the
+# starting point adaptive execution coalesces from.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",

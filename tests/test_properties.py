@@ -80,3 +80,80 @@ def test_latest_per_cell_matches_brute_force(spark, rows):
     got = spark_rows(q.latest_per_cell(df))[1]
     ok, msg = same_rows(got, [v[1] for v in best.values()])
     assert ok, msg
+
+
+key_val = st.tuples(maybe(st.sampled_from(["a", "b"])), maybe(st.integers(1, 2)),
+                    maybe(st.sampled_from([0.0, 1.0, 2.5])))
+
+
+@SETTINGS
+@given(target=st.lists(key_val, max_size=12),
+       source=st.lists(key_val, max_size=8, unique_by=lambda r: (r[0], r[1])))
+def test_update_join_matches_brute_force(spark, target, source):
+    from sylva.operators.joins import update_from
+    t = spark.createDataFrame(target, "k string, j int, v double")
+    s = spark.createDataFrame(source, "k string, j int, v double")
+    lookup = {(k, j): v for k, j, v in source if k is not None and j is not None}
+    want = [(k, j, lookup[(k, j)] if (k, j) in lookup else v) for k, j, v in target]
+    ok, msg = same_rows(spark_rows(update_from(t, s, ["k", "j"], ["v"]))[1], want)
+    assert ok, msg
+
+
+name_row = st.tuples(st.sampled_from(["XAA", "XAB", "XAC"]),
+                     maybe(st.sampled_from(["Alder", " Alder", "Alder  ", "Birch", "alder"])))
+
+
+@SETTINGS
+@given(rows=st.lists(name_row, min_size=1, max_size=12))
+def test_country_cleanup_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, schemas.COUNTRIES)
+    want = []
+    for iso in sorted({r[0] for r in rows}):
+        names = [r[1].strip() if r[1] is not None else None for r in rows if r[0] == iso]
+        distinct = set(names)
+        if len(distinct) == 1:
+            want.append((iso, names[0], len(names), "ok" if len(names) == 1 else "repeated"))
+        else:
+            want.append((iso, None, len(names), "conflict"))
+    ok, msg = same_rows(spark_rows(q.clean_country_list(df))[1], want)
+    assert ok, msg
+
+
+store_row = st.tuples(st.sampled_from([2001, 2002, 2003]), maybe(st.sampled_from([1.0, 2.0])))
+
+
+@SETTINGS
+@given(new=st.lists(store_row, max_size=8), old=st.lists(store_row, max_size=8))
+def test_changes_match_brute_force(spark, new, old):
+    from sylva.operators.store import changes
+
+    def frame(rows):
+        full = [("XAA", "A", "admin", 1, 10, y, v, None, "XAA", None) for y, v in rows]
+        return spark.createDataFrame(full, schemas.INDICATORS)
+
+    def side(rows):
+        out = {}
+        for y in {r[0] for r in rows}:
+            vals = {r[1] for r in rows if r[0] == y}
+            out[y] = (True, vals.pop()) if len(vals) == 1 else (False, None)
+        return out
+
+    n, o = side(new), side(old)
+    want = []
+    for y in sorted(set(n) | set(o)):
+        nd, nv = n.get(y, (None, None))
+        od, ov = o.get(y, (None, None))
+        if nd and od and nv == ov:
+            continue
+        if nd is False or od is False:
+            change = "ambiguous"
+        elif od is None:
+            change = "added"
+        elif nd is None:
+            change = "removed"
+        else:
+            change = "changed"
+        want.append((1, "XAA", "admin", 10, y, "XAA", ov if od else None, nv if nd else None,
+                     change))
+    ok, msg = same_rows(spark_rows(changes(frame(new), frame(old)))[1], want)
+    assert ok, msg
