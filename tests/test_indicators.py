@@ -11,6 +11,7 @@ from sylva.operators.indicators import BUILTIN, builtin_indicator, rollup_view
 from sylva.plans import indicators as ind
 from tests.support import assert_matches_sql, same_rows, sf_dir, spark_rows
 
+# Made-up countries and collection rows: unknown codes, NULL classes and regions.
 COUNTRIES = [("XAA", "Alder"), ("XAB", "Birch"), ("XAC", "Cedar")]
 YEAR_VALUES = [
     ("XAA", 1, 0, "admin", 2001, 1.0), ("XAA", 1, 1, "admin", 2001, 2.0),

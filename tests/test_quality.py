@@ -24,6 +24,7 @@ def test_job_matches_its_sql(spark, name, sf):
 
 
 def test_validation_reasons_in_rule_order(spark):
+    # Made-up delivery rows, each broken in one way on purpose.
     rows = [
         ("xaa", None, None, None, None, None, -1.0, "t", None),   # lower-case code fails first
         ("XAA", None, 1, 2001, 10, 1.0, 1.0, "t", None),

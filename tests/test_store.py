@@ -56,6 +56,7 @@ def test_replace_is_repeatable(spark, tmp_path):
 
 
 def test_changes_small(spark):
+    # Made-up long-table rows for one country and threshold.
     new = spark.createDataFrame([
         ("XAA", "A", "admin", 1, 10, 2001, 1.0, None, "XAA", None),
         ("XAA", "A", "admin", 1, 10, 2002, 2.0, None, "XAA", None),

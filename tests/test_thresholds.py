@@ -9,6 +9,7 @@ from sylva.operators.joins import update_from
 from sylva.plans import summed
 from tests.support import assert_matches_sql, same_rows, sf_dir, spark_rows
 
+# Made-up rows for these tests: densities on the thresholds, NULL keys and measures.
 LOSS_ROWS = [
     ("XAA", 1, 1, 2001, 10, 1.0, 10.0),
     ("XAA", 1, 1, 2001, 15, 2.0, 20.0),
