@@ -61,14 +61,38 @@ def indicator_store_replace(spark: SparkSession, source_dir: str,
     return read_published(spark, path, LONG)
 
 
+def rewrite_store(spark: SparkSession, store_path: str, repair) -> DataFrame:
+    """Rewrite a published store in place with an idempotent repair.
+
+    The repaired rows are written to a staging folder first and then swapped
+    into the store partition by partition (dynamic partition overwrite), so
+    the store is never read and overwritten by the same job, and a rerun
+    after a stop at any point ends in the same table.
+    """
+    stage = output_dir(spark, None, "store-rewrite")
+    overwrite_table(repair(read_published(spark, store_path, LONG)), stage, PARTITION, schema=LONG)
+    replace_partitions(read_published(spark, stage, LONG), store_path, PARTITION, schema=LONG)
+    return read_published(spark, store_path, LONG)
+
+
+def _repair_job(spark: SparkSession, source_dir: str, store_path: str | None,
+                out_dir: str | None, repair, label: str) -> DataFrame:
+    if store_path:
+        return rewrite_store(spark, store_path, repair)
+    (store,) = tables(spark, source_dir, "indicator_store")
+    path = output_dir(spark, out_dir, label)
+    overwrite_table(repair(store), path, PARTITION, schema=LONG)
+    return read_published(spark, path, LONG)
+
+
 def indicator_store_dedupe(spark: SparkSession, source_dir: str, store_path: str | None = None,
                            out_dir: str | None = None) -> DataFrame:
-    """Rewrite the store without exactly repeated rows (all ten columns)."""
-    store = (read_published(spark, store_path, LONG) if store_path
-             else tables(spark, source_dir, "indicator_store")[0])
-    path = output_dir(spark, out_dir, "store-dedupe")
-    overwrite_table(st.dedupe(store), path, PARTITION, schema=LONG)
-    return read_published(spark, path, LONG)
+    """Rewrite the store without exactly repeated rows (all ten columns).
+
+    With ``store_path`` the published store is rewritten in place; otherwise
+    the source export is repaired into ``out_dir``.
+    """
+    return _repair_job(spark, source_dir, store_path, out_dir, st.dedupe, "store-dedupe")
 
 
 INDICATOR_STORE_DEDUPE_SQL = "SELECT DISTINCT * FROM indicator_store"
@@ -78,12 +102,8 @@ def indicator_store_normalize(spark: SparkSession, source_dir: str,
                               store_path: str | None = None,
                               out_dir: str | None = None) -> DataFrame:
     """Rewrite the store with legacy ``'null'`` texts and ``<code>None`` region
-    keys repaired to NULL."""
-    store = (read_published(spark, store_path, LONG) if store_path
-             else tables(spark, source_dir, "indicator_store")[0])
-    path = output_dir(spark, out_dir, "store-normalize")
-    overwrite_table(st.normalize(store), path, PARTITION, schema=LONG)
-    return read_published(spark, path, LONG)
+    keys repaired to NULL (in place with ``store_path``, as for dedupe)."""
+    return _repair_job(spark, source_dir, store_path, out_dir, st.normalize, "store-normalize")
 
 
 INDICATOR_STORE_NORMALIZE_SQL = """

@@ -86,3 +86,18 @@ def test_coverage_counts_zero_pairs(spark):
     countries = spark.createDataFrame([("XAA", "A"), ("XAB", "B")], schemas.COUNTRIES)
     got = sorted(tuple(r) for r in st.coverage(store, countries).collect())
     assert got == [("XAA", 1, 1, 1, 1), ("XAA", 3, 0, 0, 0), ("XAB", 1, 0, 0, 0), ("XAB", 3, 0, 0, 0)]
+
+
+def test_in_place_repairs_are_rerun_safe(spark, tmp_path):
+    source = sf_dir("sf0.001")
+    path = str(tmp_path / "store")
+    store = spark.read.parquet(f"{source}/indicator_store.parquet")
+    store.write.partitionBy("indicator_id").parquet(path)
+    once = spark_rows(jobs.indicator_store_dedupe(spark, source, store_path=path))[1]
+    twice = spark_rows(jobs.indicator_store_dedupe(spark, source, store_path=path))[1]
+    ok, msg = same_rows(once, twice)
+    assert ok, msg
+    assert len(once) == store.distinct().count()
+    normalized = spark_rows(jobs.indicator_store_normalize(spark, source, store_path=path))[1]
+    assert not any(r[7] == "null" for r in normalized)
+    assert len(normalized) == len(once)
