@@ -35,7 +35,7 @@ def open_store(spark: SparkSession, source_dir: str, store_path: str | None,
 
 def indicator_store_append(spark: SparkSession, source_dir: str,
                            store_path: str | None = None) -> DataFrame:
-    """Append a fresh build of indicator 4 (region level, the load as shipped)
+    """Append a fresh build of indicator 4 (region level, the regular load)
     to the store with no duplicate check: a rerun appends the rows again."""
     path = open_store(spark, source_dir, store_path, "store-append")
     append_rows(ind.builtin_rows(spark, source_dir, 4, "subnat"), path, PARTITION, schema=LONG)

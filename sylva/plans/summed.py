@@ -3,7 +3,7 @@
 ``summed_values_build`` is the job of record: loss, emissions, extent and
 biomass per district, loss year and density threshold, from one pass over
 each raw table.  The other jobs publish its parts (``cum_extent``,
-``cum_biomass``), reproduce the historical load order (append loss, then
+``cum_biomass``), load it step by step (append loss, then
 update extent and biomass in place), keep it current incrementally, or
 derive reports from the same sums.
 """
@@ -131,7 +131,7 @@ def loss_threshold_append(spark: SparkSession, source_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Append cumulative loss rows to the summed table, extent columns unset.
 
-    This is the historical first step of the load: there is no duplicate
+    This is the first step of a step-by-step load: there is no duplicate
     check, so each further run appends the same rows again.  The target here
     starts empty; the result is the target after one run.
     """

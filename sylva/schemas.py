@@ -64,7 +64,7 @@ LOSS_SUMS = struct(
     "adm0 string, adm1 int, adm2 int, loss_yr int, tcd int, area_of_loss double, "
     "biomass double"
 )
-# Note: ``biomass`` holds summed emissions, a historical name kept for
+# Note: ``biomass`` holds summed emissions, a name kept for
 # compatibility with existing consumers of the summed table.
 SUMMED_VALUES = struct(
     "adm0 string, adm1 int, adm2 int, loss_yr int, tcd int, area_of_loss double, "
