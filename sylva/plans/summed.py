@@ -148,22 +148,37 @@ FROM (""" + LOSS_THRESHOLD_SUMS_SQL + """) AS s
 """
 
 
+def update_summed_table(spark: SparkSession, summed_path: str, source: DataFrame,
+                        column: str) -> DataFrame:
+    """Update-join one column of a published summed table in place.
+
+    The updated rows are written to a staging folder and then replace the
+    table, so the job never overwrites a table it is reading.  A stop during
+    the final copy leaves the table to be rebuilt by rerunning its load.
+    """
+    target = read_published(spark, summed_path, schemas.SUMMED_VALUES)
+    updated = update_from(target, source, ["adm0", "adm1", "adm2", "tcd"], [column])
+    stage = output_dir(spark, None, "summed-values-stage")
+    overwrite_table(updated, stage, schema=schemas.SUMMED_VALUES)
+    overwrite_table(read_published(spark, stage, schemas.SUMMED_VALUES), summed_path,
+                    schema=schemas.SUMMED_VALUES)
+    return read_published(spark, summed_path, schemas.SUMMED_VALUES)
+
+
 def _update_job(spark: SparkSession, source_dir: str, table: str, column: str,
                 thresholds: Iterable[int], out_dir: str | None) -> DataFrame:
     base = output_dir(spark, out_dir, f"summed_values_update_{column}")
     raw_loss, raw = tables(spark, source_dir, "raw_loss", table)
     # The loss-only table the update starts from; rebuilt (not appended) so
     # that a restart of this job starts from the same target.
-    overwrite_table(th.loss_threshold_sums(raw_loss, thresholds), base + "/target",
+    path = base + "/summed_values"
+    overwrite_table(th.loss_threshold_sums(raw_loss, thresholds), path,
                     schema=schemas.SUMMED_VALUES)
-    target = read_published(spark, base + "/target", schemas.SUMMED_VALUES)
     if table == "raw_extent":
         source = th.extent_threshold_sums(raw, thresholds)
     else:
         source = th.biomass_threshold_sums(raw, thresholds)
-    updated = update_from(target, source, ["adm0", "adm1", "adm2", "tcd"], [column])
-    overwrite_table(updated, base + "/updated", schema=schemas.SUMMED_VALUES)
-    return read_published(spark, base + "/updated", schemas.SUMMED_VALUES)
+    return update_summed_table(spark, path, source, column)
 
 
 def summed_values_update_extent(spark: SparkSession, source_dir: str,
