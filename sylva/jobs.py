@@ -20,6 +20,8 @@ JOBS = {
     "biomass_density": summed.biomass_density,
     "threshold_monotonicity_check": summed.threshold_monotonicity_check,
     "cumulative_loss_over_years": summed.cumulative_loss_over_years,
+    "loss_rows_above": summed.loss_rows_above,
+    "extent_rows_at_least": summed.extent_rows_at_least,
     "summed_values_coverage": summed.summed_values_coverage,
     # Indicators
     "indicator_loss_national": indicators.indicator_loss_national,
@@ -38,6 +40,7 @@ JOBS = {
     "level_views_register": indicators.level_views_register,
     "template_definitions_check": indicators.template_definitions_check,
     "all_indicators": indicators.all_indicators,
+    "tagged_sums": indicators.tagged_sums,
     # The published long table
     "indicator_store_append": store.indicator_store_append,
     "indicator_store_replace": store.indicator_store_replace,
@@ -47,6 +50,7 @@ JOBS = {
     "indicator_coverage": store.indicator_coverage,
     "indicator_changes": store.indicator_changes,
     # Data quality
+    "scan_table": quality.scan_table,
     "raw_loss_ingest": quality.raw_loss_ingest,
     "raw_extent_ingest": quality.raw_extent_ingest,
     "raw_biomass_ingest": quality.raw_biomass_ingest,

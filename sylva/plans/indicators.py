@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sylva import schemas
 from sylva.operators import definitions as defs
 from sylva.operators.indicators import (
-    BUILTIN, builtin_indicator, builtin_indicators_shared, rollup_view, to_long_rows,
+    BUILTIN, aggregate_measure, builtin_indicator, builtin_indicators_shared, rollup_view,
+    to_long_rows,
 )
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import append_rows, overwrite_table, read_published, replace_partitions
@@ -114,6 +115,23 @@ INDICATOR_BIOMASS_SUBNATIONAL_SQL = _BUILTIN_SQL.format(
     id=4, year="0", cols=", adm1", measure="biomassextent_mg", table="extent_values", **_SUB)
 
 
+def tagged_sums(spark: SparkSession, source_dir: str, indicator_id: int = 4,
+                level: str = "subnat") -> DataFrame:
+    """A built-in indicator's grouped sums with its constants added (recoded
+    threshold, indicator id), before the country name and long-table shape."""
+    spec = BUILTIN[indicator_id]
+    (collection,) = tables(spark, source_dir, spec.table)
+    return aggregate_measure(collection, spec.measure, indicator_id, level, spec.yearly)
+
+
+TAGGED_SUMS_SQL = """
+SELECT iso, CASE WHEN thresh = 0 THEN 1 ELSE thresh END AS thresh2, boundary_name, adm1,
+       CAST(sum(biomassextent_mg) AS DOUBLE) AS value, 4 AS indicator_id
+FROM extent_values
+GROUP BY iso, CASE WHEN thresh = 0 THEN 1 ELSE thresh END, boundary_name, adm1
+"""
+
+
 # Stored templates -------------------------------------------------------------------
 
 def template_rows(spark: SparkSession, source_dir: str, indicator_id: int, level: str,

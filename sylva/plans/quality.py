@@ -305,3 +305,13 @@ SELECT tile_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_cells,
        min(f) AS first_loaded_at, max(l) AS last_loaded_at
 FROM c GROUP BY tile_id
 """
+
+
+def scan_table(spark: SparkSession, source_dir: str, name: str = "raw_loss") -> DataFrame:
+    """Every row and column of one input table, read with its declared schema
+    (a file that does not fit fails the read)."""
+    (df,) = tables(spark, source_dir, name)
+    return df
+
+
+SCAN_TABLE_SQL = "SELECT * FROM raw_loss"

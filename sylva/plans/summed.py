@@ -500,3 +500,22 @@ SELECT adm0, tcd, count(*) AS n_rows,
        sum(CASE WHEN extent2000 IS NULL THEN area_of_loss END) AS area_without_extent
 FROM sv GROUP BY adm0, tcd
 """
+
+
+def loss_rows_above(spark: SparkSession, source_dir: str, t: int = 10) -> DataFrame:
+    """Loss rows whose density is strictly above ``t`` (the loss filter; a NULL
+    density passes nothing).  The filter reaches the Parquet scan."""
+    (raw_loss,) = tables(spark, source_dir, "raw_loss")
+    return raw_loss.where(th.passes(F.col("thresh"), t, inclusive=False))
+
+
+LOSS_ROWS_ABOVE_SQL = "SELECT * FROM raw_loss WHERE thresh > 10"
+
+
+def extent_rows_at_least(spark: SparkSession, source_dir: str, t: int = 10) -> DataFrame:
+    """Extent rows whose density is at or above ``t`` (the extent filter)."""
+    (raw_extent,) = tables(spark, source_dir, "raw_extent")
+    return raw_extent.where(th.passes(F.col("tcd"), t, inclusive=True))
+
+
+EXTENT_ROWS_AT_LEAST_SQL = "SELECT * FROM raw_extent WHERE tcd >= 10"

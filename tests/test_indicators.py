@@ -199,7 +199,7 @@ def test_level_views_register(spark):
     "indicator_extent_subnational", "indicator_biomass_national", "indicator_biomass_subnational",
     "indicator_template_national", "indicator_template_subnational", "stored_template_indicator",
     "indicator_views_national", "indicator_views_subnational", "publish_indicator_views",
-    "definition_views_register", "template_definitions_check", "all_indicators",
+    "definition_views_register", "template_definitions_check", "all_indicators", "tagged_sums",
 ])
 def test_job_matches_its_sql(spark, name):
     source = sf_dir("sf0.01")

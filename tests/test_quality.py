@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, same_rows, sf_dir, spark_rows
     "raw_loss_ingest", "raw_extent_ingest", "raw_biomass_ingest", "year_values_ingest",
     "extent_values_ingest", "countries_ingest", "raw_duplicate_report", "unmatched_country_codes",
     "raw_loss_redeliveries", "raw_loss_upsert_latest", "emissions_gap_fill",
-    "emission_factor_table", "tile_delivery_report",
+    "emission_factor_table", "tile_delivery_report", "scan_table",
 ])
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_job_matches_its_sql(spark, name, sf):

@@ -123,7 +123,8 @@ def test_update_rejects_repeated_source_keys(spark):
     "summed_values_build", "loss_threshold_append", "summed_values_update_extent",
     "summed_values_update_biomass", "summed_values_incremental", "density_class_areas",
     "extent_density_class_areas", "biomass_density", "threshold_monotonicity_check",
-    "cumulative_loss_over_years", "summed_values_coverage",
+    "cumulative_loss_over_years", "summed_values_coverage", "loss_rows_above",
+    "extent_rows_at_least",
 ])
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_job_matches_its_sql(spark, name, sf):
