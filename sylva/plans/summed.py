@@ -21,7 +21,7 @@ from sylva.functions import null_safe_equal, ratio
 from sylva.operators import thresholds as th
 from sylva.operators.joins import update_from
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import append_rows, overwrite_table, read_published
+from sylva.sources.sinks import append_rows, overwrite_table, read_published, replace_partitions
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
 
@@ -277,26 +277,83 @@ def merge_loss_deliveries(current: DataFrame, new_loss: DataFrame, raw_extent: D
     return kept.select(*refreshed.columns).unionByName(refreshed)
 
 
+# Buckets of a summed table kept by incremental merges; size it so that one
+# bucket is a comfortable amount for one task to rewrite (a few GB at most).
+SUMMED_BUCKETS = 16
+
+
+def summed_bucket(buckets: int = SUMMED_BUCKETS) -> F.Column:
+    """Bucket of a summed row: the rows of one country and region share one."""
+    return F.pmod(F.xxhash64("adm0", "adm1"), F.lit(buckets)).cast("int")
+
+
+def write_bucketed_summed(df: DataFrame, path: str, buckets: int = SUMMED_BUCKETS) -> None:
+    """Publish a summed table partitioned by bucket, ready for merges."""
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SUMMED_VALUES.fields])
+    overwrite_table(rows.withColumn("bucket", summed_bucket(buckets))
+                    .hint("rebalance", "bucket"), path, ["bucket"])
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker)."""
+    try:
+        spark.read.text(path + "/_SUCCESS")
+        return True
+    except Exception:
+        return False
+
+
+def merge_into_summed_table(spark: SparkSession, summed_path: str, new_loss: DataFrame,
+                            raw_extent: DataFrame, raw_biomass: DataFrame, stage_path: str,
+                            thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
+                            buckets: int = SUMMED_BUCKETS) -> DataFrame:
+    """Merge one batch of loss deliveries into a bucketed summed table in place.
+
+    Only the buckets the new rows touch are rebuilt: their current rows are
+    merged with the deliveries (``merge_loss_deliveries``) into
+    ``stage_path``, which then replaces those buckets by dynamic partition
+    overwrite.  ``stage_path`` must be unique to the batch.  A rerun after a
+    stop reuses a finished staging folder (its commit marker is present) and
+    only repeats the swap, which is idempotent; an unfinished one means the
+    table was not touched yet, so the staging is computed again.
+    """
+    if not _committed(spark, stage_path):
+        ts = th.normalize_thresholds(thresholds)
+        delta_groups = th.loss_threshold_sums(new_loss, ts).select("adm0", "adm1").distinct()
+        touched = [r[0] for r in delta_groups.select(summed_bucket(buckets).alias("b"))
+                   .distinct().collect()]
+        if not touched:
+            return read_published(spark, summed_path, schemas.SUMMED_VALUES)
+        current = (spark.read.parquet(summed_path).where(F.col("bucket").isin(touched))
+                   .select(*[f.name for f in schemas.SUMMED_VALUES.fields]))
+        merged = merge_loss_deliveries(current, new_loss, raw_extent, raw_biomass, ts)
+        write_bucketed_summed(merged, stage_path, buckets)
+    replace_partitions(spark.read.parquet(stage_path), summed_path, ["bucket"])
+    return read_published(spark, summed_path, schemas.SUMMED_VALUES)
+
+
 def summed_values_incremental(spark: SparkSession, source_dir: str,
                               cutoff: datetime = DEFAULT_CUTOFF,
                               thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
                               out_dir: str | None = None) -> DataFrame:
     """Build the summed table from deliveries before ``cutoff``, then merge the
-    later deliveries into it.  The merge writes a new version of the table,
-    so rerunning it after a stop starts again from the same starting table.
+    later deliveries into it, rewriting only the buckets they touch.
+
+    The result equals a full build over all deliveries.  Rerunning the job
+    rebuilds the starting table and repeats the merge from its finished
+    staging, so it ends in the same table.
     """
     raw_loss, raw_extent, raw_biomass = tables(
         spark, source_dir, "raw_loss", "raw_extent", "raw_biomass")
     base = output_dir(spark, out_dir, "summed_values_incremental")
+    path = base + "/summed_values"
     cut = F.lit(cutoff).cast("timestamp")
     start = th.summed_values(raw_loss.where(F.col("loaded_at") < cut), raw_extent, raw_biomass,
                              thresholds)
-    overwrite_table(start, base + "/v0", schema=schemas.SUMMED_VALUES)
-    current = read_published(spark, base + "/v0", schemas.SUMMED_VALUES)
-    merged = merge_loss_deliveries(current, raw_loss.where(F.col("loaded_at") >= cut),
-                                   raw_extent, raw_biomass, thresholds)
-    overwrite_table(merged, base + "/v1", schema=schemas.SUMMED_VALUES)
-    return read_published(spark, base + "/v1", schemas.SUMMED_VALUES)
+    write_bucketed_summed(start, path)
+    stage = f"{base}/_stage/from-{cutoff.strftime('%Y%m%dT%H%M%S')}"
+    return merge_into_summed_table(spark, path, raw_loss.where(F.col("loaded_at") >= cut),
+                                   raw_extent, raw_biomass, stage, thresholds)
 
 
 # Reports on the cumulative sums -------------------------------------------------

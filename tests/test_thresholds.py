@@ -146,3 +146,20 @@ def test_append_twice_doubles_rows(spark, tmp_path):
     once = summed.loss_threshold_append(spark, source, out_dir=str(tmp_path / "t")).count()
     twice = summed.loss_threshold_append(spark, source, out_dir=str(tmp_path / "t")).count()
     assert twice == 2 * once
+
+
+def test_merge_rerun_is_idempotent(spark, tmp_path):
+    from sylva.plans.common import tables
+    source = sf_dir("sf0.01")
+    loss, ext, bio = tables(spark, source, "raw_loss", "raw_extent", "raw_biomass")
+    cut = F.lit(summed.DEFAULT_CUTOFF).cast("timestamp")
+    path, stage = str(tmp_path / "summed"), str(tmp_path / "stage")
+    summed.write_bucketed_summed(th.summed_values(loss.where(F.col("loaded_at") < cut), ext, bio),
+                                 path)
+    new = loss.where(F.col("loaded_at") >= cut)
+    first = spark_rows(summed.merge_into_summed_table(spark, path, new, ext, bio, stage))[1]
+    again = spark_rows(summed.merge_into_summed_table(spark, path, new, ext, bio, stage))[1]
+    full = spark_rows(th.summed_values(loss, ext, bio))[1]
+    for rows in (again, full):
+        ok, msg = same_rows(first, rows, rel=1e-9)
+        assert ok, msg
