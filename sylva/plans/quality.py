@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva import schemas
 from sylva.operators import quality as q
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import overwrite_table, read_published
+from sylva.sources.sinks import overwrite_table, read_published, replace_partitions
 
 # Ingest -------------------------------------------------------------------------
 
@@ -201,24 +201,53 @@ HAVING count(DISTINCT loaded_at) >= 2
 """
 
 
+# Buckets of the current-cell table; size it so that one bucket is a
+# comfortable amount for one task to rewrite (a few GB at most).
+CELL_BUCKETS = 16
+
+
+def cell_bucket(buckets: int = CELL_BUCKETS) -> F.Column:
+    """Bucket of a cell: the cells of one country and region share one."""
+    return F.pmod(F.xxhash64("iso", "adm1"), F.lit(buckets)).cast("int")
+
+
+def upsert_current_cells(spark: SparkSession, current_path: str, deliveries: DataFrame,
+                         stage_path: str, buckets: int = CELL_BUCKETS) -> DataFrame:
+    """Upsert deliveries into the current-cell table at ``current_path``.
+
+    The table is partitioned by bucket; only the buckets the deliveries
+    touch are rebuilt (in ``stage_path``) and swapped in.  Keeping the latest
+    row per cell is idempotent and independent of order, so rerunning or
+    resuming after a stop at any point ends in the same table.
+    """
+    rows = deliveries.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_LOSS.fields])
+    touched = [r[0] for r in rows.select(cell_bucket(buckets).alias("b")).distinct().collect()]
+    if touched:
+        try:
+            current = (spark.read.parquet(current_path).where(F.col("bucket").isin(touched))
+                       .select(*rows.columns))
+        except Exception:
+            current = spark.createDataFrame([], schemas.RAW_LOSS)
+        merged = q.upsert_latest(current, rows)
+        overwrite_table(merged.withColumn("bucket", cell_bucket(buckets))
+                        .hint("rebalance", "bucket"), stage_path, ["bucket"])
+        replace_partitions(spark.read.parquet(stage_path), current_path, ["bucket"])
+    return read_published(spark, current_path, schemas.RAW_LOSS)
+
+
 def raw_loss_upsert_latest(spark: SparkSession, source_dir: str,
                            current_path: str | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """Merge loss deliveries into the current-cell table (one row per cell, a
     later delivery replacing an earlier one).
 
-    ``current_path`` is the published current table, if any; the merged table
-    is written as a new version below ``out_dir`` so a rerun or resume starts
-    again from the same current table and ends in the same rows.
+    ``current_path`` is the published current-cell table; without it the
+    table starts empty below ``out_dir``.
     """
     (raw_loss,) = tables(spark, source_dir, "raw_loss")
-    if current_path:
-        current = read_published(spark, current_path, schemas.RAW_LOSS)
-    else:
-        current = spark.createDataFrame([], schemas.RAW_LOSS)
-    path = output_dir(spark, out_dir, "raw-loss-current")
-    overwrite_table(q.upsert_latest(current, raw_loss), path, schema=schemas.RAW_LOSS)
-    return read_published(spark, path, schemas.RAW_LOSS)
+    base = output_dir(spark, out_dir, "raw-loss-current")
+    return upsert_current_cells(spark, current_path or base + "/current", raw_loss,
+                                base + "/_stage")
 
 
 RAW_LOSS_UPSERT_LATEST_SQL = """
