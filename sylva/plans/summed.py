@@ -294,11 +294,19 @@ def write_bucketed_summed(df: DataFrame, path: str, buckets: int = SUMMED_BUCKET
                     .hint("rebalance", "bucket"), path, ["bucket"])
 
 
+def _marker(path: str) -> str:
+    return path.rstrip("/") + ".committed"
+
+
+def _mark_committed(spark: SparkSession, path: str) -> None:
+    """Record that the write to ``path`` finished (a marker folder beside it)."""
+    spark.createDataFrame([(path,)], "path string").write.mode("overwrite").json(_marker(path))
+
+
 def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker)."""
+    """Whether the write to ``path`` was recorded as finished."""
     try:
-        spark.read.text(path + "/_SUCCESS")
-        return True
+        return spark.read.json(_marker(path)).count() > 0
     except Exception:
         return False
 
@@ -314,8 +322,9 @@ def merge_into_summed_table(spark: SparkSession, summed_path: str, new_loss: Dat
     ``stage_path``, which then replaces those buckets by dynamic partition
     overwrite.  ``stage_path`` must be unique to the batch.  A rerun after a
     stop reuses a finished staging folder (its commit marker is present) and
-    only repeats the swap, which is idempotent; an unfinished one means the
-    table was not touched yet, so the staging is computed again.
+    only repeats the swap, which is idempotent; an unfinished one (no marker
+    beside it) means the table was not touched yet, so the staging is
+    computed again.
     """
     if not _committed(spark, stage_path):
         ts = th.normalize_thresholds(thresholds)
@@ -328,6 +337,7 @@ def merge_into_summed_table(spark: SparkSession, summed_path: str, new_loss: Dat
                    .select(*[f.name for f in schemas.SUMMED_VALUES.fields]))
         merged = merge_loss_deliveries(current, new_loss, raw_extent, raw_biomass, ts)
         write_bucketed_summed(merged, stage_path, buckets)
+        _mark_committed(spark, stage_path)
     replace_partitions(spark.read.parquet(stage_path), summed_path, ["bucket"])
     return read_published(spark, summed_path, schemas.SUMMED_VALUES)
 
