@@ -328,9 +328,12 @@ def merge_into_summed_table(spark: SparkSession, summed_path: str, new_loss: Dat
     """
     if not _committed(spark, stage_path):
         ts = th.normalize_thresholds(thresholds)
-        delta_groups = th.loss_threshold_sums(new_loss, ts).select("adm0", "adm1").distinct()
-        touched = [r[0] for r in delta_groups.select(summed_bucket(buckets).alias("b"))
-                   .distinct().collect()]
+        # Buckets of the delivered rows that reach a threshold, hashed on the
+        # raw columns (``iso`` is the summed table's ``adm0``).
+        reaching = new_loss.where(th.passes(F.col("thresh"), ts[0], inclusive=False))
+        touched = [r[0] for r in reaching.select(
+            F.pmod(F.xxhash64("iso", "adm1"), F.lit(buckets)).cast("int").alias("b"))
+            .distinct().collect()]
         if not touched:
             return read_published(spark, summed_path, schemas.SUMMED_VALUES)
         current = (spark.read.parquet(summed_path).where(F.col("bucket").isin(touched))
