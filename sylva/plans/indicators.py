@@ -37,6 +37,7 @@ def _publish_append(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 
 def builtin_rows(spark: SparkSession, source_dir: str, indicator_id: int,
                  level: str, src: SourceTables | None = None) -> DataFrame:
+    """Long-table rows of built-in indicator 1, 3 or 4 at one level."""
     spec = BUILTIN[indicator_id]
     src = src or SourceTables(spark, source_dir)
     collection, countries = src.get(spec.table, "countries")
@@ -202,9 +203,6 @@ STORED_TEMPLATE_INDICATOR_SQL = _TEMPLATE_SQL.format(
 
 # The long table and derived tables ---------------------------------------------------
 
-BASE_IDS = (1, 3, 4, 5)
-
-
 def base_indicator_rows(spark: SparkSession, source_dir: str,
                         src: SourceTables | None = None) -> DataFrame:
     """Ids 1, 3, 4 (built in) and 5 (templated) at both levels, stacked with
@@ -217,7 +215,7 @@ def base_indicator_rows(spark: SparkSession, source_dir: str,
     year_values, extent_values, countries = src.get("year_values", "extent_values", "countries")
     loss_parts = builtin_indicators_shared(year_values, countries, [BUILTIN[1]])
     extent_parts = builtin_indicators_shared(extent_values, countries, [BUILTIN[3], BUILTIN[4]])
-    parts = [loss_parts[0], loss_parts[1]] + extent_parts
+    parts = loss_parts + extent_parts
     texts = defs.select_templates(src["indicator_queries"], 5, ("nat", "subnat"))
     for level in ("nat", "subnat"):
         parts.append(template_rows(spark, source_dir, 5, level, src=src, text=texts[level]))
