@@ -213,3 +213,17 @@ def test_all_indicators_rerun_leaves_one_copy(spark, tmp_path):
     second = spark_rows(ind.all_indicators(spark, source, out_dir=str(tmp_path / "x")))[1]
     ok, msg = same_rows(first, second)
     assert ok, msg
+
+
+def test_yearly_template_fills_slot_with_its_table(spark):
+    spark.createDataFrame(YEAR_VALUES, schemas.YEAR_VALUES).createOrReplaceTempView("year_values")
+    text = ("SELECT iso, thresh AS thresh2, boundary_name, CAST(sum(area_ha) AS DOUBLE) AS value, "
+            "9 AS indicator_id, year {0} FROM year_values GROUP BY iso, thresh, boundary_name, year {0}")
+    queries = spark.createDataFrame([(9, None, text)], schemas.INDICATOR_QUERIES)
+    sub = defs.run_template(spark, queries, 9, "subnat", yearly=True)
+    assert sub.columns == ["iso", "thresh2", "boundary_name", "value", "indicator_id", "adm1", "year"]
+    assert sub.where("iso = 'XAA' AND adm1 = 12 AND year = 2002").collect()[0]["value"] == 16.0
+    with pytest.raises(defs.DefinitionError, match="lacks columns"):
+        defs.run_template(spark, spark.createDataFrame(
+            [(9, None, "SELECT iso, thresh AS thresh2, boundary_name, 1.0 AS value, 9 AS indicator_id "
+                       "FROM year_values")], schemas.INDICATOR_QUERIES), 9, "nat", yearly=True)
