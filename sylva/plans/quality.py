@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva import schemas
 from sylva.operators import quality as q
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import overwrite_table, read_published, replace_partitions
+from sylva.sources.sinks import overwrite_table, read_bucketed, read_published, replace_partitions
 
 # Ingest -------------------------------------------------------------------------
 
@@ -223,11 +223,10 @@ def upsert_current_cells(spark: SparkSession, current_path: str, deliveries: Dat
     rows = deliveries.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_LOSS.fields])
     touched = [r[0] for r in rows.select(cell_bucket(buckets).alias("b")).distinct().collect()]
     if touched:
-        try:
-            current = (spark.read.parquet(current_path).where(F.col("bucket").isin(touched))
-                       .select(*rows.columns))
-        except Exception:
+        current = read_bucketed(spark, current_path, touched)
+        if current is None:
             current = spark.createDataFrame([], schemas.RAW_LOSS)
+        current = current.select(*rows.columns)
         merged = q.upsert_latest(current, rows)
         overwrite_table(merged.withColumn("bucket", cell_bucket(buckets))
                         .hint("rebalance", "bucket"), stage_path, ["bucket"])

@@ -21,7 +21,9 @@ from sylva.functions import null_safe_equal, ratio
 from sylva.operators import thresholds as th
 from sylva.operators.joins import update_from
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import append_rows, overwrite_table, read_published, replace_partitions
+from sylva.sources.sinks import (
+    append_rows, overwrite_table, read_bucketed, read_published, replace_partitions,
+)
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
 
@@ -336,8 +338,10 @@ def merge_into_summed_table(spark: SparkSession, summed_path: str, new_loss: Dat
             .distinct().collect()]
         if not touched:
             return read_published(spark, summed_path, schemas.SUMMED_VALUES)
-        current = (spark.read.parquet(summed_path).where(F.col("bucket").isin(touched))
-                   .select(*[f.name for f in schemas.SUMMED_VALUES.fields]))
+        current = read_bucketed(spark, summed_path, touched)
+        if current is None:
+            raise ValueError(f"no summed table at {summed_path}")
+        current = current.select(*[f.name for f in schemas.SUMMED_VALUES.fields])
         merged = merge_loss_deliveries(current, new_loss, raw_extent, raw_biomass, ts)
         write_bucketed_summed(merged, stage_path, buckets)
         _mark_committed(spark, stage_path)

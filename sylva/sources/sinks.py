@@ -79,3 +79,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A published table, or None when nothing has been published at ``path``."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
+def read_bucketed(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """The given buckets of a table partitioned by ``bucket`` (None if absent)."""
+    table = read_if_exists(spark, path)
+    if table is None:
+        return None
+    if "bucket" not in table.columns:
+        raise ValueError(f"{path} is not partitioned by bucket; merges need a bucketed table")
+    return table.where(F.col("bucket").isin(buckets))

@@ -39,7 +39,7 @@ from sylva.plans import quality as quality_jobs
 from sylva.plans import summed as summed_jobs
 from sylva.plans.common import output_dir
 from sylva.functions import null_safe_equal
-from sylva.sources.sinks import overwrite_table, read_published, replace_partitions
+from sylva.sources.sinks import overwrite_table, read_bucketed, read_published, replace_partitions
 from sylva.sources.tables import table_path
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
@@ -134,9 +134,8 @@ def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str]
     touched = [r[0] for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        old = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-    except Exception:
+    old = read_bucketed(spark, table, touched)
+    if old is None:
         # First publication: nothing to merge with, no staging needed.
         replace_partitions(rows.hint("rebalance", "bucket"), table, ["bucket"])
         return

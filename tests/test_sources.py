@@ -70,3 +70,12 @@ def test_replace_partitions_keeps_other_partitions(spark, tmp_path):
                        ["indicator_id"])
     rows = sorted((r["indicator_id"], r["value"]) for r in spark.read.parquet(path).collect())
     assert rows == [(1, 1.0), (2, 9.0)]
+
+
+def test_bucketed_reads_refuse_flat_tables(spark, tmp_path):
+    from sylva.sources.sinks import read_bucketed
+    path = str(tmp_path / "flat")
+    assert read_bucketed(spark, path, [0]) is None
+    spark.createDataFrame([(1,)], "a int").write.parquet(path)
+    with pytest.raises(ValueError, match="not partitioned by bucket"):
+        read_bucketed(spark, path, [0])
