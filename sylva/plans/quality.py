@@ -22,20 +22,25 @@ _RULES = {
 
 
 def write_validated(validated: DataFrame, path: str) -> None:
-    """Write valid and invalid rows in one pass, as two partitions.
+    """Write valid and invalid rows in one pass over the input.
 
-    ``<path>/status=clean`` is the clean table (its ``reason`` is always
-    NULL) and ``<path>/status=quarantine`` the quarantine with reasons.
+    The output is partitioned by ``status`` and ``reason``, so neither is
+    stored in the data files: ``<path>/status=clean`` is the clean table
+    (the table's own columns only) and ``<path>/status=quarantine`` the
+    quarantine, one folder per reason.
     """
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    overwrite_table(validated.withColumn("status", status), path, ["status"])
+    overwrite_table(validated.withColumn("status", status), path, ["status", "reason"])
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/status=clean").drop("reason")
+    """The clean table: valid rows, without a reason column."""
+    clean = spark.read.option("basePath", f"{path}/status=clean").parquet(f"{path}/status=clean")
+    return clean.drop("reason")
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine: invalid rows with their reason."""
     return spark.read.parquet(f"{path}/status=quarantine")
 
 

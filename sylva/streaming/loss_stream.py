@@ -81,11 +81,12 @@ def _start(writer, checkpoint: str, available_now: bool, trigger_interval: str |
 def start_validated_ingest(deliveries: DataFrame, out_dir: str, available_now: bool = False,
                            trigger_interval: str | None = None) -> StreamingQuery:
     """Append every delivered row with its reason to ``<out_dir>/table``,
-    partitioned into ``status=clean`` and ``status=quarantine``."""
+    partitioned into ``status=clean`` and ``status=quarantine`` (one folder
+    per reason), so the clean rows are stored without a reason column."""
     validated = q.validate(deliveries, q.raw_loss_rules())
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     writer = (validated.withColumn("status", status).writeStream
-              .format("parquet").outputMode("append").partitionBy("status")
+              .format("parquet").outputMode("append").partitionBy("status", "reason")
               .option("path", out_dir + "/table"))
     return _start(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
 

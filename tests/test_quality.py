@@ -54,6 +54,12 @@ def test_ingest_splits_clean_and_quarantine(spark, tmp_path):
     clean = jobs.read_clean(spark, out)
     quarantine = jobs.read_quarantine(spark, out)
     assert "reason" not in clean.columns
+    import glob
+    import pyarrow.parquet as pq
+    clean_files = glob.glob(f"{out}/status=clean/**/*.parquet", recursive=True)
+    assert clean_files and all("reason" not in pq.read_schema(f).names for f in clean_files)
+    assert set(r["reason"] for r in quarantine.select("reason").distinct().collect()) <= {
+        "iso", "adm1", "year", "thresh", "area", "emissions"}
     assert clean.count() == result.where(F.col("reason").isNull()).count()
     assert quarantine.count() == result.where(F.col("reason").isNotNull()).count()
     assert clean.count() + quarantine.count() == read_table(spark, source, "raw_loss").count()
