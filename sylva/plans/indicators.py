@@ -362,9 +362,9 @@ def all_indicators(spark: SparkSession, source_dir: str, out_dir: str | None = N
         rows = derived[0]
         for part in derived[1:]:
             rows = rows.unionByName(part)
-        overwrite_table(rows, base + "/derived-2", PARTITION, schema=LONG)
-        replace_partitions(read_published(spark, base + "/derived-2", LONG), path, PARTITION,
-                           schema=LONG)
+        # The rows read other partitions of this table; Spark stages the new
+        # partition and swaps only indicator_id=2 in at commit.
+        replace_partitions(rows, path, PARTITION, schema=LONG)
     return read_published(spark, path, LONG)
 
 
