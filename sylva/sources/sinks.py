@@ -33,6 +33,7 @@ def _conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     schema: T.StructType | None = None) -> None:
+    """Replace the table at ``path`` (a rebuild; rerunning leaves one copy)."""
     writer = _conform(df, schema).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -41,6 +42,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 schema: T.StructType | None = None) -> None:
+    """Append to the table at ``path``; columns of ``schema`` the rows lack are NULL."""
     writer = _conform(df, schema).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -49,6 +51,7 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                        schema: T.StructType | None = None) -> None:
+    """Swap in the partitions present in ``df``; all others stay as they are."""
     (_conform(df, schema).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
