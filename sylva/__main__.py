@@ -17,6 +17,7 @@ from sylva.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="sylva", description="Run a forest-indicator job.")
     parser.add_argument("job", nargs="?", choices=sorted(JOBS), metavar="job")
     parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet inputs")

@@ -50,6 +50,7 @@ def is_country_code(code: ColumnOrName) -> Column:
 
 
 def has_edge_space(text: ColumnOrName) -> Column:
+    """True when text starts or ends with white space (NULL gives False)."""
     t = _col(text)
     return F.coalesce(t.rlike(r"^\s") | t.rlike(r"\s$"), F.lit(False))
 

@@ -52,6 +52,7 @@ def run_stored_sql(spark: SparkSession, text: str) -> DataFrame:
 
 
 def fill_slot(text: str, level: str, collection_table: str = "extent_values") -> str:
+    """Fill the template slot for a level: the region column, or nothing."""
     return text.replace(SLOT, f", {collection_table}.adm1" if level == "subnat" else "")
 
 
@@ -85,6 +86,7 @@ def select_template(queries: DataFrame, indicator_id: int, level: str) -> str:
 
 
 def check_result_columns(result: DataFrame, level: str, yearly: bool) -> DataFrame:
+    """Fail unless a template result has the columns its level and grain need."""
     required = ["iso", "thresh2", "boundary_name", "value", "indicator_id"]
     if level == "subnat":
         required.append("adm1")
@@ -154,6 +156,7 @@ def definition_views(spark: SparkSession) -> list[tuple[str, int]]:
 # Level test views -----------------------------------------------------------------
 
 def level_view_name(indicator_id: int, admin_level: str | None) -> str:
+    """Name of a level test view (``None`` stands for a NULL level)."""
     return f"qry_ind{indicator_id}_{admin_level if admin_level is not None else 'None'}_test"
 
 

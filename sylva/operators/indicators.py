@@ -42,6 +42,7 @@ BUILTIN = {
 
 
 def check_level(level: str) -> str:
+    """Reject levels other than ``nat`` and ``subnat``."""
     if level not in LEVELS:
         raise ValueError(f"admin level must be one of {LEVELS}, got {level!r}")
     return level

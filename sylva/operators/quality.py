@@ -31,6 +31,7 @@ def _boundary_bad(c: str) -> Column:
 
 
 def raw_loss_rules() -> list[Rule]:
+    """Rules for delivered loss rows, in the order they are checked."""
     return [
         ("iso", ~is_country_code("iso")),
         ("adm1", F.col("adm1").isNull()),
@@ -42,6 +43,7 @@ def raw_loss_rules() -> list[Rule]:
 
 
 def raw_extent_rules() -> list[Rule]:
+    """Rules for extent rows, in the order they are checked."""
     return [
         ("adm0", ~is_country_code("adm0")),
         ("adm1", F.col("adm1").isNull()),
@@ -51,6 +53,7 @@ def raw_extent_rules() -> list[Rule]:
 
 
 def raw_biomass_rules() -> list[Rule]:
+    """Rules for biomass rows, in the order they are checked."""
     return [
         ("adm0", ~is_country_code("adm0")),
         ("adm1", F.col("adm1").isNull()),
@@ -60,6 +63,7 @@ def raw_biomass_rules() -> list[Rule]:
 
 
 def year_values_rules() -> list[Rule]:
+    """Rules for the yearly loss collection table, in order."""
     return [
         ("iso", ~is_country_code("iso")),
         ("boundary", _boundary_bad("boundary_name")),
@@ -70,6 +74,7 @@ def year_values_rules() -> list[Rule]:
 
 
 def extent_values_rules() -> list[Rule]:
+    """Rules for the extent and biomass collection table, in order."""
     return [
         ("iso", ~is_country_code("iso")),
         ("boundary", _boundary_bad("boundary_name")),

@@ -36,10 +36,12 @@ def normalize_thresholds(thresholds: Iterable[int]) -> tuple[int, ...]:
 
 
 def passes(density: Column, t: int, inclusive: bool) -> Column:
+    """Whether a density passes threshold ``t`` (NULL passes nothing)."""
     return density >= F.lit(t) if inclusive else density > F.lit(t)
 
 
 def wide_column(measure: str, t: int) -> str:
+    """Name of the wide column holding ``measure`` at threshold ``t``."""
     return f"{measure}__t{t}"
 
 

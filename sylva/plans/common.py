@@ -9,6 +9,7 @@ from sylva.sources.tables import SourceTables
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    """The folder a job publishes to: ``out_dir``, or a fresh one under the work folder."""
     return out_dir.rstrip("/") if out_dir else new_run_dir(spark, label)
 
 

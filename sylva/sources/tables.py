@@ -21,6 +21,7 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
