@@ -268,8 +268,12 @@ def merge_loss_deliveries(current: DataFrame, new_loss: DataFrame, raw_extent: D
                 .groupBy(*_GROUP, "tcd")
                 .agg(F.sum("area_of_loss").alias("area_of_loss"),
                      F.sum("biomass").alias("biomass")))
-    ext = th.extent_threshold_sums(raw_extent, ts)
-    bio = th.biomass_threshold_sums(raw_biomass, ts)
+    # Extent and biomass are only needed for the delivered districts (NULL
+    # keys never match), so both tables are cut to them before aggregating.
+    districts = delta.select(*[F.col(k).alias(f"_d_{k}") for k in th.DISTRICT_KEYS]).distinct()
+    in_delta = [F.col(k) == F.col(f"_d_{k}") for k in th.DISTRICT_KEYS]
+    ext = th.extent_threshold_sums(raw_extent.join(districts, in_delta, "left_semi"), ts)
+    bio = th.biomass_threshold_sums(raw_biomass.join(districts, in_delta, "left_semi"), ts)
     refreshed = update_from(combined.withColumn("extent2000", F.lit(None).cast("double"))
                             .withColumn("biomass_extent", F.lit(None).cast("double")),
                             ext, ["adm0", "adm1", "adm2", "tcd"], ["extent2000"],
