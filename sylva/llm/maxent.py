@@ -30,7 +30,9 @@ FEATURES = 3 * CLASSES + PAIRS
 FREQUENT_WORDS = 200_000  # counts sent to every task; all others are joined
 ROUNDS = 2  # each trains on its own part of the texts, then averages
 STEP = 0.5
-BATCH_TOKENS = 8192
+PASS_TOKENS = 1 << 20  # whose contexts are counted together
+BATCH_CONTEXTS = 4096
+SCORED_TOKENS = 2048
 END = b""  # the token after the last word
 
 
@@ -87,10 +89,14 @@ class FrequentWords:
         return index, classes, np.array(sizes, np.int64), rare
 
 
-def context_features(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each token's four feature rows; class 0 stands before a text's first word."""
+def previous_classes(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The classes one, two and three tokens back; class 0 stands before a text's first word."""
     place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    back = [np.where(place >= k, np.roll(classes, k), 0).astype(np.int64) for k in (1, 2, 3)]
+    return np.stack([np.where(place >= k, np.roll(classes, k), 0).astype(np.int64) for k in (1, 2, 3)])
+
+
+def context_features(back: np.ndarray) -> np.ndarray:
+    """The four feature rows of each context."""
     pair = (back[0] * 0x9E3779B1 + back[1] * 0x85EBCA77 >> 7) % PAIRS
     return np.stack([back[0], CLASSES + back[1], 2 * CLASSES + back[2], 3 * CLASSES + pair])
 
@@ -98,9 +104,9 @@ def context_features(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def class_log10(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """log10 probability of each token's class in its context."""
     out = np.empty(len(classes))
-    for i in range(0, len(classes), BATCH_TOKENS):
-        odds, y = _odds(weights, bias, features[:, i:i + BATCH_TOKENS]), classes[i:i + BATCH_TOKENS]
-        out[i:i + BATCH_TOKENS] = np.log10(odds[np.arange(len(y)), y] / odds.sum(axis=1))
+    for i in range(0, len(classes), SCORED_TOKENS):
+        odds, y = _odds(weights, bias, features[:, i:i + SCORED_TOKENS]), classes[i:i + SCORED_TOKENS]
+        out[i:i + SCORED_TOKENS] = np.log10(odds[np.arange(len(y)), y] / odds.sum(axis=1))
     return out
 
 
@@ -113,28 +119,59 @@ def _odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.nda
     return np.exp(total, out=total)
 
 
-def gradient_step(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One update of the touched feature rows, each scaled by how often the batch holds it."""
+def train_on(weights: np.ndarray, bias: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> None:
+    """One pass over all tokens given; tokens with equal contexts share one softmax."""
+    back = previous_classes(classes, sizes)
+    key = ((back[0] * CLASSES + back[1]) * CLASSES + back[2]) * CLASSES + classes
+    key, n = np.unique(key, return_counts=True)
+    context, of_key = np.unique(key // CLASSES, return_inverse=True)
+    # In random order, so that a batch holds contexts of all kinds.
+    place = np.random.default_rng(len(context)).permutation(len(context))
+    by_place = np.argsort(place[of_key], kind="stable")
+    row, label, n = place[of_key][by_place], (key % CLASSES)[by_place], n[by_place]
+    shuffled = np.empty_like(context)
+    shuffled[place] = context
+    features = context_features(np.stack([shuffled // CLASSES ** k % CLASSES for k in (2, 1, 0)]))
+    for first in range(0, len(context), BATCH_CONTEXTS):
+        a, b = np.searchsorted(row, (first, first + BATCH_CONTEXTS))
+        seen = np.zeros((min(BATCH_CONTEXTS, len(context) - first), CLASSES), "f4")
+        seen[row[a:b] - first, label[a:b]] = n[a:b]
+        gradient_step(weights, bias, features[:, first:first + BATCH_CONTEXTS], seen)
+
+
+def gradient_step(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, seen: np.ndarray) -> None:
+    """One update of the touched feature rows, each scaled by its tokens in the batch.
+
+    ``seen`` has a row per context: how often each class followed it.
+    """
+    tokens = seen.sum(axis=1)
     error = _odds(weights, bias, features)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(classes)), classes] -= 1
+    error *= (tokens / error.sum(axis=1))[:, None]
+    error -= seen
     for row in features:
         order = np.argsort(row, kind="stable")
-        rows, first, n = np.unique(row[order], return_index=True, return_counts=True)
-        weights[rows] -= STEP * np.add.reduceat(error[order], first) / np.sqrt(n * (n + 20.0))[:, None].astype("f4")
+        rows, first = np.unique(row[order], return_index=True)
+        n = np.add.reduceat(tokens[order], first)
+        weights[rows] -= STEP * np.add.reduceat(error[order], first) / np.sqrt(n * (n + 20))[:, None]
 
 
 def _train_part(vocabulary, weights, bias):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own, tokens = vocabulary.value, weights.value.copy(), 0
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting = 0
         for batch in batches:
             texts = texts_of(batch, "text")
             for i in range(0, len(texts), 256):
                 _, classes, sizes, _ = known.lookup(texts[i:i + 256])
-                features = context_features(classes, sizes)
-                for k in range(0, len(classes), BATCH_TOKENS):
-                    gradient_step(own, bias, features[:, k:k + BATCH_TOKENS], classes[k:k + BATCH_TOKENS])
-                tokens += len(classes)
+                held.append((classes, sizes))
+                waiting += len(classes)
+                if waiting >= PASS_TOKENS:
+                    train_on(own, bias, *map(np.concatenate, zip(*held, strict=True)))
+                    tokens, waiting, held = tokens + waiting, 0, []
+        if held:
+            train_on(own, bias, *map(np.concatenate, zip(*held, strict=True)))
+            tokens += waiting
         if tokens:
             blocks = np.array_split(own, FEATURES // CLASSES)
             yield pa.RecordBatch.from_arrays(
@@ -217,7 +254,7 @@ def score(docs: DataFrame, model: MaxentModel, text_column: str = "text",
             for i in range(0, len(texts), 256):
                 index, cls, n, unseen = known.lookup(texts[i:i + 256])
                 first = np.cumsum(n) - n
-                by_class = class_log10(weights.value, bias, context_features(cls, n), cls) - within[cls]
+                by_class = class_log10(weights.value, bias, context_features(previous_classes(cls, n)), cls) - within[cls]
                 sizes += n.tolist()
                 seen += np.add.reduceat((index >= 0).astype(np.int64), first).tolist()
                 counts += np.add.reduceat(known.log_counts[index], first).tolist()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -209,6 +210,12 @@ class PieceEncoder:
         return self.processor.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """One encoder per Python worker, so that later tasks find its words cached."""
+    return PieceEncoder(model)
+
+
 def _texts(texts: list[bytes]) -> list[str]:
     return [t.decode("utf-8", "replace") for t in texts]
 
@@ -223,7 +230,7 @@ def encode_documents(docs: DataFrame, model_path: str, text_column: str = "text"
     model = file_bytes(model_path)
 
     def prepare():
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
 
         def encode(texts: list[bytes]):
             parts = [encoder.encode_spans(_texts(texts[i:i + batch])) for i in range(0, len(texts), batch)]
@@ -246,7 +253,7 @@ def round_trip_digests(docs: DataFrame, model_path: str, text_column: str = "tex
     model = file_bytes(model_path)
 
     def prepare():
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
         decimal = [str(i) for i in range(encoder.processor.get_piece_size())]
 
         def digest(texts: list[bytes]):

@@ -59,17 +59,19 @@ def _threads(parents: DataFrame) -> DataFrame:
 
     ``parents`` has ``box``, ``turn`` and ``reply_to`` (NULL for a first message).
     """
-    state = stored(parents.select("box", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("up"),
-                                  F.when(F.col("reply_to").isNull(), 0).otherwise(1).alias("depth")), "threads")
-    moving = state.where("up <> turn").count()
-    while moving:
+    replies = F.col("reply_to").isNotNull()
+    state = parents.select("box", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("up"),
+                           replies.cast("int").alias("depth"), replies.alias("moving"))
+    while True:
+        state = stored(state, "threads")
+        if state.where("moving").isEmpty():
+            return state.select("box", "turn", "reply_to", F.col("up").alias("thread"), "depth")
         above = state.select("box", F.col("turn").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        state = stored(state.join(above, ["box", "up"]).select(
-            "box", "turn", "reply_to", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth")),
-            "threads")
-        above = state.where("depth > 0").select("box", F.col("turn").alias("up"))
-        moving = state.join(above, ["box", "up"], "left_semi").count()
-    return state.select("box", "turn", "reply_to", F.col("up").alias("thread"), "depth")
+        # Only messages that have not reached a first message take part.
+        moved = state.where("moving").join(above, ["box", "up"]).select(
+            "box", "turn", "reply_to", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("more") > 0).alias("moving"))
+        state = moved.union(state.where("NOT moving").select(moved.columns))
 
 
 def link_replies(messages: DataFrame, box_column: str = "conv_id", turn_column: str = "turn",
@@ -105,6 +107,8 @@ def link_replies(messages: DataFrame, box_column: str = "conv_id", turn_column:
     own = F.filter("_lines", lambda l: (l["level"] == 0) & ~l["line"].rlike(ATTRIBUTION))
     text = F.trim(F.array_join(F.transform(own, lambda l: l["line"]), "\n"))
     linked = rows.join(threads, (rows[box_column] == threads["box"]) & (rows[turn_column] == threads["turn"]), "left")
-    return (linked.select(*[text.alias(c) if c == text_column else rows[c] for c in rows.columns if c != "_lines"],
-                          "reply_to", "thread", F.col("depth").cast("int").alias("depth"))
-            .orderBy(box_column, "thread", turn_column))
+    # Sorting reads its input twice, so it is stored first.
+    done = stored(linked.select(
+        *[text.alias(c) if c == text_column else rows[c] for c in rows.columns if c != "_lines"],
+        "reply_to", "thread", "depth"), "threaded")
+    return done.orderBy(box_column, "thread", turn_column)

@@ -12,8 +12,11 @@ tokens is a plain slice on every level.
 
 from __future__ import annotations
 
+import os
+import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,9 +96,11 @@ class WordCachedEncoder:
     spaces, where that does not hold, are encoded whole.
     """
 
-    MAX_WORDS = 400_000  # of the cache, which then starts anew; results do not depend on it
+    MAX_WORDS = 300_000  # of the cache, which then starts anew; results do not depend on it
 
     def __init__(self, tokenizer_json: bytes):
+        # Spark runs a task per core, so the tokenizer must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
@@ -105,30 +110,29 @@ class WordCachedEncoder:
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        out: list[bytes] = []
+        for i in range(0, len(texts), 4096):
+            found = self.tokenizer.encode_batch_fast(texts[i:i + 4096], add_special_tokens=False)
+            out += [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = [b""] * len(texts)
-        whole = [i for i, t in enumerate(texts) if not self.by_word or "  " in t or t.endswith(" ")]
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
-            out[i] = ids
-        skip = set(whole)
-        cut = [i for i in range(len(texts)) if i not in skip]
-        first = self._encode([texts[i].partition(" ")[0] for i in cut])
-        for i, head in zip(cut, first, strict=True):
-            words = texts[i].split(" ")[1:]
-            ids = list(map(self.words.get, words))
-            if None in ids:
-                if len(self.words) > self.MAX_WORDS:
-                    self.words.clear()
-                new = list(dict.fromkeys(w for w, found in zip(words, ids, strict=True) if found is None))
-                added = dict(zip(new, self._encode([" " + w for w in new]), strict=True))
-                self.words.update(added)
-                ids = [added[w] if found is None else found for w, found in zip(words, ids, strict=True)]
-            out[i] = head + b"".join(ids)
-        return out
+        whole = [not self.by_word or "  " in t or t.endswith(" ") for t in texts]
+        # A text's first word has no space before it; texts that are not cut are encoded like one.
+        heads = self._encode([t if w else t.partition(" ")[0] for t, w in zip(texts, whole, strict=True)])
+        words = [[] if w else t.split(" ")[1:] for t, w in zip(texts, whole, strict=True)]
+        if len(self.words) > self.MAX_WORDS:
+            self.words.clear()
+        new = list(set().union(*words).difference(self.words))
+        self.words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        return [head + b"".join(map(self.words.__getitem__, w)) for head, w in zip(heads, words, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: bytes) -> WordCachedEncoder:
+    """One encoder per Python worker, so that later tasks find its words cached."""
+    return WordCachedEncoder(tokenizer_json)
 
 
 def _pack_range(tokenizer_json: bytes, id_column: str, text_column: str, end_id: int, segment_tokens: int):
@@ -141,20 +145,18 @@ def _pack_range(tokenizer_json: bytes, id_column: str, text_column: str, end_id:
         return pa.RecordBatch.from_arrays(arrays_of([[x] for x in row], _SEGMENT), [n for n, _ in _SEGMENT])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         at, seq, docs, size = TaskContext.get().partitionId(), 0, [], 0
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             ids = batch.column(batch.schema.get_field_index(id_column)).to_pylist()
-            texts = [t.decode() for t in texts_of(batch, text_column)]
-            for begin in range(0, len(texts), 256):
-                for doc_id, packed in zip(ids[begin:begin + 256], encoder.encode(texts[begin:begin + 256]),
-                                          strict=True):
-                    docs.append((doc_id, np.frombuffer(packed + end, "<u4")))
-                    size += len(docs[-1][1])
-                    if size >= segment_tokens:
-                        yield segment(at, seq, docs)
-                        seq, docs, size = seq + 1, [], 0
+            texts = [t.decode("utf-8", "replace") for t in texts_of(batch, text_column)]
+            for doc_id, packed in zip(ids, encoder.encode(texts), strict=True):
+                docs.append((doc_id, np.frombuffer(packed + end, "<u4")))
+                size += len(docs[-1][1])
+                if size >= segment_tokens:
+                    yield segment(at, seq, docs)
+                    seq, docs, size = seq + 1, [], 0
         if docs:
             yield segment(at, seq, docs)
 
