@@ -21,17 +21,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions import is_blank
 
 SLOT = "{0}"
-MAX_TEMPLATES_PER_ID = 1000
 VIEW_NAME = re.compile(r"^ind_(\d+)_")
-# Everything after the last statement: white space, semicolons, and comments
-# that hold no quote character (so a quoted '--' is never cut).
-_TRAILER = re.compile(r"(?:\s|;|--[^\n'\"]*$|/\*[^'\"]*?\*/)+\Z", re.MULTILINE)
+# Quoted text, comments, and anything else, one character at a time.
+_SQL_PART = re.compile(r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | (?P<skip> --[^\n]* | /\*.*?\*/ | [\s;] ) | .""",
+                       re.VERBOSE | re.DOTALL)
 
 
 class DefinitionError(ValueError):
@@ -39,8 +39,12 @@ class DefinitionError(ValueError):
 
 
 def clean_sql(text: str) -> str:
-    """Drop trailing semicolons, white space and comments (line or block)."""
-    return _TRAILER.sub("", text)
+    """Cut what follows the last statement: semicolons, white space and comments."""
+    end = 0
+    for part in _SQL_PART.finditer(text):
+        if part["skip"] is None:
+            end = part.end()
+    return text[:end]
 
 
 def run_stored_sql(spark: SparkSession, text: str) -> DataFrame:
@@ -68,8 +72,10 @@ def select_templates(queries: DataFrame, indicator_id: int,
                      levels: Iterable[str]) -> dict[str, str]:
     """The one usable template of an id at each level, read in one pass over
     the definitions; none or several at a level is an error."""
-    rows = (queries.where((F.col("indicator_id") == indicator_id) & ~is_blank("sql"))
-            .select("admin_level", "sql").limit(MAX_TEMPLATES_PER_ID).collect())
+    levels = list(levels)
+    served = F.col("admin_level").isNull() | F.col("admin_level").isin(levels)
+    rows = (queries.where((F.col("indicator_id") == indicator_id) & served & ~is_blank("sql"))
+            .select("admin_level", "sql").collect())
     chosen = {}
     for level in levels:
         found = [r["sql"] for r in rows if r["admin_level"] is None or r["admin_level"] == level]
@@ -176,7 +182,7 @@ def register_level_views(spark: SparkSession, queries: DataFrame) -> list[tuple]
             try:
                 run_stored_sql(spark, text).createOrReplaceTempView(name)
                 status = "defined"
-            except Exception:
+            except (AnalysisException, DefinitionError):  # parse errors included
                 status = "invalid"
         out.append((name, row["indicator_id"], row["admin_level"], status))
     return out

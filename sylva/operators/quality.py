@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sylva.functions import has_edge_space, is_country_code, strip_space
 from sylva.operators.joins import without_country
-from sylva.sources.sinks import bounded_broadcast
 
 Rule = tuple[str, Column]
 
@@ -190,20 +189,13 @@ def emission_factors(raw_loss: DataFrame) -> DataFrame:
             .agg((F.sum("emissions_raw") / F.sum("area_raw")).alias("factor")))
 
 
-MAX_FACTOR_ROWS = 2_000_000
-
-
-def fill_emissions(raw_loss: DataFrame, factors: DataFrame | None = None,
-                   max_broadcast_rows: int = MAX_FACTOR_ROWS) -> DataFrame:
+def fill_emissions(raw_loss: DataFrame, factors: DataFrame) -> DataFrame:
     """Every loss row, with emissions filled from its class factor where missing.
 
-    The factor table has one row per country and density class; it is
-    materialized and broadcast when within ``max_broadcast_rows``, otherwise
-    joined with a shuffle.
+    ``factors`` should be read from files: the planner then knows its size and
+    sends it to every task only while it is small.
     """
-    f = factors if factors is not None else emission_factors(raw_loss)
-    f = bounded_broadcast(f.select(F.col("iso").alias("_f_iso"), F.col("thresh").alias("_f_thresh"),
-                                   "factor"), max_broadcast_rows)
+    f = factors.select(F.col("iso").alias("_f_iso"), F.col("thresh").alias("_f_thresh"), "factor")
     joined = raw_loss.join(
         f, (F.col("iso") == F.col("_f_iso")) & F.col("thresh").eqNullSafe(F.col("_f_thresh")),
         "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva import schemas
 from sylva.operators import quality as q
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import overwrite_table, read_bucketed, read_published, replace_partitions
+from sylva.sources.sinks import finish_swap, overwrite_table, read_bucketed, read_published, swap_in
 
 # Ingest -------------------------------------------------------------------------
 
@@ -221,21 +221,21 @@ def upsert_current_cells(spark: SparkSession, current_path: str, deliveries: Dat
     """Upsert deliveries into the current-cell table at ``current_path``.
 
     The table is partitioned by bucket; only the buckets the deliveries
-    touch are rebuilt (in ``stage_path``) and swapped in.  Keeping the latest
-    row per cell is idempotent and independent of order, so rerunning or
-    resuming after a stop at any point ends in the same table.
+    touch are rebuilt (below ``stage_path``) and swapped in.  A swap that a stop
+    interrupted is completed first.  Keeping the latest row per cell is
+    idempotent and independent of order, so rerunning ends in the same table.
     """
     rows = deliveries.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_LOSS.fields])
     touched = [r[0] for r in rows.select(cell_bucket(buckets).alias("b")).distinct().collect()]
+    finish_swap(spark, current_path)
     if touched:
         current = read_bucketed(spark, current_path, touched)
         if current is None:
             current = spark.createDataFrame([], schemas.RAW_LOSS)
         current = current.select(*rows.columns)
         merged = q.upsert_latest(current, rows)
-        overwrite_table(merged.withColumn("bucket", cell_bucket(buckets))
-                        .hint("rebalance", "bucket"), stage_path, ["bucket"])
-        replace_partitions(spark.read.parquet(stage_path), current_path, ["bucket"])
+        placed = merged.withColumn("bucket", cell_bucket(buckets)).hint("rebalance", "bucket")
+        swap_in(placed, current_path, stage_path, ["bucket"])
     return read_published(spark, current_path, schemas.RAW_LOSS)
 
 
@@ -270,7 +270,9 @@ def emissions_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every loss row with missing emissions filled from a per-country,
     per-density-class emission factor."""
     (raw_loss,) = tables(spark, source_dir, "raw_loss")
-    return q.fill_emissions(raw_loss)
+    path = output_dir(spark, None, "emission-factors")
+    overwrite_table(q.emission_factors(raw_loss), path)
+    return q.fill_emissions(raw_loss, spark.read.parquet(path))
 
 
 EMISSIONS_GAP_FILL_SQL = """

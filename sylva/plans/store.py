@@ -16,7 +16,9 @@ from sylva.operators import store as st
 from sylva.operators.indicators import BUILTIN, builtin_indicators_shared
 from sylva.plans import indicators as ind
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import append_rows, overwrite_table, read_published, replace_partitions
+from sylva.sources.sinks import (
+    append_rows, finish_swap, overwrite_table, read_published, replace_partitions, swap_in,
+)
 
 LONG = schemas.INDICATORS
 PARTITION = ("indicator_id",)
@@ -64,14 +66,13 @@ def indicator_store_replace(spark: SparkSession, source_dir: str,
 def rewrite_store(spark: SparkSession, store_path: str, repair) -> DataFrame:
     """Rewrite a published store in place with an idempotent repair.
 
-    The repaired rows are written to a staging folder first and then swapped
-    into the store partition by partition (dynamic partition overwrite), so
-    the store is never read and overwritten by the same job, and a rerun
-    after a stop at any point ends in the same table.
+    The repaired rows are staged first and then swapped into the store, so the
+    store is never read and overwritten by the same job.  A swap that a stop
+    interrupted is completed before the store is read again.
     """
-    stage = output_dir(spark, None, "store-rewrite")
-    overwrite_table(repair(read_published(spark, store_path, LONG)), stage, PARTITION, schema=LONG)
-    replace_partitions(read_published(spark, stage, LONG), store_path, PARTITION, schema=LONG)
+    finish_swap(spark, store_path)
+    swap_in(repair(read_published(spark, store_path, LONG)), store_path,
+            output_dir(spark, None, "store-rewrite"), PARTITION)
     return read_published(spark, store_path, LONG)
 
 

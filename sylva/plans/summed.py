@@ -10,9 +10,11 @@ derive reports from the same sums.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from sylva.operators import thresholds as th
 from sylva.operators.joins import update_from
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import (
-    append_rows, overwrite_table, read_bucketed, read_published, replace_partitions,
+    append_rows, finish_swap, overwrite_table, read_bucketed, read_published, replace_partitions, swap_in,
 )
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
@@ -154,16 +156,15 @@ def update_summed_table(spark: SparkSession, summed_path: str, source: DataFrame
                         column: str) -> DataFrame:
     """Update-join one column of a published summed table in place.
 
-    The updated rows are written to a staging folder and then replace the
-    table, so the job never overwrites a table it is reading.  A stop during
-    the final copy leaves the table to be rebuilt by rerunning its load.
+    The updated rows are staged and then replace the table, so the job never
+    overwrites a table it is reading.  A replacement that a stop interrupted
+    is completed before the table is read again.
     """
+    finish_swap(spark, summed_path)
     target = read_published(spark, summed_path, schemas.SUMMED_VALUES)
     updated = update_from(target, source, ["adm0", "adm1", "adm2", "tcd"], [column])
-    stage = output_dir(spark, None, "summed-values-stage")
-    overwrite_table(updated, stage, schema=schemas.SUMMED_VALUES)
-    overwrite_table(read_published(spark, stage, schemas.SUMMED_VALUES), summed_path,
-                    schema=schemas.SUMMED_VALUES)
+    swap_in(updated.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SUMMED_VALUES.fields]),
+            summed_path, output_dir(spark, None, "summed-values-stage"))
     return read_published(spark, summed_path, schemas.SUMMED_VALUES)
 
 
@@ -312,8 +313,10 @@ def _mark_committed(spark: SparkSession, path: str) -> None:
 def _committed(spark: SparkSession, path: str) -> bool:
     """Whether the write to ``path`` was recorded as finished."""
     try:
-        return spark.read.json(_marker(path)).count() > 0
-    except Exception:
+        return spark.read.schema("path string").json(_marker(path)).count() > 0
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -360,9 +363,8 @@ def summed_values_incremental(spark: SparkSession, source_dir: str,
     """Build the summed table from deliveries before ``cutoff``, then merge the
     later deliveries into it, rewriting only the buckets they touch.
 
-    The result equals a full build over all deliveries.  Rerunning the job
-    rebuilds the starting table and repeats the merge from its finished
-    staging, so it ends in the same table.
+    The result equals a full build over all deliveries.  Every run rebuilds the
+    starting table and merges into it from a staging folder of its own.
     """
     raw_loss, raw_extent, raw_biomass = tables(
         spark, source_dir, "raw_loss", "raw_extent", "raw_biomass")
@@ -372,7 +374,7 @@ def summed_values_incremental(spark: SparkSession, source_dir: str,
     start = th.summed_values(raw_loss.where(F.col("loaded_at") < cut), raw_extent, raw_biomass,
                              thresholds)
     write_bucketed_summed(start, path)
-    stage = f"{base}/_stage/from-{cutoff.strftime('%Y%m%dT%H%M%S')}"
+    stage = f"{base}/_stage/{uuid.uuid4().hex}"
     return merge_into_summed_table(spark, path, raw_loss.where(F.col("loaded_at") >= cut),
                                    raw_extent, raw_biomass, stage, thresholds)
 

@@ -2,14 +2,12 @@
 
 Jobs that publish tables or keep streaming progress need a folder every
 executor can reach.  It is taken from ``spark.checkpoint.dir``, the setting a
-cluster uses for reliable checkpoints.  Only a local session without that
-setting gets a private temporary folder; a cluster session without it is an
-error, because a machine-local folder would not survive a lost executor.
+cluster uses for reliable checkpoints.  A session without it is an error: a
+folder of one machine would not survive a lost executor.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,9 +30,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "sylva", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the settings the jobs are tuned for."""
+                  conf: dict[str, str] | None = None, work_dir: str | None = None) -> SparkSession:
+    """Create or get a session with the settings the jobs are tuned for.
+
+    ``work_dir`` is the shared work folder, unless ``conf`` or the cluster sets
+    ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if work_dir:
+        builder = builder.config("spark.checkpoint.dir", work_dir)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
@@ -53,23 +57,13 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
-
-    A local session without the setting gets a fresh temporary folder, which
-    is then registered as the session's checkpoint folder.
-    """
+    """Return the shared folder named by ``spark.checkpoint.dir``."""
     root = _conf(spark, "spark.checkpoint.dir")
-    if root:
-        return root.rstrip("/")
-    master = _conf(spark, "spark.master") or ""
-    if not master.startswith("local"):
+    if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder that all "
             "executors can reach")
-    root = tempfile.mkdtemp(prefix="sylva-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return root
+    return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -1,6 +1,6 @@
 """Writing published tables.
 
-Three write patterns cover every job:
+Four write patterns cover every job:
 
 * ``overwrite_table`` -- a rebuild; rerunning it after a stop leaves one copy.
 * ``append_rows``     -- an append with no duplicate check; columns the rows
@@ -8,12 +8,16 @@ Three write patterns cover every job:
 * ``replace_partitions`` -- dynamic partition overwrite: only the partitions
   present in the new rows are swapped, each one as a whole, so readers see
   either the old or the new rows of a partition.
+* ``swap_in`` -- a change of a table that other runs also change: staged
+  first, journalled, and completed by the next run if this one stops.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +62,43 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .parquet(path))
 
 
+def _journal(table: str) -> str:
+    return table.rstrip("/") + ".swap"
+
+
+def swap_in(df: DataFrame, table: str, stage: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the partitions present in ``df`` (or the whole table) so that a stop loses nothing.
+
+    The rows are written to a new folder below ``stage`` first.  Once they are
+    complete, a journal beside the table names that folder, and only then is the
+    table touched.  Whoever changes the table next calls ``finish_swap`` before reading it.
+    """
+    spark = df.sparkSession
+    staged = f"{stage.rstrip('/')}/{uuid.uuid4().hex}"
+    overwrite_table(df, staged, partition_by)
+    note = spark.createDataFrame([(staged, list(partition_by))], "stage string, partitions array<string>")
+    note.coalesce(1).write.mode("overwrite").json(_journal(table))
+    finish_swap(spark, table)
+
+
+def finish_swap(spark: SparkSession, table: str) -> None:
+    """Complete a replacement that a stop interrupted; does nothing if there is none."""
+    try:
+        pending = spark.read.schema("stage string, partitions array<string>").json(_journal(table)).first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return
+    if pending is None:
+        return
+    rows = spark.read.parquet(pending.stage)
+    if pending.partitions:
+        replace_partitions(rows, table, pending.partitions)
+    else:
+        overwrite_table(rows, table)
+    spark.createDataFrame([], "stage string, partitions array<string>").write.mode("overwrite").json(_journal(table))
+
+
 def read_published(spark: SparkSession, path: str,
                    schema: T.StructType | None = None) -> DataFrame:
     """Read a published table back, columns in declared order."""
@@ -67,23 +108,6 @@ def read_published(spark: SparkSession, path: str,
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialize a derived lookup table and broadcast it if it is small.
-
-    The table is checkpointed to the shared checkpoint folder (cutting its
-    lineage), then counted; it is marked for broadcast only when the count is
-    within ``max_rows``.  Beyond the bound it is returned unmarked and the
-    planner falls back to a shuffle join.
-    """
-    from sylva.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
-
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """A published table, or None when nothing has been published at ``path``."""
     try:

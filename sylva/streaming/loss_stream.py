@@ -39,7 +39,7 @@ from sylva.plans import quality as quality_jobs
 from sylva.plans import summed as summed_jobs
 from sylva.plans.common import output_dir
 from sylva.functions import null_safe_equal
-from sylva.sources.sinks import overwrite_table, read_bucketed, read_published, replace_partitions
+from sylva.sources.sinks import finish_swap, overwrite_table, read_bucketed, read_published, replace_partitions, swap_in
 from sylva.sources.tables import table_path
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
@@ -124,8 +124,9 @@ def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str]
     values, not increments).  Only the buckets those groups fall in are
     rewritten: old rows of the touched buckets minus the updated groups, plus
     the updated rows, go to a staging folder, which then replaces the touched
-    buckets with a dynamic partition overwrite.  Applying the same update
-    twice gives the same table, so a batch re-run after a restart is safe.
+    buckets.  A swap that a stop interrupted is completed first, and applying
+    the same update twice gives the same table, so a batch re-run after a
+    restart is safe.
     Writes are rebalanced by bucket: adaptive execution splits a hot bucket
     over several tasks and packs small ones together.
     """
@@ -135,17 +136,17 @@ def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str]
     touched = [r[0] for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return
+    finish_swap(spark, table)
     old = read_bucketed(spark, table, touched)
     if old is None:
-        # First publication: nothing to merge with, no staging needed.
+        # First publication: nothing to merge with, and nothing to lose.
         replace_partitions(rows.hint("rebalance", "bucket"), table, ["bucket"])
         return
     groups = rows.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys]).distinct()
     kept = old.join(groups, null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys]),
                     "left_anti")
     merged = kept.select(*rows.columns).unionByName(rows)
-    overwrite_table(merged.hint("rebalance", "bucket"), stage, ["bucket"])
-    replace_partitions(spark.read.parquet(stage), table, ["bucket"])
+    swap_in(merged.hint("rebalance", "bucket"), table, stage, ["bucket"])
 
 
 def read_merged(spark: SparkSession, out_dir: str, schema) -> DataFrame:

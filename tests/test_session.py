@@ -46,8 +46,10 @@ def test_configured_folder_is_used():
     assert session.new_run_dir(spark, "job").startswith("hdfs:///shared/ckpt/job-")
 
 
-def test_local_session_gets_a_private_folder():
-    spark = _Session({"spark.master": "local[2]"})
-    root = session.work_root(spark)
-    assert spark.conf.get("spark.checkpoint.dir") == root
-    assert session.work_root(spark) == root
+def test_local_session_needs_a_folder_too():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.work_root(_Session({"spark.master": "local[2]"}))
+
+
+def test_real_session_uses_its_folder(spark):
+    assert session.work_root(spark) == spark.sparkContext.getConf().get("spark.checkpoint.dir")
