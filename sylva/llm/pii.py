@@ -102,7 +102,8 @@ _AT, _DOT = "(?:at|arroba|arobase|ät)", "(?:dot|punkt|point|punto)"
 _DISGUISED_AT = re.compile(rf"\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*|"
                            rf"(?<=\w)\s+{_AT}\s+(?=[\w-]+\s*[\[({{<]?\s*\b{_DOT}\b)", re.I)
 _DISGUISED_DOT = re.compile(rf"\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|(?<=\w)\s+{_DOT}\s+(?=\w)", re.I)
-_LETTER_END = re.compile(r"\.[A-Za-z]{2,}\Z")
+# A disguised address must end in one of these, as "look at the dot on it" does not.
+_DOMAIN_END = re.compile(r"\.(?:com|org|net|edu|gov|info|biz|io|dev|app|eu|de|at|ch|fr|es|it|nl|uk|us|ca|au|mx)\Z", re.I)
 
 _ODD_CHARACTER = re.compile("[" + re.escape("".join(map(chr, _LOOK_ALIKES)) + _INVISIBLE) + "]")
 _DISGUISE = re.compile(rf"[\[({{<]\s*(?:{_AT}|{_DOT}|[@.])\s*[\])}}>]|\s{_DOT}\s", re.I)
@@ -161,7 +162,7 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     clear = deobfuscate(text)
     found = []
     for start, kind, end in find_plain(clear.text):
-        if not clear.changed[start:end].any() or kind == 0 and not _LETTER_END.search(clear.text[start:end]):
+        if not clear.changed[start:end].any() or kind == 0 and not _DOMAIN_END.search(clear.text[start:end]):
             continue
         begin, stop = int(clear.first[start]), int(clear.last[end - 1])
         if not any(a <= begin and stop <= b for a, _, b in plain):
