@@ -96,7 +96,7 @@ class WordCachedEncoder:
     spaces, where that does not hold, are encoded whole.
     """
 
-    MAX_WORDS = 300_000  # of the cache, which then starts anew; results do not depend on it
+    MAX_WORDS = 800_000  # of the cache, which then starts anew; results do not depend on it
 
     def __init__(self, tokenizer_json: bytes):
         # Spark runs a task per core, so the tokenizer must not start threads of its own.
@@ -104,6 +104,7 @@ class WordCachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        self.model = self.tokenizer.model
         spec = self.tokenizer.pre_tokenizer
         self.by_word = (type(spec).__name__ == "ByteLevel" and not spec.add_prefix_space
                         and self.tokenizer.normalizer is None)
@@ -125,7 +126,14 @@ class WordCachedEncoder:
         if len(self.words) > self.MAX_WORDS:
             self.words.clear()
         new = list(set().union(*words).difference(self.words))
-        self.words.update(zip(new, self._encode([" " + w for w in new]), strict=True))
+        # A word of ASCII letters is one unit of the split pattern and goes straight to the merges,
+        # in the tokenizer's own spelling, where "Ġ" is a space.
+        letters = [w for w in new if w.isascii() and w.isalpha()]
+        others = [w for w in new if not (w.isascii() and w.isalpha())]
+        for word in letters:
+            ids = [t.id for t in self.model.tokenize("Ġ" + word)]
+            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self.words.update(zip(others, self._encode([" " + w for w in others]), strict=True))
         return [head + b"".join(map(self.words.__getitem__, w)) for head, w in zip(heads, words, strict=True)]
 
 
