@@ -12,14 +12,18 @@ tokens is a plain slice on every level.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,15 +92,27 @@ class AddressableCodes:
         return values
 
 
-class WordCachedEncoder:
-    """A byte-level BPE tokenizer that encodes each distinct word of a task once.
+# The units that byte-level tokenizers merge on their own.
+_UNITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters outside these ranges may be letters in one Unicode version and unassigned in another; the merger
+# cannot split very long runs of white space.
+_UNUSUAL = re.compile("[^\0-\u02af\u0400-\u045f\u2010-\u2027\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]|\\s{1000}")
+
+
+def _byte_of_character() -> dict[str, int]:
+    """Vocabularies spell a visible byte as the character of that number, the others as U+0100 onwards."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (b for b in range(256) if b not in visible)
+    return {**{chr(b): b for b in visible}, **{chr(256 + i): b for i, b in enumerate(hidden)}}
 
-    The tokenizer's split pattern never joins a character with a space after
-    it, so a text may be cut before every single space.  Texts with runs of
-    spaces, where that does not hold, are encoded whole.
-    """
 
-    MAX_WORDS = 800_000  # of the cache, which then starts anew; results do not depend on it
+class ByteLevelEncoder:
+    """A byte-level BPE tokenizer file, run by a faster merger where that gives the same ids.
+
+    It does when the file's ids follow the order of its merges.  Texts with an
+    added token, unusual characters or long white space, and tokenizers of other
+    kinds, are left to the tokenizer itself.
+    """
 
     def __init__(self, tokenizer_json: bytes):
         # Spark runs a task per core, so the tokenizer must not start threads of its own.
@@ -104,43 +120,33 @@ class WordCachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self.model = self.tokenizer.model
-        spec = self.tokenizer.pre_tokenizer
-        self.by_word = (type(spec).__name__ == "ByteLevel" and not spec.add_prefix_space
-                        and self.tokenizer.normalizer is None)
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for i in range(0, len(texts), 4096):
-            found = self.tokenizer.encode_batch_fast(texts[i:i + 4096], add_special_tokens=False)
-            out += [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
-        return out
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        whole = [not self.by_word or "  " in t or t.endswith(" ") for t in texts]
-        # A text's first word has no space before it; texts that are not cut are encoded like one.
-        heads = self._encode([t if w else t.partition(" ")[0] for t, w in zip(texts, whole, strict=True)])
-        words = [[] if w else t.split(" ")[1:] for t, w in zip(texts, whole, strict=True)]
-        if len(self.words) > self.MAX_WORDS:
-            self.words.clear()
-        new = list(set().union(*words).difference(self.words))
-        # A word of ASCII letters is one unit of the split pattern and goes straight to the merges,
-        # in the tokenizer's own spelling, where "Ġ" is a space.
-        letters = [w for w in new if w.isascii() and w.isalpha()]
-        others = [w for w in new if not (w.isascii() and w.isalpha())]
-        for word in letters:
-            ids = [t.id for t in self.model.tokenize("Ġ" + word)]
-            self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-        self.words.update(zip(others, self._encode([" " + w for w in others]), strict=True))
-        return [head + b"".join(map(self.words.__getitem__, w)) for head, w in zip(heads, words, strict=True)]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.merger = self._merger(json.loads(tokenizer_json))
+
+    def _merger(self, spec: dict) -> tiktoken.Encoding | None:
+        model, split = spec["model"], spec["pre_tokenizer"] or {}
+        if (model["type"] != "BPE" or model.get("dropout") or model.get("ignore_merges") or spec["normalizer"]
+                or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True)):
+            return None
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        merged = [model["vocab"][a + b] for a, b in pairs]
+        if any(a >= b for a, b in pairwise(merged)):
+            return None
+        byte = _byte_of_character()
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items() if token not in self.added}
+        return tiktoken.Encoding("byte-level", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids as unsigned 32-bit integers."""
+        if self.merger is None or _UNUSUAL.search(text) or any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.merger.encode_ordinary(text), "<u4")
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: bytes) -> WordCachedEncoder:
-    """One encoder per Python worker, so that later tasks find its words cached."""
-    return WordCachedEncoder(tokenizer_json)
+def _encoder(tokenizer_json: bytes) -> ByteLevelEncoder:
+    """One encoder per Python worker."""
+    return ByteLevelEncoder(tokenizer_json)
 
 
 def _pack_range(tokenizer_json: bytes, id_column: str, text_column: str, end_id: int, segment_tokens: int):
@@ -155,12 +161,11 @@ def _pack_range(tokenizer_json: bytes, id_column: str, text_column: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         at, seq, docs, size = TaskContext.get().partitionId(), 0, [], 0
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             ids = batch.column(batch.schema.get_field_index(id_column)).to_pylist()
-            texts = [t.decode("utf-8", "replace") for t in texts_of(batch, text_column)]
-            for doc_id, packed in zip(ids, encoder.encode(texts), strict=True):
-                docs.append((doc_id, np.frombuffer(packed + end, "<u4")))
+            for doc_id, text in zip(ids, texts_of(batch, text_column), strict=True):
+                docs.append((doc_id, np.append(encoder.encode(text.decode("utf-8", "replace")), end)))
                 size += len(docs[-1][1])
                 if size >= segment_tokens:
                     yield segment(at, seq, docs)

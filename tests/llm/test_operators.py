@@ -108,6 +108,16 @@ def test_token_files(spark, docs, tmp_path):
     assert [r.doc_id for r in ordered[1:]] == sorted(r.doc_id for r in ordered[1:])
 
 
+@pytest.mark.parametrize("text", [
+    "it's, don't 'S x'", " a", "a  b", " \n", "x\n\n y\n z\n\n\nq", "a\tb \t c", "\x85 a\x1cb c\x1c", "a\xa0b \xa0 c",
+    "ª²³ ¼a", "’s “x” — y…", "日本 x カタ 한국", "İ ŉx ǅa", "a<|endoftext|> b", "ha" * 2000, " " * 200_000 + "x", "=" * 5000])
+def test_ids_equal_the_tokenizers(text):
+    with open(model_file("byte_bpe_50k.json"), "rb") as f:
+        encoder = token_codes.ByteLevelEncoder(f.read())
+    assert encoder.merger is not None
+    assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_any_token_is_addressable():
     ids = np.random.default_rng(0).choice([0, 7, 255, 256, 65535, 65536, 1 << 31], 3000).astype("<u4")
     codes = token_codes.AddressableCodes.pack(ids)
