@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sylva import schemas
 from sylva.operators import quality as q
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import finish_swap, overwrite_table, read_bucketed, read_published, swap_in
+from sylva.sources.tables import check_file_schema, table_path
 
 # Ingest -------------------------------------------------------------------------
 
+_REASON = T.StructField("reason", T.StringType())
+
 _RULES = {
     "raw_loss": q.raw_loss_rules,
     "raw_extent": q.raw_extent_rules,
@@ -52,9 +56,7 @@ def ingest(spark: SparkSession, source_dir: str, table: str,
     (df,) = tables(spark, source_dir, table)
     path = output_dir(spark, out_dir, f"ingest-{table}")
     write_validated(q.validate(df, _RULES[table]()), path)
-    declared = schemas.TABLES[table]
-    published = spark.read.option("basePath", path).parquet(path)
-    return published.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields], "reason")
+    return read_published(spark, path, T.StructType([*schemas.TABLES[table].fields, _REASON]))
 
 
 def raw_loss_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -236,7 +238,7 @@ def upsert_current_cells(spark: SparkSession, current_path: str, deliveries: Dat
         merged = q.upsert_latest(current, rows)
         placed = merged.withColumn("bucket", cell_bucket(buckets)).hint("rebalance", "bucket")
         swap_in(placed, current_path, stage_path, ["bucket"])
-    return read_published(spark, current_path, schemas.RAW_LOSS)
+    return read_published(spark, current_path, schemas.RAW_LOSS, may_be_missing=True)
 
 
 def raw_loss_upsert_latest(spark: SparkSession, source_dir: str,
@@ -343,9 +345,14 @@ FROM c GROUP BY tile_id
 
 
 def scan_table(spark: SparkSession, source_dir: str, name: str = "raw_loss") -> DataFrame:
-    """Every row and column of one input table, read with its declared schema
-    (a file that does not fit fails the read)."""
-    (df,) = tables(spark, source_dir, name)
+    """Every row and column of any named input table.
+
+    A table with a declared schema must hold the declared columns; columns
+    beyond them are returned too.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    if name in schemas.TABLES:
+        check_file_schema(df.schema, schemas.TABLES[name])
     return df
 
 

@@ -100,9 +100,20 @@ def finish_swap(spark: SparkSession, table: str) -> None:
 
 
 def read_published(spark: SparkSession, path: str,
-                   schema: T.StructType | None = None) -> DataFrame:
-    """Read a published table back, columns in declared order."""
-    df = spark.read.parquet(path)
+                   schema: T.StructType | None = None, may_be_missing: bool = False) -> DataFrame:
+    """Read a published table back, columns in declared order.
+
+    A partitioned table without rows has no file to tell its columns; it is
+    read as an empty table of ``schema``.  So is a table that nothing has been
+    written to yet, if it ``may_be_missing``.
+    """
+    empty = {"UNABLE_TO_INFER_SCHEMA", *(["PATH_NOT_FOUND"] if may_be_missing else [])}
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if schema is None or exc.getCondition() not in empty:
+            raise
+        return spark.createDataFrame([], schema)
     if schema is None:
         return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

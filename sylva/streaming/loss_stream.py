@@ -60,8 +60,9 @@ def table_stream(spark: SparkSession, source_dir: str, name: str = "raw_loss",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``<source_dir>/<name>.parquet``, a folder of part files or one file."""
     path = table_path(source_dir, name)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    row = spark.read.parquet(path).select("_metadata.file_path").first()
+    # Rows of a table that is one file come from a file of the table's name.
+    if row is None or row.file_path.endswith(f"/{name}.parquet"):
         return read_deliveries(spark, source_dir.rstrip("/"), f"{name}.parquet",
                                max_files_per_trigger)
     return read_deliveries(spark, path, None, max_files_per_trigger)
@@ -151,7 +152,7 @@ def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str]
 
 def read_merged(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """The current published table of a cumulative stream (without buckets)."""
-    return read_published(spark, out_dir + "/table", schema)
+    return read_published(spark, out_dir + "/table", schema, may_be_missing=True)
 
 
 def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str],
