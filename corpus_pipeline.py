@@ -7,12 +7,13 @@ the columns of ``documents``.  Documents are told apart by ``doc_id``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sylva.llm.batches import read_documents, stored, tokenizer_file
 from sylva.llm.exact_dedup import exact_copies
 from sylva.llm.pieces import encode_documents
 from sylva.llm.simhash import near_copies
-from sylva.llm.suffix_match import find_benchmark_text, is_contaminated
+from sylva.llm.suffix_match import find_benchmark_text, is_contaminated, without_benchmark_text
 from sylva.llm.toxicity import learn_grammar, score_toxicity
 
 
@@ -37,9 +38,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents of which at least one word in twenty repeats a benchmark item."""
-    found = find_benchmark_text(docs, read_documents(spark, source_dir, "benchmark"))
-    return found.where(~is_contaminated()).select(docs.columns)
+    """Drop documents of which at least one word in twenty repeats a benchmark item; cut such words from the others.
+
+    A column ``n_chars`` follows the text.
+    """
+    found = find_benchmark_text(docs, read_documents(spark, source_dir, "benchmark")).where(~is_contaminated())
+    kept = found.withColumn("text", without_benchmark_text())
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(F.col("n_hit") > 0, length).otherwise(F.col("n_chars")))
+    return kept.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ occur whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.batches import append_columns, read_documents
@@ -21,10 +22,12 @@ from sylva.llm.batches import append_columns, read_documents
 WINDOW = 13
 MAX_SHARE = 20  # contaminated when at least one word in so many is a hit
 SHARD_WORDS = 250_000  # of benchmark text in one automaton, to bound a task's memory
+SPAN_COLUMNS = ("hit_starts", "hit_ends", "hit_byte_starts", "hit_byte_ends")
 
 # Everything but 0-9, A-Z (lower-cased), a-z and bytes of non-ASCII characters separates words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                     for b in range(256))
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -159,15 +162,18 @@ def _match_texts(automaton):
         found = automaton.value
 
         def match(texts: list[bytes]):
-            n_words, starts, ends, items = [], [], [], []
+            n_words, starts, ends, first_bytes, last_bytes, items = [], [], [], [], [], []
             for text in texts:
                 words = words_of(text)
                 spans, hit = found.matches(words)
                 n_words.append(len(words))
                 starts.append([a for a, _ in spans])
                 ends.append([b for _, b in spans])
+                places = [m.span() for m in _WORD.finditer(text)] if spans else []
+                first_bytes.append([places[a][0] for a, _ in spans])
+                last_bytes.append([places[b - 1][1] for _, b in spans])
                 items.append(sorted(hit))
-            return n_words, starts, ends, items
+            return n_words, starts, ends, first_bytes, last_bytes, items
         return match
     return prepare
 
@@ -178,7 +184,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text_column: str = "t
     """Add to each document which of its words occur in benchmark items.
 
     New columns: ``n_words``, ``hit_starts`` and ``hit_ends`` (maximal spans of
-    hit words), ``n_hit``, and ``item_ids`` (sorted as text).  A missing text has no words; items
+    hit words), ``hit_byte_starts`` and ``hit_byte_ends`` (the same spans as UTF-8 byte offsets),
+    ``n_hit``, and ``item_ids`` (sorted as text).  A missing text has no words; items
     without words are never found; a missing item identifier is reported as an
     empty string.  Nothing is shuffled.  A benchmark of more than ``shard_words`` words is split
     into several automata that each document passes one after the other.
@@ -194,8 +201,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text_column: str = "t
             size = 0
         shards[-1].append((item, bytes(text)))
         size += len(words_of(bytes(text)))
-    new = (("n_words", "bigint"), ("hit_starts", "array<int>"), ("hit_ends", "array<int>"),
-           ("item_ids", "array<string>"))
+    new = (("n_words", "bigint"), *((name, "array<int>") for name in SPAN_COLUMNS), ("item_ids", "array<string>"))
     found = docs
     for k, shard in enumerate(shards):
         automaton = spark.sparkContext.broadcast(ItemAutomaton(shard, window))
@@ -206,7 +212,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text_column: str = "t
 
 def _merge_shards(found: DataFrame, columns: list[str], n: int) -> DataFrame:
     def spans(k: int):
-        return F.arrays_zip(F.col(f"_{k}_hit_starts").alias("a"), F.col(f"_{k}_hit_ends").alias("b"))
+        return F.arrays_zip(*[F.col(f"_{k}_{name}").alias(c) for name, c in zip(SPAN_COLUMNS, "abcd", strict=True)])
 
     def join(done, x):
         """Append a span, or extend the last one where they touch."""
@@ -214,22 +220,23 @@ def _merge_shards(found: DataFrame, columns: list[str], n: int) -> DataFrame:
         touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["b"] >= x["a"])
         return F.when(touches, F.concat(
             F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-            F.array(F.struct(last["a"].alias("a"), F.greatest(last["b"], x["b"]).alias("b"))))
+            F.array(F.struct(last["a"].alias("a"), F.greatest(last["b"], x["b"]).alias("b"),
+                             last["c"].alias("c"), F.greatest(last["d"], x["d"]).alias("d"))))
         ).otherwise(F.concat(done, F.array(x)))
 
-    new = {"n_words", "n_hit", "hit_starts", "hit_ends", "item_ids"}
+    new = {"n_words", "n_hit", *SPAN_COLUMNS, "item_ids"}
     kept = [F.col(f"`{c}`") for c in columns if c.lower() not in new]
     if n == 1:
-        starts, ends, items = (F.col(f"_0_{c}") for c in ("hit_starts", "hit_ends", "item_ids"))
+        *merged, items = (F.col(f"_0_{c}") for c in (*SPAN_COLUMNS, "item_ids"))
     else:
         every = F.array_sort(reduce(F.concat, [spans(k) for k in range(n)]))
-        merged = F.aggregate(every, F.slice(every, 1, 0), join)
-        found = found.withColumn("_spans", merged)
-        starts, ends = F.col("_spans.a"), F.col("_spans.b")
+        found = found.withColumn("_spans", F.aggregate(every, F.slice(every, 1, 0), join))
+        merged = [F.col(f"_spans.{c}") for c in "abcd"]
         items = F.array_sort(F.array_distinct(reduce(F.concat, [F.col(f"_{k}_item_ids") for k in range(n)])))
-    n_hit = F.aggregate(F.zip_with(ends, starts, lambda b, a: b - a), F.lit(0).cast("long"), lambda s, x: s + x)
-    return found.select(*kept, F.col("_0_n_words").alias("n_words"), starts.alias("hit_starts"),
-                        ends.alias("hit_ends"), n_hit.alias("n_hit"), items.alias("item_ids"))
+    n_hit = F.aggregate(F.zip_with(merged[1], merged[0], lambda b, a: b - a), F.lit(0).cast("long"), lambda s, x: s + x)
+    return found.select(*kept, F.col("_0_n_words").alias("n_words"),
+                        *[c.alias(name) for c, name in zip(merged, SPAN_COLUMNS, strict=True)],
+                        n_hit.alias("n_hit"), items.alias("item_ids"))
 
 
 def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit", max_share: int = MAX_SHARE):
@@ -237,6 +244,16 @@ def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit", max_share: i
     return (F.col(n_hit) > 0) & (F.lit(max_share) * F.col(n_hit) >= F.col(n_words))
 
 
+def without_benchmark_text(text_column: str = "text") -> Column:
+    """The text with every hit span cut out, from its first word to its last; other texts stay as they are."""
+    text = F.col(text_column).cast("binary")
+    begins = F.concat(F.array(F.lit(0)), F.col("hit_byte_ends"))
+    ends = F.concat(F.col("hit_byte_starts"), F.array(F.octet_length(text)))
+    parts = F.zip_with(begins, ends, lambda a, b: F.substr(text, a + 1, b - a))
+    cut = F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part)).cast("string")
+    return F.when(F.size("hit_starts") > 0, cut).otherwise(F.col(text_column))
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its words found in benchmark items, and whether that is too many."""
     docs = read_documents(spark, source_dir).select("doc_id", "text")

@@ -179,6 +179,22 @@ def test_benchmark_text(spark, shard_words):
                     ids |= windows[tuple(words[k:k + size])]
         assert (r.n_words, r.n_hit, r.item_ids) == (len(words), len(hit), sorted(ids))
         assert {w for a, b in zip(r.hit_starts, r.hit_ends) for w in range(a, b)} == hit
+    for r in found.withColumn("clean", suffix_match.without_benchmark_text()).collect():
+        hit = {w for a, b in zip(r.hit_starts, r.hit_ends) for w in range(a, b)}
+        words = suffix_match.words_of((r.text or "").encode())
+        assert suffix_match.words_of((r.clean or "").encode()) == [w for k, w in enumerate(words) if k not in hit]
+        assert hit or r.clean == r.text
+
+
+def test_short_benchmark_passages_are_cut(spark, tmp_path):
+    passage = " ".join(f"Prüfung{k}" for k in range(20))
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    long = " ".join(f"été{k}" for k in range(500))
+    rows = [(1, f"{long} ({passage}). {long}", 0), (2, long, 7), (3, f"{passage} end", 0), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, n_chars long")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+    cut = f"{long} (). {long}"
+    assert [tuple(r) for r in kept] == [(1, cut, len(cut)), (2, long, 7), (4, None, None)]
 
 
 def test_toxicity_on_held_out_rows(spark):
