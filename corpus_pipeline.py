@@ -1,7 +1,7 @@
 """Prepare a training corpus: drop toxic and repeated documents and benchmark text, then encode the rest.
 
 Each stage reads what the one before it kept.  All stages but the last return
-the columns of ``documents``.  Documents are told apart by ``doc_id``.
+the columns of ``documents``.  Ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -29,12 +29,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of documents linked by close fingerprints, keep the one with the smallest id.
+    """Of documents linked by close fingerprints, keep exactly one: one with the smallest id.
 
-    Documents without an id cannot stand for others and are kept.
+    A document without an id is kept only where its group has no id at all.
     """
-    dropped = near_copies(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Ids may repeat or be missing, so rows are numbered, and stored so that the numbers stay.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = near_copies(rows.select(key.alias("_key"), "text"), id_column="_key")
+    dropped = groups.where("component_id._row <> _key._row").select("_key._row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

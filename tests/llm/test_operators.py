@@ -288,6 +288,15 @@ def test_replies_are_linked(spark):
         ("n", None): ("x", None, None, None), ("m", 4): ("", None, 4, 0)}
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    long, other = LONG, LONG[::-1]
+    rows = [(1, long), (1, long + " more"), (2, long + " again"), (2, other), (None, long + " or so"),
+            (None, "no id here"), (None, "no id here")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id int, text string"), "").collect()
+    assert Counter(r.doc_id for r in kept) == {1: 1, 2: 1, None: 1}
+    assert {r.text for r in kept} >= {other, "no id here"}
+
+
 def test_empty_tables(spark, empty, tmp_path):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
