@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.batches import append_columns, read_documents
+from sylva.llm.domain_endings import DOMAIN_ENDINGS
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -94,16 +95,23 @@ _SPELLED = (("zero", "oh", "null", "zéro", "cero"), ("one", "eins", "un", "uno"
             ("eight", "acht", "huit", "ocho"), ("nine", "neun", "neuf", "nueve"))
 _DIGIT_OF = {word: str(d) for d, words in enumerate(_SPELLED) for word in words} | {"plus": "+"}
 _NUMBER = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + ")"
-# At least four spelled digits in a row; digits may stand between them.
-_SPELLED_RUN = re.compile(rf"\b{_NUMBER}(?:[ ,-]{{1,2}}(?:{_NUMBER}|[0-9]+)\b){{3,}}", re.I)
-_RUN_PART = re.compile(rf"{_NUMBER}|[0-9]+|[ ,-]+", re.I)
-
 _AT, _DOT = "(?:at|arroba|arobase|ät)", "(?:dot|punkt|point|punto)"
+_SPELLED_DOT = rf"(?:\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|\s+{_DOT}\s+)"
+# At least four spelled digits in a row, also across dots; digits may stand between them.  Or four
+# numbers with spelled dots, of which the first is in digits.
+_SPELLED_RUN = re.compile(
+    rf"\b{_NUMBER}(?:(?:[ ,-]{{1,2}}|\.|{_SPELLED_DOT})(?:{_NUMBER}|[0-9]+)\b){{3,}}|"
+    rf"\b[0-9]{{1,3}}(?:{_SPELLED_DOT}(?:[0-9]{{1,3}}|{_NUMBER}(?:[ ,-]{{1,2}}{_NUMBER}){{0,2}})\b){{3}}", re.I)
+_RUN_PART = re.compile(rf"{_SPELLED_DOT}|{_NUMBER}|[0-9]+|[ ,-]+", re.I)
+
 _DISGUISED_AT = re.compile(rf"\s*[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*|"
                            rf"(?<=\w)\s+{_AT}\s+(?=[\w-]+\s*[\[({{<]?\s*\b{_DOT}\b)", re.I)
 _DISGUISED_DOT = re.compile(rf"\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|(?<=\w)\s+{_DOT}\s+(?=\w)", re.I)
-# A disguised address must end in one of these, as "look at the dot on it" does not.
-_DOMAIN_END = re.compile(r"\.(?:com|org|net|edu|gov|info|biz|io|dev|app|eu|de|at|ch|fr|es|it|nl|uk|us|ca|au|mx)\Z", re.I)
+# Without brackets, "at" and "dot" may be words of a sentence, as in "look at the dot on it".
+_BARE_WORD = re.compile(rf"\w\s+(?:{_AT}|{_DOT})\s+\w", re.I)
+_PHRASE = re.compile(r"@(?:the|an?|this|that|each|every|my|your|his|her|its|our|their)"
+                     r"\.(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us)\Z", re.I)
+_ENDING = re.compile(r"\.(?:[a-z]{2,}|xn--[a-z0-9-]+)\Z", re.I)
 
 _ODD_CHARACTER = re.compile("[" + re.escape("".join(map(chr, _LOOK_ALIKES)) + _INVISIBLE) + "]")
 _DISGUISE = re.compile(rf"[\[({{<]\s*(?:{_AT}|{_DOT}|[@.])\s*[\])}}>]|\s{_DOT}\s", re.I)
@@ -150,11 +158,18 @@ def deobfuscate(text: str) -> AlignedText:
         for run in runs:
             inside[run.start:run.stop] = True
         plain = plain.rewrite(_RUN_PART, lambda m: m[0] if not inside[m.start()] or m[0].isdigit()
-                              else _DIGIT_OF.get(m[0].lower(), ""))
+                              else _DIGIT_OF.get(m[0].lower(), "" if not m[0].strip(" ,-") else "."))
     plain = plain.rewrite(_DISGUISED_AT, lambda m: "@")
     return plain.rewrite(_DISGUISED_DOT, lambda m: ".")
 
 
+def _is_address(address: str, source: str) -> bool:
+    """Whether an address found in ``source`` is one: bare words must end in a real top-level domain."""
+    if _BARE_WORD.search(source):
+        return address.rpartition(".")[2].lower() in DOMAIN_ENDINGS and not _PHRASE.search(address)
+    return bool(_ENDING.search(address))
+
+
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that shows only after deobfuscation and is not inside a plain find."""
     if not (_ODD_CHARACTER.search(text) or _DISGUISE.search(text) or _SPELLED_RUN.search(text)):
@@ -162,9 +177,9 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     clear = deobfuscate(text)
     found = []
     for start, kind, end in find_plain(clear.text):
-        if not clear.changed[start:end].any() or kind == 0 and not _DOMAIN_END.search(clear.text[start:end]):
-            continue
         begin, stop = int(clear.first[start]), int(clear.last[end - 1])
+        if not clear.changed[start:end].any() or kind == 0 and not _is_address(clear.text[start:end], text[begin:stop]):
+            continue
         if not any(a <= begin and stop <= b for a, _, b in plain):
             found.append((begin, kind, stop))
     return found

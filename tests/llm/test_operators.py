@@ -253,6 +253,11 @@ def test_class_probabilities_sum_to_one():
     ("call plus one two zero two five five five zero one four seven.", [],
      ["plus one two zero two five five five zero one four seven"]),
     ("ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ", [], ["ｊｏｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"]),
+    ("bob [at] firma [dot] pl, ann at mail dot co dot jp", [], ["bob [at] firma [dot] pl", "ann at mail dot co dot jp"]),
+    ("bob (at) intern (dot) firmanetz", [], ["bob (at) intern (dot) firmanetz"]),
+    ("host one nine two dot one six eight dot one dot one.", [], ["one nine two dot one six eight dot one dot one"]),
+    ("host 192 dot 168 dot one dot two zero!", [], ["192 dot 168 dot one dot two zero"]),
+    ("look at the dot in the middle, look at the dot on it", [], []),
     ("look at the dot on the map, one two three", [], []), ("@@ @a.b x@", [], []), ("", [], [])])
 def test_personal_data(text, plain, hidden):
     found = pii.find_plain(text)
