@@ -1,9 +1,10 @@
 """Conversations from messages that quote each other.
 
 Replies carry the text they answer as quoted lines (``>``, ``>>`` and so on).
-Every quoted line is normalised and hashed, and joined to the earlier message
-of the same mailbox that wrote it.  The message that most quoted text leads to is
-the one replied to.  Following these links gives each message's thread, and the
+Every quoted passage is normalised and hashed, whole and also by pairs of lines and
+single lines, and joined to the earlier message of the same mailbox that wrote it.
+What the fewest messages wrote decides which one is replied to, so a line that
+recurs in the mailbox counts only where nothing rarer is quoted.  Following these links gives each message's thread, and the
 quotes can be dropped, because the messages they repeat stand before them.
 
 Everything here is DataFrame operations.
@@ -21,9 +22,9 @@ ATTRIBUTION = r"(?i)^\s*(on|am|le|el)\b.{0,200}\b(wrote|schrieb|écrit|escribió
 BLOCK = 4096  # messages of a mailbox that are searched together
 
 
-def _line_hash(line: Column) -> Column:
-    """Hash of a line without case and with single spaces."""
-    return F.sha2(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))), 256)
+def _plain(line: Column) -> Column:
+    """A line without case and with single spaces."""
+    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
 
 
 def split_quotes(text: Column) -> Column:
@@ -35,23 +36,53 @@ def split_quotes(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
+def _passages(said: Column) -> Column:
+    """What to look for: whole passages, pairs of neighbouring lines, and lines.
+
+    ``said`` holds the lines with their levels.  A passage is a run of lines of one level.
+    """
+    def unit(level: Column, whole: bool, text: Column) -> Column:
+        return F.struct(level.alias("level"), F.lit(whole).alias("whole"), text.alias("text"))
+
+    def begins(line: Column, i: Column) -> Column:
+        return F.when((i == 0) | (F.get(said, i - 1)["level"] != line["level"]), i)
+
+    def pair(line: Column, i: Column) -> Column:
+        before = F.get(said, i - 1)
+        return F.when((i > 0) & (before["level"] == line["level"]),
+                      unit(line["level"], False, F.concat_ws("\n", before["line"], line["line"])))
+
+    def run(a: Column, b: Column) -> Column:
+        lines = F.transform(F.slice(said, a + 1, b - a), lambda l: l["line"])
+        return unit(F.get(said, a)["level"], True, F.array_join(lines, "\n"))
+
+    starts = F.filter(F.transform(said, begins), lambda i: i.isNotNull())
+    bounds = F.concat(starts, F.array(F.size(said)))
+    wholes = F.transform(starts, lambda a, k: run(a, F.get(bounds, k + 1)))
+    pairs = F.filter(F.transform(said, pair), lambda p: p.isNotNull())
+    return F.concat(wholes, pairs, F.transform(said, lambda l: unit(l["level"], False, l["line"])))
+
+
 def _writers(own: DataFrame, quoted: DataFrame) -> DataFrame:
-    """For each quoted line, the latest earlier message that wrote it.
+    """For each quoted passage, the latest earlier message that wrote it, and how many did.
 
     A line may recur in very many messages of a mailbox, so the search runs in
     blocks of messages, and then over one row per earlier block.
     """
-    line, at = ["box", "hash"], F.floor(F.col("turn") / BLOCK).alias("block")
-    wrote = own.select(*line, at, "turn", F.col("turn").alias("wrote"), F.lit(0).alias("level"))
-    asks = quoted.select(*line, at, "turn", F.lit(None).cast("long").alias("wrote"), "level")
+    line, at = ["box", "whole", "hash"], F.floor(F.col("turn") / BLOCK).alias("block")
+    wrote = own.select(*line, at, "turn", F.col("turn").alias("wrote"), F.lit(0).alias("level"), "size")
+    asks = quoted.select(*line, at, "turn", F.lit(None).cast("long").alias("wrote"), "level", "size")
     rows = wrote.union(asks)
     before = Window.partitionBy(*line, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    near = rows.withColumn("near", F.max("wrote").over(before)).where("level > 0")
+    near = (rows.withColumn("near", F.max("wrote").over(before)).withColumn("n_near", F.count("wrote").over(before))
+            .where("level > 0"))
     earlier = Window.partitionBy(*line).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    far = (rows.groupBy(*line, "block").agg(F.max("wrote").alias("last"))
-           .withColumn("far", F.max("last").over(earlier)).drop("last"))
-    return (near.join(far, [*line, "block"]).withColumn("wrote", F.coalesce("near", "far"))
-            .where("wrote IS NOT NULL").select("box", "turn", "level", "wrote", "hash"))
+    far = (rows.groupBy(*line, "block").agg(F.max("wrote").alias("last"), F.count("wrote").alias("n"))
+           .withColumn("far", F.max("last").over(earlier)).withColumn("n_far", F.sum("n").over(earlier))
+           .drop("last", "n"))
+    return (near.join(far, [*line, "block"]).withColumn("wrote", F.coalesce("near", "far")).where("wrote IS NOT NULL")
+            .select("box", "turn", "level", "whole", "wrote", "size",
+                    (F.col("n_near") + F.coalesce("n_far", F.lit(0))).alias("writers")))
 
 
 def _threads(parents: DataFrame) -> DataFrame:
@@ -83,7 +114,8 @@ def link_replies(messages: DataFrame, box_column: str = "conv_id", turn_column:
     text, and with ``reply_to`` (the turn of the message it answers, NULL if
     none was found), ``thread`` (the turn of the thread's first message) and ``depth`` (links
     from there).  In the returned order a message always follows the one it
-    answers.  Of equally good originals the latest is taken.  Nearest quotes
+    answers.  Passages that the fewest earlier messages wrote decide, whole ones first; of
+    equally good originals the latest is taken.  Nearest quotes
     decide; older ones count only where the nearest lead nowhere.  Rows that repeat a turn are taken
     together.  Rows without mailbox or turn are kept, as threads with NULL links.  A missing text becomes empty.
     """
@@ -91,17 +123,17 @@ def link_replies(messages: DataFrame, box_column: str = "conv_id", turn_column:
     rows = messages.select(*[F.col(f"`{c}`") for c in messages.columns if c.lower() not in new],
                            split_quotes(F.col(text_column)).alias("_lines"))
     keys = rows.select(F.col(box_column).alias("box"), F.col(turn_column).cast("long").alias("turn"), "_lines")
-    lines = (keys.where("box IS NOT NULL AND turn IS NOT NULL")
-             .select("box", "turn", F.explode("_lines").alias("l")).select("box", "turn", "l.level", "l.line")
-             .where(F.length(F.trim("line")) > 0)
-             .groupBy("box", "turn", "level", _line_hash(F.col("line")).alias("hash"))
-             .agg(F.max(F.length("line")).alias("size")))
-    lines = stored(lines, "quoted-lines")
-    found = _writers(lines.where("level = 0"), lines.where("level > 0"))
-    votes = (found.join(lines, ["box", "turn", "level", "hash"])
-             .groupBy("box", "turn", "level", "wrote").agg(F.sum("size").alias("size")))
-    best = votes.groupBy("box", "turn").agg(
-        F.max(F.struct(-F.col("level"), F.col("size"), F.col("wrote"))).getField("wrote").alias("reply_to"))
+    said = F.transform(F.filter("_lines", lambda l: (F.trim(l["line"]) != "") & ~l["line"].rlike(ATTRIBUTION)),
+                       lambda l: F.struct(l["level"].alias("level"), _plain(l["line"]).alias("line")))
+    passages = (keys.where("box IS NOT NULL AND turn IS NOT NULL").select("box", "turn", said.alias("_said"))
+                .select("box", "turn", F.explode(_passages(F.col("_said"))).alias("p"))
+                .groupBy("box", "turn", "p.level", "p.whole", F.unhex(F.sha2("p.text", 256)).alias("hash"))
+                .agg(F.max(F.length("p.text")).alias("size")))
+    passages = stored(passages, "quoted-passages")
+    votes = (_writers(passages.where("level = 0"), passages.where("level > 0"))
+             .groupBy("box", "turn", "level", "writers", "whole", "wrote").agg(F.sum("size").alias("size")))
+    best = votes.groupBy("box", "turn").agg(F.max(F.struct(
+        -F.col("level"), -F.col("writers"), "whole", "size", "wrote")).getField("wrote").alias("reply_to"))
     turns = keys.select("box", "turn").where("box IS NOT NULL AND turn IS NOT NULL").distinct()
     threads = _threads(turns.join(best, ["box", "turn"], "left"))
     own = F.filter("_lines", lambda l: (l["level"] == 0) & ~l["line"].rlike(ATTRIBUTION))

@@ -293,6 +293,16 @@ def test_replies_are_linked(spark):
         ("n", None): ("x", None, None, None), ("m", 4): ("", None, 4, 0)}
 
 
+def test_recurring_lines_do_not_decide(spark):
+    # Made-up messages that share a long line.
+    same = "This message was sent by the help desk, please do not answer it directly."
+    rows = [(0, f"Ticket 17\n{same}"), (1, f"Ticket 18\n{same}"), (2, f"> Ticket 17\n> {same}\nDone."),
+            (3, f"> {same}\n> Ticket 17\nIn another order."), (4, f"{same}\nTicket 19"), (5, f"> {same}\nWhich one?"),
+            (6, f"> Ticket 18\nNo.\n> {same}\nYes.")]
+    found = quotes.link_replies(spark.createDataFrame([("m", *r) for r in rows], "conv_id string, turn long, text string"))
+    assert {r.turn: r.reply_to for r in found.collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: None, 5: 4, 6: 1}
+
+
 def test_one_near_copy_stays_whatever_the_ids(spark):
     long, other = LONG, LONG[::-1]
     rows = [(1, long), (1, long + " more"), (2, long + " again"), (2, other), (None, long + " or so"),
