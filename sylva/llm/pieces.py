@@ -244,10 +244,11 @@ def encode_documents(docs: DataFrame, model_path: str, text_column: str = "text"
 
 
 def round_trip_digests(docs: DataFrame, model_path: str, text_column: str = "text", batch: int = 512) -> DataFrame:
-    """Encode and decode each text; add the number of ids and digests of both results.
+    """Encode and decode each text; add the number of ids and digests of the results.
 
     New columns: ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by
-    commas) and ``decoded_sha256`` (of the decoded text).  For comparing the output of two
+    commas), ``decoded_sha256`` (of the decoded text) and ``spans_sha256`` (of the pieces' source
+    bytes: all starts, then all ends, as little-endian 32-bit numbers).  For comparing the output of two
     runs or machines without storing the ids.
     """
     model = file_bytes(model_path)
@@ -257,19 +258,21 @@ def round_trip_digests(docs: DataFrame, model_path: str, text_column: str = "tex
         decimal = [str(i) for i in range(encoder.processor.get_piece_size())]
 
         def digest(texts: list[bytes]):
-            counts, of_ids, of_text = [], [], []
+            counts, of_ids, of_text, of_spans = [], [], [], []
             for i in range(0, len(texts), batch):
-                ids, bounds = encoder.encode(_texts(texts[i:i + batch]))
-                flat = ids.tolist()
+                ids, starts, ends, bounds = encoder.encode_spans(_texts(texts[i:i + batch]))
+                flat, starts, ends = ids.tolist(), starts.astype("<i4"), ends.astype("<i4")
                 lists = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 counts += map(len, lists)
                 of_ids += [hashlib.sha256(",".join(map(decimal.__getitem__, x)).encode()).hexdigest() for x in lists]
                 of_text += [hashlib.sha256(t.encode()).hexdigest() for t in encoder.decode(lists)]
-            return counts, of_ids, of_text
+                of_spans += [hashlib.sha256(starts[a:b].tobytes() + ends[a:b].tobytes()).hexdigest()
+                             for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            return counts, of_ids, of_text, of_spans
         return digest
 
     return append_columns(docs, text_column, [("n_tokens", "bigint"), ("ids_sha256", "string"),
-                                              ("decoded_sha256", "string")], prepare)
+                                              ("decoded_sha256", "string"), ("spans_sha256", "string")], prepare)
 
 
 def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

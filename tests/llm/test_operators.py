@@ -128,7 +128,9 @@ def test_any_token_is_addressable():
 def test_pieces_match_the_library(docs):
     model = SentencePieceProcessor(model_file=model_file("piece_bpe_32k.model"))
     texts = dict((i, t or "") for i, t, _ in ROWS)
+    spans = {}
     for r in pieces.round_trip_digests(docs, model_file("piece_bpe_32k.model")).collect():
+        spans[r.doc_id] = r.spans_sha256
         ids = model.encode(r.text or "")
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
@@ -136,6 +138,7 @@ def test_pieces_match_the_library(docs):
     for r in pieces.encode_documents(docs, model_file("piece_bpe_32k.model")).where("doc_id IS NOT NULL").collect():
         source = texts[r.doc_id].encode()
         assert r.piece_ids == model.encode(texts[r.doc_id])
+        assert spans[r.doc_id] == hashlib.sha256(np.array([r.piece_starts, r.piece_ends], "<i4").tobytes()).hexdigest()
         assert b"".join(source[a:b] for a, b in zip(r.piece_starts, r.piece_ends)) == source
 
 
