@@ -18,7 +18,7 @@ more are one run.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -31,7 +31,7 @@ LEAST_LENGTH = 24
 LEAST_POWER = 3
 FIRST_OCTAVE = 8     # periods below it are searched together
 TOP_OCTAVE = 4096    # the longest octave of the smallest tiles, which hold 12 x 4096 words
-_CHUNK_WORDS = 1 << 20
+_CHUNK_WORDS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TILES = "_row string, octave bigint, at bigint, words binary"
 _STRETCHES = "_row string, period bigint, start bigint, end bigint"
@@ -46,25 +46,42 @@ def tiles_of(n_words: int, top_octave: int = TOP_OCTAVE) -> Iterator[tuple[int,
         octave, width = (2 * top_octave if octave == 1 else 2 * octave), 2 * width
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices, so that few texts exist as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], top_octave: int) -> Iterator[tuple[str, int, int, bytes]]:
+    for batch in small_batches(batches):
+        for row, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            words = (text or b"").split()
+            if len(words) < LEAST_LENGTH:
+                continue
+            code = defaultdict(count().__next__)  # numbers the document's distinct words
+            codes = np.fromiter(map(code.__getitem__, words), "<i4", len(words))
+            for octave, start, end in tiles_of(len(words), top_octave):
+                yield row, octave, start, codes[start:end].tobytes()
+
+
+def _full(tiles: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Group tiles so that a group holds about ``_CHUNK_WORDS`` words."""
+    held, size = [], 0
+    for tile in tiles:
+        held.append(tile)
+        size += len(tile[3]) // 4
+        if size >= _CHUNK_WORDS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _cut(top_octave: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple] = []
-            held = 0
-            code = defaultdict(count().__next__)  # equal words of the batch share a number
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                words = (text or b"").split()
-                if len(words) < LEAST_LENGTH:
-                    continue
-                codes = np.fromiter(map(code.__getitem__, words), "<i4", len(words))
-                for octave, start, end in tiles_of(len(words), top_octave):
-                    out.append((row, octave, start, codes[start:end].tobytes()))
-                    held += end - start
-                    if held >= _CHUNK_WORDS:
-                        yield _batch(out, pa.binary())
-                        out, held = [], 0
-            if out:
-                yield _batch(out, pa.binary())
+        for tiles in _full(_tiles(batches, top_octave)):
+            yield _batch(tiles, pa.binary())
     return run
 
 
@@ -165,7 +182,8 @@ def octave_runs(z: BoundaryZ, octave: int) -> Iterator[tuple[int, int, int]]:
                 yield period, s, e
 
 
-def _solve(top_octave: int):
+def _solve(top_octave: int, cut: bool):
+    """Solve tiles; with ``cut``, those of whole texts."""
     def solve(tiles: list[tuple]) -> Iterator[tuple]:
         """Tiles of one size, laid end to end with a word of its own after each."""
         octave = tiles[0][1]
@@ -187,20 +205,13 @@ def _solve(top_octave: int):
                 yield tiles[k][0], period, start + shift, end + shift
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            waiting: dict[int, list] = {}
-            size: dict[int, int] = {}
-            found: list[tuple] = []
-            for tile in zip(*[c.to_pylist() for c in batch.columns]):
-                octave = tile[1]
-                waiting.setdefault(octave, []).append(tile)
-                size[octave] = size.get(octave, 0) + len(tile[3]) // 4
-                if size[octave] >= _CHUNK_WORDS:
-                    found.extend(solve(waiting.pop(octave)))
-                    size[octave] = 0
-            for tiles in waiting.values():
-                found.extend(solve(tiles))
-            if found:
+        tiles = _tiles(batches, top_octave) if cut else (
+            tile for batch in batches for tile in zip(*[c.to_pylist() for c in batch.columns]))
+        for group in _full(tiles):
+            by_octave = defaultdict(list)
+            for tile in group:
+                by_octave[tile[1]].append(tile)
+            if found := [run for same in by_octave.values() for run in solve(same)]:
                 yield _batch(found, pa.int64())
     return run
 
@@ -235,10 +246,9 @@ def periodic_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     # A text of so few bytes is one tile, solved where it was read; the tiles of longer ones are dealt out.
     one_tile = F.octet_length("_text") < 4 * LEAST_POWER * top_octave
     texts = keyed.select("_row", "_text")
-    near = texts.where(one_tile).mapInArrow(_cut(top_octave), _TILES)
+    near = texts.where(one_tile).mapInArrow(_solve(top_octave, cut=True), _STRETCHES)
     far = texts.where(~one_tile).mapInArrow(_cut(top_octave), _TILES).repartition("_row", "octave", "at")
-    solve = _solve(top_octave)
-    found = near.mapInArrow(solve, _STRETCHES).union(far.mapInArrow(solve, _STRETCHES))
+    found = near.union(far.mapInArrow(_solve(top_octave, cut=False), _STRETCHES))
     run = F.struct("start", (F.col("end") - F.col("start")).alias("length"), "period")
     runs = _stitched(found).groupBy("_row").agg(F.sort_array(F.collect_list(run)).alias("runs"))
     none = F.array().cast("array<struct<start:bigint,length:bigint,period:bigint>>")
@@ -247,7 +257,7 @@ def periodic_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = batch.column(batch.num_columns - 2).cast(pa.binary()).to_pylist()
         out = []
         for text, runs in zip(texts, batch.column(batch.num_columns - 1).to_pylist()):
