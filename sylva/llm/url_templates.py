@@ -112,7 +112,9 @@ def path_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
             return reduce(DataFrame.union, settled)
         branch = F.coalesce(F.try_element_at("next", F.col("rest")[0]), F.try_element_at("next", F.lit("")))
         left = F.when(F.col("next").isNull(), F.array().cast("array<string>")).otherwise(F.slice("rest", 2, F.size("rest")))
-        now = stored(going_on.join(_branches(going_on, min_pages, min_share), "template", "left").select(
+        # Written first, so the join is of two tables, and Spark can split the pages of a large template.
+        branches = stored(_branches(going_on, min_pages, min_share), "url-branches")
+        now = stored(going_on.join(branches, "template", "left").select(
             *pages.columns, F.coalesce(branch, "template").alias("template"), left.alias("rest")), "url-templates")
 
 
@@ -140,7 +142,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Mapping[str, str], id
         return (F.sum("good") + PRIOR_LABELS * towards) / (F.sum("n") + PRIOR_LABELS)
 
     hosts = sums.groupBy("host").agg(smoothed(F.lit(overall)).alias("of_host"))
-    purity = sums.join(hosts, "host").groupBy("template").agg(smoothed(F.first("of_host")).alias("purity"))
+    purity = stored(sums.join(hosts, "host").groupBy("template").agg(smoothed(F.first("of_host")).alias("purity")), "url-purity")
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     by_template = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
