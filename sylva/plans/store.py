@@ -1,9 +1,11 @@
 """Jobs on the published long indicator table (the store).
 
-The store is a Parquet table partitioned by ``indicator_id``.  Jobs that
-change it take ``store_path``; when none is given they publish into a fresh
-store under the session's work folder, started from the ``indicator_store``
-table of ``source_dir``, so the source export is never modified.
+The store is partitioned by ``indicator_id`` and kept as versions
+(``sylva.sources.versions``): a job that changes it publishes all of its rows at
+once, and readers see the rows before or after.  Such jobs take ``store_path``.
+When none is given they publish into a fresh store under the session's work
+folder, started from the ``indicator_store`` table of ``source_dir``, so the
+source export is never modified.
 """
 
 from __future__ import annotations
@@ -16,32 +18,35 @@ from sylva.operators import store as st
 from sylva.operators.indicators import BUILTIN, builtin_indicators_shared
 from sylva.plans import indicators as ind
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import (
-    append_rows, finish_swap, overwrite_table, read_published, replace_partitions, swap_in,
-)
+from sylva.sources.sinks import overwrite_table, read_published
+from sylva.sources.versions import VersionedTable
 
 LONG = schemas.INDICATORS
 PARTITION = ("indicator_id",)
 
 
+def published_store(spark: SparkSession, store_path: str) -> VersionedTable:
+    """The store at ``store_path``, to read or to change."""
+    return VersionedTable(spark, store_path, LONG, "indicator_id")
+
+
 def open_store(spark: SparkSession, source_dir: str, store_path: str | None,
-               label: str) -> str:
-    """Path of the store to change; a fresh copy of the source export if none."""
+               label: str) -> VersionedTable:
+    """The store to change; a fresh copy of the source export if no path is given."""
     if store_path:
-        return store_path
-    path = output_dir(spark, None, label) + "/indicator_store"
+        return published_store(spark, store_path)
+    table = published_store(spark, output_dir(spark, None, label) + "/indicator_store")
     (store,) = tables(spark, source_dir, "indicator_store")
-    overwrite_table(store, path, PARTITION, schema=LONG)
-    return path
+    table.append(store)
+    return table
 
 
 def indicator_store_append(spark: SparkSession, source_dir: str,
                            store_path: str | None = None) -> DataFrame:
     """Append a fresh build of indicator 4 (region level, the regular load)
     to the store with no duplicate check: a rerun appends the rows again."""
-    path = open_store(spark, source_dir, store_path, "store-append")
-    append_rows(ind.builtin_rows(spark, source_dir, 4, "subnat"), path, PARTITION, schema=LONG)
-    return read_published(spark, path, LONG)
+    table = open_store(spark, source_dir, store_path, "store-append")
+    return table.rows_of(table.append(ind.builtin_rows(spark, source_dir, 4, "subnat")))
 
 
 INDICATOR_STORE_APPEND_SQL = ("SELECT * FROM indicator_store\nUNION ALL\n"
@@ -52,28 +57,19 @@ def indicator_store_replace(spark: SparkSession, source_dir: str,
                             store_path: str | None = None) -> DataFrame:
     """Publish a full build of the indicators, replacing whole indicators.
 
-    The new rows are built and written first; then each loaded id's partition
-    of the store is swapped in one step (dynamic partition overwrite), so a
-    rerun or a restart gives the same table and readers never see half an
-    indicator.  Ids that are not loaded keep their rows as they are.
+    All loaded ids change in one version, so a rerun or a restart gives the same
+    table and readers never miss an indicator or see half of one.  Ids that are
+    not loaded keep their rows as they are.
     """
-    path = open_store(spark, source_dir, store_path, "store-replace")
-    fresh = ind.all_indicators(spark, source_dir)
-    replace_partitions(fresh, path, PARTITION, schema=LONG)
-    return read_published(spark, path, LONG)
+    table = open_store(spark, source_dir, store_path, "store-replace")
+    return table.rows_of(table.replace(ind.all_indicators(spark, source_dir)))
 
 
 def rewrite_store(spark: SparkSession, store_path: str, repair) -> DataFrame:
-    """Rewrite a published store in place with an idempotent repair.
-
-    The repaired rows are staged first and then swapped into the store, so the
-    store is never read and overwritten by the same job.  A swap that a stop
-    interrupted is completed before the store is read again.
-    """
-    finish_swap(spark, store_path)
-    swap_in(repair(read_published(spark, store_path, LONG)), store_path,
-            output_dir(spark, None, "store-rewrite"), PARTITION)
-    return read_published(spark, store_path, LONG)
+    """Publish the store's rows after a repair as its next version."""
+    table = published_store(spark, store_path)
+    base = table.version()
+    return table.rows_of(table.rewrite(repair(table.rows_of(base)), base))
 
 
 def _repair_job(spark: SparkSession, source_dir: str, store_path: str | None,
@@ -90,7 +86,7 @@ def indicator_store_dedupe(spark: SparkSession, source_dir: str, store_path: str
                            out_dir: str | None = None) -> DataFrame:
     """Rewrite the store without exactly repeated rows (all ten columns).
 
-    With ``store_path`` the published store is rewritten in place; otherwise
+    With ``store_path`` the published store is repaired; otherwise
     the source export is repaired into ``out_dir``.
     """
     return _repair_job(spark, source_dir, store_path, out_dir, st.dedupe, "store-dedupe")
