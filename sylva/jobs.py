@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from sylva.plans import indicators, quality, reports, store, summed
-from sylva.streaming import loss_stream
+from sylva.plans import history, indicators, quality, reports, store, summed
+from sylva.streaming import loss_files, loss_stream
 
 JOBS = {
     # Cumulative threshold tables and the summed table
@@ -42,6 +42,8 @@ JOBS = {
     "all_indicators": indicators.all_indicators,
     "tagged_sums": indicators.tagged_sums,
     # The published long table
+    "load_indicators": store.load_indicators,
+    "indicator_store_history": history.indicator_store_history,
     "indicator_store_append": store.indicator_store_append,
     "indicator_store_replace": store.indicator_store_replace,
     "indicator_store_dedupe": store.indicator_store_dedupe,
@@ -67,6 +69,7 @@ JOBS = {
     # Reports
     "national_loss_summary": reports.national_loss_summary,
     "subnational_loss_summary": reports.subnational_loss_summary,
+    "tree_cover_remaining": reports.tree_cover_remaining,
     "loss_year_over_year": reports.loss_year_over_year,
     "top_loss_districts": reports.top_loss_districts,
     "top_loss_countries": reports.top_loss_countries,
@@ -78,6 +81,7 @@ JOBS = {
     # Streams
     "raw_loss_stream_ingest": loss_stream.raw_loss_stream_ingest,
     "loss_threshold_sums_stream": loss_stream.loss_threshold_sums_stream,
+    "loss_files_stream": loss_files.loss_files_stream,
     "national_loss_stream": loss_stream.national_loss_stream,
     "daily_delivery_stream": loss_stream.daily_delivery_stream,
 }

@@ -115,6 +115,54 @@ FROM loss LEFT JOIN ext ON loss.adm0 = ext.adm0 AND loss.adm1 = ext.adm1 AND los
 """
 
 
+def tree_cover_remaining(spark: SparkSession, source_dir: str,
+                         thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Tree cover left in each country after every loss year, and the year's loss as a share of the cover before.
+
+    Every country and threshold with extent gets a row for each loss year that any
+    country reports, so a year without loss does not break the running balance.
+    """
+    raw_loss, raw_extent = tables(spark, source_dir, "raw_loss", "raw_extent")
+    ts = th.normalize_thresholds(thresholds)
+    # One value per loss year, gathered inside the plan.
+    years = raw_loss.agg(F.array_sort(F.collect_set("year"))).scalar()
+    extent = th.wide_threshold_sums(raw_extent, ("adm0",), "tcd", {"extent2000": "extent"}, ts, True)
+    loss = th.wide_threshold_sums(raw_loss, ("iso", "year"), "thresh", {"area_of_loss": "area_raw"}, ts, False)
+    grid = extent.withColumn("loss_yr", F.explode(years)).join(
+        loss.drop(th.MAX_DENSITY), (F.col("adm0") == F.col("iso")) & (F.col("loss_yr") == F.col("year")), "left")
+    rows = th.unpivot_thresholds(
+        grid, [F.col("adm0"), F.col("loss_yr")], ts, exists=lambda t: F.col(th.MAX_DENSITY) >= t,
+        values=lambda t: [F.col(th.wide_column("extent2000", t)).alias("extent2000"),
+                          F.coalesce(F.col(th.wide_column("area_of_loss", t)), F.lit(0.0)).alias("area_of_loss")])
+    by_year = Window.partitionBy("adm0", "tcd").orderBy("loss_yr")
+    left = rows.withColumn("cover_left", F.col("extent2000") - F.sum("area_of_loss").over(by_year))
+    before = F.coalesce(F.lag("cover_left").over(by_year), F.col("extent2000"))
+    return left.select("adm0", "tcd", "loss_yr", "extent2000", "area_of_loss", "cover_left",
+                       F.when(before > 0, F.col("area_of_loss") / before).alias("loss_rate"))
+
+
+TREE_COVER_REMAINING_SQL = """
+WITH t(tcd) AS (VALUES (10), (15), (20), (25), (30), (50), (75)),
+ext AS (
+  SELECT e.adm0, t.tcd, CAST(sum(e.extent) AS DOUBLE) AS extent2000
+  FROM raw_extent e JOIN t ON e.tcd >= t.tcd GROUP BY e.adm0, t.tcd),
+loss AS (
+  SELECT l.iso, l.year, t.tcd, CAST(sum(l.area_raw) AS DOUBLE) AS area
+  FROM raw_loss l JOIN t ON l.thresh > t.tcd GROUP BY l.iso, l.year, t.tcd),
+grid AS (
+  SELECT ext.*, y.year AS loss_yr, coalesce(loss.area, 0) AS area_of_loss
+  FROM ext CROSS JOIN (SELECT DISTINCT year FROM raw_loss WHERE year IS NOT NULL) y
+  LEFT JOIN loss ON loss.iso = ext.adm0 AND loss.year = y.year AND loss.tcd = ext.tcd),
+bal AS (
+  SELECT *, extent2000 - sum(area_of_loss) OVER (PARTITION BY adm0, tcd ORDER BY loss_yr) AS cover_left FROM grid),
+prev AS (
+  SELECT *, coalesce(lag(cover_left) OVER (PARTITION BY adm0, tcd ORDER BY loss_yr), extent2000) AS before FROM bal)
+SELECT adm0, tcd, loss_yr, extent2000, area_of_loss, cover_left,
+       CASE WHEN before > 0 THEN area_of_loss / before END AS loss_rate
+FROM prev
+"""
+
+
 def loss_year_over_year(spark: SparkSession, source_dir: str,
                         thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
     """Change in each country's loss from the previous year, per threshold."""

@@ -10,6 +10,9 @@ source export is never modified.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from sylva.operators.indicators import BUILTIN, builtin_indicators_shared
 from sylva.plans import indicators as ind
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import overwrite_table, read_published
+from sylva.sources.tables import SourceTables
 from sylva.sources.versions import VersionedTable
 
 LONG = schemas.INDICATORS
@@ -65,6 +69,36 @@ def indicator_store_replace(spark: SparkSession, source_dir: str,
     return table.rows_of(table.replace(ind.all_indicators(spark, source_dir)))
 
 
+LOADABLE = (*BUILTIN, 5)
+REGULAR_LOADS = ((4, "subnat"), (5, "subnat"))
+
+
+def load_indicators(spark: SparkSession, source_dir: str, loads: Sequence[tuple[int, str]] = REGULAR_LOADS,
+                    target: str | None = None) -> DataFrame:
+    """Build the chosen indicators at the chosen levels and append them to the long table at ``target``.
+
+    ``loads`` lists pairs of indicator id and level (``nat`` or ``subnat``).  All are
+    checked, and the stored definitions they need looked up, before any row is written;
+    then the rows of all loads become visible at once.  There is no duplicate check.
+    """
+    for indicator_id, level in loads:
+        if indicator_id not in LOADABLE:
+            raise ValueError(f"indicator {indicator_id} is unknown; known are {', '.join(map(str, sorted(LOADABLE)))}")
+        if level not in ("nat", "subnat"):
+            raise ValueError(f"admin level must be 'nat' or 'subnat', got {level!r}")
+    src = SourceTables(spark, source_dir)
+    parts = [ind.builtin_rows(spark, source_dir, i, level, src) if i in BUILTIN
+             else ind.template_rows(spark, source_dir, i, level, src=src) for i, level in loads]
+    table = open_store(spark, source_dir, target, "load-indicators")
+    if parts:
+        table.append(reduce(DataFrame.unionByName, parts))
+    return table.read()
+
+
+LOAD_INDICATORS_SQL = "\nUNION ALL\n".join([
+    "SELECT * FROM indicator_store", ind.INDICATOR_BIOMASS_SUBNATIONAL_SQL, ind.INDICATOR_TEMPLATE_SUBNATIONAL_SQL])
+
+
 def rewrite_store(spark: SparkSession, store_path: str, repair) -> DataFrame:
     """Publish the store's rows after a repair as its next version."""
     table = published_store(spark, store_path)

@@ -56,6 +56,17 @@ INDICATORS = struct(
 )
 INDICATOR_STORE = INDICATORS
 
+# Loss as numbered files; a file may be sent again, whole, with a higher ``sending``.
+LOSS_FILES = struct(
+    "file_id bigint, sending int, iso string, adm1 int, adm2 int, year int, thresh int, "
+    "area_raw double, emissions_raw double"
+)
+# Successive loads of the long table, each a complete version of its indicator.
+INDICATOR_LOADS = struct(
+    "indicator_id int, loaded_at timestamp, iso string, boundary string, thresh int, year int, "
+    "iso_and_subnat string, value double"
+)
+
 # Outputs ----------------------------------------------------------------
 
 CUM_EXTENT = struct("adm0 string, adm1 int, adm2 int, tcd int, extent2000 double")
@@ -81,6 +92,8 @@ TABLES = {
     "indicator_defs": INDICATOR_DEFS,
     "indicator_queries": INDICATOR_QUERIES,
     "indicator_store": INDICATOR_STORE,
+    "loss_files": LOSS_FILES,
+    "indicator_loads": INDICATOR_LOADS,
 }
 
 # Columns that hold measures; any numeric file type is accepted for them

@@ -120,13 +120,16 @@ def read_published(spark: SparkSession, path: str,
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """A published table, or None when nothing has been published at ``path``."""
+    """A published table, or None when nothing has been published at ``path``.
+
+    A stop during the first write can leave a folder without data files; it counts as nothing.
+    """
     try:
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def read_bucketed(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:

@@ -29,6 +29,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sylva import schemas
@@ -46,9 +47,10 @@ DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
 
 
 def read_deliveries(spark: SparkSession, folder: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    schema: T.StructType = schemas.RAW_LOSS) -> DataFrame:
     """Stream the loss rows of a landing folder with the declared schema."""
-    reader = spark.readStream.schema(schemas.RAW_LOSS)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -64,11 +66,12 @@ def table_stream(spark: SparkSession, source_dir: str, name: str = "raw_loss",
     # Rows of a table that is one file come from a file of the table's name.
     if row is None or row.file_path.endswith(f"/{name}.parquet"):
         return read_deliveries(spark, source_dir.rstrip("/"), f"{name}.parquet",
-                               max_files_per_trigger)
-    return read_deliveries(spark, path, None, max_files_per_trigger)
+                               max_files_per_trigger, schemas.TABLES[name])
+    return read_deliveries(spark, path, None, max_files_per_trigger, schemas.TABLES[name])
 
 
-def _start(writer, checkpoint: str, available_now: bool, trigger_interval: str | None):
+def start_query(writer, checkpoint: str, available_now: bool, trigger_interval: str | None) -> StreamingQuery:
+    """Start a stream that keeps its progress in ``checkpoint``."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -89,7 +92,7 @@ def start_validated_ingest(deliveries: DataFrame, out_dir: str, available_now: b
     writer = (validated.withColumn("status", status).writeStream
               .format("parquet").outputMode("append").partitionBy("status", "reason")
               .option("path", out_dir + "/table"))
-    return _start(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
+    return start_query(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
 
 
 def raw_loss_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -187,7 +190,7 @@ def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str
             changed.unpersist()
 
     writer = wide.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
+    return start_query(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
 
 
 NATIONAL_LOSS = schemas.struct(
@@ -255,7 +258,7 @@ def start_daily_deliveries(deliveries: DataFrame, out_dir: str, available_now: b
             days.unpersist()
 
     writer = per_tile.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
+    return start_query(writer, out_dir + "/_checkpoint", available_now, trigger_interval)
 
 
 def daily_delivery_stream(spark: SparkSession, source_dir: str, out_dir: str | None = None,

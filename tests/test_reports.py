@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, sf_dir
 @pytest.mark.parametrize("name", [
     "national_loss_summary", "subnational_loss_summary", "loss_year_over_year",
     "top_loss_districts", "top_loss_countries", "loss_trend_slope", "peak_loss_year",
-    "boundary_loss_share",
+    "boundary_loss_share", "tree_cover_remaining",
 ])
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_job_matches_its_sql(spark, name, sf):

@@ -3,6 +3,7 @@
 import pytest
 
 from sylva import schemas
+from sylva.__main__ import main
 from sylva.operators import store as st
 from sylva.plans import store as jobs
 from tests.support import assert_matches_sql, same_rows, sf_dir, spark_rows
@@ -101,3 +102,18 @@ def test_in_place_repairs_are_rerun_safe(spark, tmp_path):
     normalized = spark_rows(jobs.indicator_store_normalize(spark, source, store_path=path))[1]
     assert not any(r[7] == "null" for r in normalized)
     assert len(normalized) == len(once)
+
+
+def test_load_indicators(spark, tmp_path):
+    source, target = sf_dir("sf0.01"), str(tmp_path / "long")
+    assert_matches_sql(jobs.load_indicators(spark, source), source, jobs.LOAD_INDICATORS_SQL)
+    source = sf_dir("sf0.001")
+    once = jobs.load_indicators(spark, source, [(3, "nat")], target).count()
+    for bad in ([(3, "nat"), (2, "nat")], [(3, "nat"), (4, "region")]):
+        with pytest.raises(ValueError):
+            jobs.load_indicators(spark, source, bad, target)
+    assert jobs.load_indicators(spark, source, [], target).count() == once > 0
+    assert main(["load_indicators", source, "--load", "3:nat", "--load", "3:nat", "--target", target]) == 0
+    assert jobs.published_store(spark, target).read().count() == 3 * once
+    with pytest.raises(SystemExit):
+        main(["scan_table", source, "--load", "3:nat"])
