@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +22,8 @@ from sylva.functions import null_safe_equal, ratio
 from sylva.operators import thresholds as th
 from sylva.operators.joins import update_from
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import (
-    append_rows, finish_swap, overwrite_table, read_bucketed, read_published, replace_partitions, swap_in,
-)
+from sylva.sources.buckets import BUCKET_ROWS, BucketedTable
+from sylva.sources.sinks import append_rows, overwrite_table, read_published
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
 
@@ -152,20 +150,26 @@ FROM (""" + LOSS_THRESHOLD_SUMS_SQL + """) AS s
 """
 
 
+def summed_table(spark: SparkSession, path: str, bucket_rows: int = BUCKET_ROWS) -> BucketedTable:
+    """The published summed table at ``path``, in buckets of districts."""
+    return BucketedTable(spark, path, schemas.SUMMED_VALUES, th.DISTRICT_KEYS, bucket_rows)
+
+
 def update_summed_table(spark: SparkSession, summed_path: str, source: DataFrame,
                         column: str) -> DataFrame:
-    """Update-join one column of a published summed table in place.
+    """Update-join one column of a published summed table.
 
-    The updated rows are staged and then replace the table, so the job never
-    overwrites a table it is reading.  A replacement that a stop interrupted
-    is completed before the table is read again.
+    Only buckets with a district whose value changes are rewritten, each once.
     """
-    finish_swap(spark, summed_path)
-    target = read_published(spark, summed_path, schemas.SUMMED_VALUES)
-    updated = update_from(target, source, ["adm0", "adm1", "adm2", "tcd"], [column])
-    swap_in(updated.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SUMMED_VALUES.fields]),
-            summed_path, output_dir(spark, None, "summed-values-stage"))
-    return read_published(spark, summed_path, schemas.SUMMED_VALUES)
+    table, keys = summed_table(spark, summed_path), ["adm0", "adm1", "adm2", "tcd"]
+    source = source.persist()
+    try:
+        now = table.read().select(*keys, column, F.col(column).alias("_before"))
+        changed = update_from(now, source, keys, [column]).where(~F.col("_before").eqNullSafe(F.col(column)))
+        table.change(changed, lambda rows: update_from(rows, source, keys, [column]))
+    finally:
+        source.unpersist()
+    return table.read()
 
 
 def _update_job(spark: SparkSession, source_dir: str, table: str, column: str,
@@ -175,8 +179,7 @@ def _update_job(spark: SparkSession, source_dir: str, table: str, column: str,
     # The loss-only table the update starts from; rebuilt (not appended) so
     # that a restart of this job starts from the same target.
     path = base + "/summed_values"
-    overwrite_table(th.loss_threshold_sums(raw_loss, thresholds), path,
-                    schema=schemas.SUMMED_VALUES)
+    summed_table(spark, path).write(th.loss_threshold_sums(raw_loss, thresholds))
     if table == "raw_extent":
         source = th.extent_threshold_sums(raw, thresholds)
     else:
@@ -284,76 +287,31 @@ def merge_loss_deliveries(current: DataFrame, new_loss: DataFrame, raw_extent: D
     return kept.select(*refreshed.columns).unionByName(refreshed)
 
 
-# Buckets of a summed table kept by incremental merges; size it so that one
-# bucket is a comfortable amount for one task to rewrite (a few GB at most).
-SUMMED_BUCKETS = 16
-
-
-def summed_bucket(buckets: int = SUMMED_BUCKETS) -> F.Column:
-    """Bucket of a summed row: the rows of one country and region share one."""
-    return F.pmod(F.xxhash64("adm0", "adm1"), F.lit(buckets)).cast("int")
-
-
-def write_bucketed_summed(df: DataFrame, path: str, buckets: int = SUMMED_BUCKETS) -> None:
-    """Publish a summed table partitioned by bucket, ready for merges."""
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SUMMED_VALUES.fields])
-    overwrite_table(rows.withColumn("bucket", summed_bucket(buckets))
-                    .hint("rebalance", "bucket"), path, ["bucket"])
-
-
-def _marker(path: str) -> str:
-    return path.rstrip("/") + ".committed"
-
-
-def _mark_committed(spark: SparkSession, path: str) -> None:
-    """Record that the write to ``path`` finished (a marker folder beside it)."""
-    spark.createDataFrame([(path,)], "path string").write.mode("overwrite").json(_marker(path))
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether the write to ``path`` was recorded as finished."""
-    try:
-        return spark.read.schema("path string").json(_marker(path)).count() > 0
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+def write_bucketed_summed(df: DataFrame, path: str) -> None:
+    """Publish a summed table in buckets of districts, ready for merges."""
+    summed_table(df.sparkSession, path).write(df)
 
 
 def merge_into_summed_table(spark: SparkSession, summed_path: str, new_loss: DataFrame,
-                            raw_extent: DataFrame, raw_biomass: DataFrame, stage_path: str,
-                            thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
-                            buckets: int = SUMMED_BUCKETS) -> DataFrame:
-    """Merge one batch of loss deliveries into a bucketed summed table in place.
-
-    Only the buckets the new rows touch are rebuilt: their current rows are
-    merged with the deliveries (``merge_loss_deliveries``) into
-    ``stage_path``, which then replaces those buckets by dynamic partition
-    overwrite.  ``stage_path`` must be unique to the batch.  A rerun after a
-    stop reuses a finished staging folder (its commit marker is present) and
-    only repeats the swap, which is idempotent; an unfinished one (no marker
-    beside it) means the table was not touched yet, so the staging is
-    computed again.
+                            raw_extent: DataFrame, raw_biomass: DataFrame, batch: str,
+                            thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Merge one batch of loss deliveries into a published summed table.
+
+    Only the buckets the new rows touch are rebuilt (``merge_loss_deliveries``), and
+    all of them change at once.  The table remembers the last ``batch`` it took in,
+    so running a batch again after a stop does not count its rows twice.
     """
-    if not _committed(spark, stage_path):
+    table = summed_table(spark, summed_path)
+    version = table.table.version()
+    if not version.loads:
+        raise ValueError(f"no summed table at {summed_path}")
+    if version.notes.get("batch") != batch:
         ts = th.normalize_thresholds(thresholds)
-        # Buckets of the delivered rows that reach a threshold, hashed on the
-        # raw columns (``iso`` is the summed table's ``adm0``).
         reaching = new_loss.where(th.passes(F.col("thresh"), ts[0], inclusive=False))
-        touched = [r[0] for r in reaching.select(
-            F.pmod(F.xxhash64("iso", "adm1"), F.lit(buckets)).cast("int").alias("b"))
-            .distinct().collect()]
-        if not touched:
-            return read_published(spark, summed_path, schemas.SUMMED_VALUES)
-        current = read_bucketed(spark, summed_path, touched)
-        if current is None:
-            raise ValueError(f"no summed table at {summed_path}")
-        current = current.select(*[f.name for f in schemas.SUMMED_VALUES.fields])
-        merged = merge_loss_deliveries(current, new_loss, raw_extent, raw_biomass, ts)
-        write_bucketed_summed(merged, stage_path, buckets)
-        _mark_committed(spark, stage_path)
-    replace_partitions(spark.read.parquet(stage_path), summed_path, ["bucket"])
-    return read_published(spark, summed_path, schemas.SUMMED_VALUES)
+        table.change(reaching.withColumnRenamed("iso", "adm0"),
+                     lambda current: merge_loss_deliveries(current, new_loss, raw_extent, raw_biomass, ts),
+                     {"batch": batch})
+    return table.read()
 
 
 def summed_values_incremental(spark: SparkSession, source_dir: str,
@@ -364,7 +322,7 @@ def summed_values_incremental(spark: SparkSession, source_dir: str,
     later deliveries into it, rewriting only the buckets they touch.
 
     The result equals a full build over all deliveries.  Every run rebuilds the
-    starting table and merges into it from a staging folder of its own.
+    starting table first.
     """
     raw_loss, raw_extent, raw_biomass = tables(
         spark, source_dir, "raw_loss", "raw_extent", "raw_biomass")
@@ -374,9 +332,8 @@ def summed_values_incremental(spark: SparkSession, source_dir: str,
     start = th.summed_values(raw_loss.where(F.col("loaded_at") < cut), raw_extent, raw_biomass,
                              thresholds)
     write_bucketed_summed(start, path)
-    stage = f"{base}/_stage/{uuid.uuid4().hex}"
     return merge_into_summed_table(spark, path, raw_loss.where(F.col("loaded_at") >= cut),
-                                   raw_extent, raw_biomass, stage, thresholds)
+                                   raw_extent, raw_biomass, uuid.uuid4().hex, thresholds)
 
 
 # Reports on the cumulative sums -------------------------------------------------
