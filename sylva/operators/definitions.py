@@ -19,7 +19,7 @@ driver.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -140,12 +140,54 @@ def drop_definition_views(spark: SparkSession) -> list[str]:
     return dropped
 
 
+def register_in_order(spark: SparkSession, texts: Mapping[str, str], wanted: Iterable[str],
+                      provide: Callable[[str], bool] = lambda name: False) -> list[str]:
+    """Register the ``wanted`` definitions and all that they read, each after what it reads.
+
+    Spark's own analysis tells which table a definition lacks: another definition is then
+    registered first, and any other name is offered to ``provide``, which makes the table and
+    returns True, or returns False.  A name nobody knows, and definitions that read each
+    other, are errors; views registered until then are dropped again.  Nothing is computed
+    here.  Returns the names in the order registered.
+    """
+    named = {name.lower(): name for name in texts}
+    done: list[str] = []
+
+    def register(name: str, readers: tuple[str, ...]) -> None:
+        if name in readers:
+            raise DefinitionError("definitions read each other: " + " -> ".join([*readers[readers.index(name):], name]))
+        while name not in done:
+            try:
+                run_stored_sql(spark, texts[name]).createOrReplaceTempView(name)
+                done.append(name)
+            except AnalysisException as exc:
+                if exc.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                    raise
+                lacking = exc.getMessageParameters()["relationName"].replace("`", "")
+                if lacking.lower() in named:
+                    register(named[lacking.lower()], (*readers, name))
+                elif not provide(lacking):
+                    raise DefinitionError(f"{name} reads {lacking}, which is neither a table nor a definition") from exc
+
+    try:
+        for name in wanted:
+            if name.lower() not in named:
+                raise DefinitionError(f"{name} is not a definition")
+            register(named[name.lower()], ())
+    except Exception:
+        for name in done:
+            spark.catalog.dropTempView(name)
+        raise
+    return done
+
+
 def register_definition_views(spark: SparkSession, defs: DataFrame) -> DataFrame:
-    """Register each internal definition as a session view, replacing one of
-    the same name; returns ``view_name, indicator_id, qry_name`` per view."""
+    """Register each internal definition as a session view, whatever order they are listed
+    in; returns ``view_name, indicator_id, qry_name`` per view."""
     listing = internal_definitions(defs)
-    for row in listing.collect():
-        run_stored_sql(spark, row["sql_statement"]).createOrReplaceTempView(row["view_name"])
+    texts = {row["view_name"]: row["sql_statement"] for row in listing.collect()}
+    drop_definition_views(spark)
+    register_in_order(spark, texts, texts)
     return listing.drop("sql_statement")
 
 

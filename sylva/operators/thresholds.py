@@ -18,13 +18,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Canopy-density cut-offs, in percent, of the cumulative tables.
 DEFAULT_THRESHOLDS = (10, 15, 20, 25, 30, 50, 75)
 
 MAX_DENSITY = "_max_density"
+# With more thresholds than this, classes are summed instead of one column per threshold.
+WIDE_THRESHOLDS = 16
 
 
 def normalize_thresholds(thresholds: Iterable[int]) -> tuple[int, ...]:
@@ -85,14 +87,39 @@ def unpivot_thresholds(wide: DataFrame, key_columns: Sequence[Column],
     return exploded.where(F.col("_row").isNotNull()).select(*names, "_row.*")
 
 
+def class_threshold_sums(df: DataFrame, keys: Sequence[str], density: str, measures: Mapping[str, str],
+                         thresholds: Iterable[int], inclusive: bool, density_out: str = "tcd") -> DataFrame:
+    """Cumulative sums for any number of thresholds, added up from the densest class down.
+
+    Rows are summed per key group and class between two thresholds.  A threshold's total is that of
+    all classes above it, so it stays the same from one class that has rows down to the next.
+    """
+    ts = normalize_thresholds(thresholds)
+    # The number of thresholds a row passes is the number of its class.
+    bounds = F.array(*[F.lit(t) for t in ts])
+    passed = F.size(F.filter(bounds, lambda t: F.col(density) >= t if inclusive else F.col(density) > t))
+    classes = (df.where(passes(F.col(density), ts[0], inclusive)).groupBy(*keys, passed.alias("_class"))
+               .agg(*[F.sum(F.col(src).cast("double")).alias(out) for out, src in measures.items()]))
+    downwards = Window.partitionBy(*keys).orderBy(F.desc("_class"))
+    so_far = downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_class = F.coalesce(F.lead("_class").over(downwards), F.lit(0))
+    totals = classes.select(*keys, "_class", next_class.alias("_next"), *[F.sum(m).over(so_far).alias(m) for m in measures])
+    reached = F.slice(bounds, F.col("_next") + 1, F.col("_class") - F.col("_next"))
+    return totals.select(*keys, F.explode(reached).alias(density_out), *measures)
+
+
 def threshold_sums(df: DataFrame, keys: Sequence[str], density: str,
                    measures: Mapping[str, str], thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
                    inclusive: bool = False, key_names: Sequence[str] | None = None,
                    density_out: str = "tcd") -> DataFrame:
     """Long-form cumulative sums: one row per key group and passing threshold."""
     ts = normalize_thresholds(thresholds)
-    wide = wide_threshold_sums(df, keys, density, measures, ts, inclusive)
     names = list(key_names or keys)
+    if len(ts) > WIDE_THRESHOLDS:
+        sums = class_threshold_sums(df, keys, density, measures, ts, inclusive, density_out="_threshold")
+        return sums.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
+                           F.col("_threshold").alias(density_out), *measures)
+    wide = wide_threshold_sums(df, keys, density, measures, ts, inclusive)
     key_cols = [F.col(k).alias(n) for k, n in zip(keys, names)]
     return unpivot_thresholds(
         wide, key_cols, ts,
@@ -143,6 +170,11 @@ def summed_values(raw_loss: DataFrame, raw_extent: DataFrame, raw_biomass: DataF
     of their district; NULL district keys never match.
     """
     ts = normalize_thresholds(thresholds)
+    if len(ts) > WIDE_THRESHOLDS:
+        district = [*DISTRICT_KEYS, "tcd"]
+        return (loss_threshold_sums(raw_loss, ts).join(extent_threshold_sums(raw_extent, ts), district, "left")
+                .join(biomass_threshold_sums(raw_biomass, ts), district, "left")
+                .select(*LOSS_KEY_NAMES, "tcd", *LOSS_MEASURES, "extent2000", "biomass_extent"))
     loss = wide_threshold_sums(raw_loss, LOSS_KEYS, "thresh", LOSS_MEASURES, ts, False)
     ext = wide_threshold_sums(raw_extent, DISTRICT_KEYS, "tcd", {"extent2000": "extent"},
                               ts, True)

@@ -8,8 +8,10 @@ Every job shapes its rows into the long indicator table
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sylva import schemas
 from sylva.operators import definitions as defs
@@ -294,9 +296,50 @@ def publish_indicator_views(spark: SparkSession, source_dir: str,
 
 
 def definition_views_register(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Register the internal definitions as derived tables; list what was registered."""
-    path = output_dir(spark, None, "definition-views") + "/indicators"
-    return _prepare_views(spark, SourceTables(spark, source_dir), path)
+    """Register the internal definitions as derived tables; list what was registered.
+
+    The indicators they read are only declared here, and computed when a derived table is."""
+    src = SourceTables(spark, source_dir)
+    base_indicator_rows(spark, source_dir, src).createOrReplaceTempView("indicators")
+    src.register(SQL_INPUTS)
+    return defs.register_definition_views(spark, src["indicator_defs"])
+
+
+DERIVED = schemas.struct("view_name string, adm0 string, adm1 int, tcd int, loss_yr int, value double")
+
+
+def derived_chain(spark: SparkSession, source_dir: str, definitions: DataFrame, target: str) -> DataFrame:
+    """Build a derived table together with every definition it reads, directly or through others.
+
+    ``definitions`` has the columns of ``indicator_defs``.  Only what the target needs is run, the
+    long table of indicators included.  Returns the rows of each derived table built, with its
+    ``view_name``.  The session views made on the way are dropped, as are those of a run that stopped.
+    """
+    src = SourceTables(spark, source_dir)
+    texts = {r.view_name: r.sql_statement for r in defs.internal_definitions(definitions).collect()}
+
+    def provide(name: str) -> bool:
+        if name in SQL_INPUTS:
+            src.register([name])
+        elif name == "indicators":
+            base_indicator_rows(spark, source_dir, src).createOrReplaceTempView(name)
+        else:
+            return False
+        made.append(name)
+        return True
+
+    made: list[str] = []
+    defs.drop_definition_views(spark)
+    for name in (*SQL_INPUTS, "indicators"):
+        spark.catalog.dropTempView(name)  # a session may hold them for other folders
+    try:
+        made += defs.register_in_order(spark, texts, [target], provide)
+        built = [spark.table(name).select(F.lit(name).alias("view_name"), *[
+            F.col(f.name).cast(f.dataType).alias(f.name) for f in DERIVED.fields[1:]]) for name in made if name in texts]
+    finally:
+        for name in made:
+            spark.catalog.dropTempView(name)
+    return reduce(DataFrame.unionByName, built)
 
 
 DEFINITION_VIEWS_REGISTER_SQL = """

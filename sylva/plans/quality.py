@@ -10,7 +10,7 @@ from sylva import schemas
 from sylva.operators import quality as q
 from sylva.plans.common import output_dir, tables
 from sylva.sources.sinks import finish_swap, overwrite_table, read_bucketed, read_published, swap_in
-from sylva.sources.tables import check_file_schema, table_path
+from sylva.sources.tables import check_file_schema, read_delivered, table_path
 
 # Ingest -------------------------------------------------------------------------
 
@@ -50,10 +50,10 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest(spark: SparkSession, source_dir: str, table: str,
            out_dir: str | None = None) -> DataFrame:
-    """Read a table with its declared schema (a file that does not fit fails
+    """Read a table with its declared schema (any file that does not fit fails
     the job), validate every row, and publish the clean and quarantine
     tables.  Returns every row once with its reason."""
-    (df,) = tables(spark, source_dir, table)
+    df = read_delivered(spark, source_dir, table)
     path = output_dir(spark, out_dir, f"ingest-{table}")
     write_validated(q.validate(df, _RULES[table]()), path)
     return read_published(spark, path, T.StructType([*schemas.TABLES[table].fields, _REASON]))

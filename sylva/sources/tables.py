@@ -71,6 +71,35 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     return spark.read.schema(declared).parquet(path)
 
 
+# What a reader returns for a column that a file lacks, as SQL.  No delivery holds these values.
+_LACKING = {
+    T.IntegerType(): "CAST('-2147483648' AS INT)",
+    T.LongType(): "CAST('-9223372036854775808' AS BIGINT)",
+    T.DoubleType(): "CAST('-1.7976931348623157E308' AS DOUBLE)",
+    T.StringType(): "'(this column is not in the file)'",
+    T.TimestampType(): "TIMESTAMP '0001-01-01 00:00:00'",
+}
+
+
+def read_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read an input table so that any file which does not fit the declaration fails the job.
+
+    ``read_table`` looks at one file.  Here every task checks the files it reads: a
+    column of another type is an error of the reader, and a column that a file
+    lacks comes back as a mark, which is an error too.
+    """
+    declared, path = schemas.TABLES[name], table_path(source_dir, name)
+    if not check_file_schema(spark.read.parquet(path).schema, declared):
+        return read_table(spark, source_dir, name)  # measures are cast from what the files hold
+    marked = T.StructType([T.StructField(f.name, f.dataType, True, {
+        "CURRENT_DEFAULT": _LACKING[f.dataType], "EXISTS_DEFAULT": _LACKING[f.dataType]}) for f in declared.fields])
+    rows = spark.read.schema(marked).parquet(path)
+    return rows.select(*[
+        F.when(F.col(f.name) == F.expr(_LACKING[f.dataType]),
+               F.raise_error(F.concat(F.lit(f"column {f.name!r} is missing in "), F.col("_metadata.file_path"))))
+        .otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 def register_tables(spark: SparkSession, source_dir: str,
                     names: Iterable[str]) -> dict[str, DataFrame]:
     """Expose input tables to stored SQL as session views under their names."""

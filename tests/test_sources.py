@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sylva import schemas
+from sylva.plans import quality
 from sylva.sources import (
     SourceTables, append_rows, overwrite_table, read_published, read_table, replace_partitions,
 )
@@ -79,3 +80,14 @@ def test_bucketed_reads_refuse_flat_tables(spark, tmp_path):
     spark.createDataFrame([(1,)], "a int").write.parquet(path)
     with pytest.raises(ValueError, match="not partitioned by bucket"):
         read_bucketed(spark, path, [0])
+
+
+@pytest.mark.parametrize("lacking", ["area_raw", "iso", "loaded_at", "adm1"])
+def test_any_file_without_a_column_fails_an_ingest(spark, tmp_path, lacking):
+    rows = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "raw_loss").limit(50).coalesce(1)
+    folder = str(tmp_path / "raw_loss.parquet")
+    rows.write.parquet(folder)
+    assert quality.raw_loss_ingest(spark, str(tmp_path)).count() == 50
+    rows.drop(lacking).write.mode("append").parquet(folder)
+    with pytest.raises(Exception, match=f"{lacking}' is missing"):
+        quality.raw_loss_ingest(spark, str(tmp_path))

@@ -163,3 +163,18 @@ def test_merge_rerun_is_idempotent(spark, tmp_path):
     for rows in (again, full):
         ok, msg = same_rows(first, rows, rel=1e-9)
         assert ok, msg
+
+
+def test_a_hundred_thresholds(spark):
+    source = sf_dir("sf0.001")
+    from sylva.plans.common import tables
+    raw = tables(spark, source, "raw_loss", "raw_extent", "raw_biomass")
+    many = th.summed_values(*raw, range(0, 100))
+    assert len(many.columns) == 9
+    few = th.summed_values(*raw)
+    ok, msg = same_rows(spark_rows(many.where(F.col("tcd").isin(*th.DEFAULT_THRESHOLDS)))[1], spark_rows(few)[1])
+    assert ok, msg
+    between = {(r[0], r[1]) for r in many.where("tcd IN (30, 40)").groupBy("adm0", "adm1", "adm2", "loss_yr").agg(
+        F.max(F.when(F.col("tcd") == 30, F.col("area_of_loss"))).alias("a"),
+        F.max(F.when(F.col("tcd") == 40, F.col("area_of_loss"))).alias("b")).select("a", "b").collect()}
+    assert between and all(a == pytest.approx(b) for a, b in between if a is not None)  # no class starts between them
