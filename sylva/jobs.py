@@ -82,6 +82,7 @@ JOBS = {
     "raw_loss_stream_ingest": loss_stream.raw_loss_stream_ingest,
     "loss_threshold_sums_stream": loss_stream.loss_threshold_sums_stream,
     "loss_files_stream": loss_files.loss_files_stream,
+    "summed_values_incremental_stream": loss_stream.summed_values_incremental_stream,
     "national_loss_stream": loss_stream.national_loss_stream,
     "daily_delivery_stream": loss_stream.daily_delivery_stream,
 }

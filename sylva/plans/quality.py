@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from sylva import schemas
 from sylva.operators import quality as q
 from sylva.plans.common import output_dir, tables
-from sylva.sources.sinks import finish_swap, overwrite_table, read_bucketed, read_published, swap_in
+from sylva.sources.buckets import BucketedTable
+from sylva.sources.sinks import overwrite_table, read_published
 from sylva.sources.tables import check_file_schema, read_delivered, table_path
 
 # Ingest -------------------------------------------------------------------------
@@ -208,37 +209,17 @@ HAVING count(DISTINCT loaded_at) >= 2
 """
 
 
-# Buckets of the current-cell table; size it so that one bucket is a
-# comfortable amount for one task to rewrite (a few GB at most).
-CELL_BUCKETS = 16
-
-
-def cell_bucket(buckets: int = CELL_BUCKETS) -> F.Column:
-    """Bucket of a cell: the cells of one country and region share one."""
-    return F.pmod(F.xxhash64("iso", "adm1"), F.lit(buckets)).cast("int")
-
-
-def upsert_current_cells(spark: SparkSession, current_path: str, deliveries: DataFrame,
-                         stage_path: str, buckets: int = CELL_BUCKETS) -> DataFrame:
+def upsert_current_cells(spark: SparkSession, current_path: str, deliveries: DataFrame) -> DataFrame:
     """Upsert deliveries into the current-cell table at ``current_path``.
 
-    The table is partitioned by bucket; only the buckets the deliveries
-    touch are rebuilt (below ``stage_path``) and swapped in.  A swap that a stop
-    interrupted is completed first.  Keeping the latest row per cell is
-    idempotent and independent of order, so rerunning ends in the same table.
+    Only the buckets of districts that the deliveries touch are rebuilt, and all
+    change at once.  Keeping the latest row per cell is idempotent and
+    independent of order, so rerunning ends in the same table.
     """
     rows = deliveries.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_LOSS.fields])
-    touched = [r[0] for r in rows.select(cell_bucket(buckets).alias("b")).distinct().collect()]
-    finish_swap(spark, current_path)
-    if touched:
-        current = read_bucketed(spark, current_path, touched)
-        if current is None:
-            current = spark.createDataFrame([], schemas.RAW_LOSS)
-        current = current.select(*rows.columns)
-        merged = q.upsert_latest(current, rows)
-        placed = merged.withColumn("bucket", cell_bucket(buckets)).hint("rebalance", "bucket")
-        swap_in(placed, current_path, stage_path, ["bucket"])
-    return read_published(spark, current_path, schemas.RAW_LOSS, may_be_missing=True)
+    cells = BucketedTable(spark, current_path, schemas.RAW_LOSS, ("iso", "adm1", "adm2"))
+    cells.change(rows, lambda current: q.upsert_latest(current, rows))
+    return cells.read()
 
 
 def raw_loss_upsert_latest(spark: SparkSession, source_dir: str,
@@ -252,8 +233,7 @@ def raw_loss_upsert_latest(spark: SparkSession, source_dir: str,
     """
     (raw_loss,) = tables(spark, source_dir, "raw_loss")
     base = output_dir(spark, out_dir, "raw-loss-current")
-    return upsert_current_cells(spark, current_path or base + "/current", raw_loss,
-                                base + "/_stage")
+    return upsert_current_cells(spark, current_path or base + "/current", raw_loss)
 
 
 RAW_LOSS_UPSERT_LATEST_SQL = """

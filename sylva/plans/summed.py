@@ -248,6 +248,22 @@ DEFAULT_CUTOFF = datetime(2015, 7, 1, tzinfo=timezone.utc)
 _GROUP = ("adm0", "adm1", "adm2", "loss_yr")
 
 
+def with_district_totals(loss: DataFrame, raw_extent: DataFrame, raw_biomass: DataFrame,
+                         thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Add year-2000 extent and biomass to cumulative loss rows of some districts.
+
+    NULL keys never match, and both tables are cut to the districts before aggregating.
+    """
+    districts = loss.select(*[F.col(k).alias(f"_d_{k}") for k in th.DISTRICT_KEYS]).distinct()
+    wanted = [F.col(k) == F.col(f"_d_{k}") for k in th.DISTRICT_KEYS]
+    rows = loss.withColumns({c: F.lit(None).cast("double") for c in ("extent2000", "biomass_extent")})
+    for sums, column in (
+            (th.extent_threshold_sums(raw_extent.join(districts, wanted, "left_semi"), thresholds), "extent2000"),
+            (th.biomass_threshold_sums(raw_biomass.join(districts, wanted, "left_semi"), thresholds), "biomass_extent")):
+        rows = update_from(rows, sums, ["adm0", "adm1", "adm2", "tcd"], [column], check_unique=False)
+    return rows
+
+
 def merge_loss_deliveries(current: DataFrame, new_loss: DataFrame, raw_extent: DataFrame,
                           raw_biomass: DataFrame,
                           thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -272,18 +288,7 @@ def merge_loss_deliveries(current: DataFrame, new_loss: DataFrame, raw_extent: D
                 .groupBy(*_GROUP, "tcd")
                 .agg(F.sum("area_of_loss").alias("area_of_loss"),
                      F.sum("biomass").alias("biomass")))
-    # Extent and biomass are only needed for the delivered districts (NULL
-    # keys never match), so both tables are cut to them before aggregating.
-    districts = delta.select(*[F.col(k).alias(f"_d_{k}") for k in th.DISTRICT_KEYS]).distinct()
-    in_delta = [F.col(k) == F.col(f"_d_{k}") for k in th.DISTRICT_KEYS]
-    ext = th.extent_threshold_sums(raw_extent.join(districts, in_delta, "left_semi"), ts)
-    bio = th.biomass_threshold_sums(raw_biomass.join(districts, in_delta, "left_semi"), ts)
-    refreshed = update_from(combined.withColumn("extent2000", F.lit(None).cast("double"))
-                            .withColumn("biomass_extent", F.lit(None).cast("double")),
-                            ext, ["adm0", "adm1", "adm2", "tcd"], ["extent2000"],
-                            check_unique=False)
-    refreshed = update_from(refreshed, bio, ["adm0", "adm1", "adm2", "tcd"], ["biomass_extent"],
-                            check_unique=False)
+    refreshed = with_district_totals(combined, raw_extent, raw_biomass, ts)
     return kept.select(*refreshed.columns).unionByName(refreshed)
 
 

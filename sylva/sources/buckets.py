@@ -71,6 +71,9 @@ class BucketedTable:
         ``merge`` gets the current rows of these buckets and returns their new ones.
         """
         base = self.table.version()
+        if base.loads and "buckets" not in base.notes:
+            self.write(self.read())  # a plain table from before, whose partitions follow another rule
+            base = self.table.version()
         names = self.directory(base)
         parts = sorted(r[0] for r in touched.select(self._bucket(names)).distinct().collect())
         if parts:

@@ -28,14 +28,18 @@ from sylva import schemas
 from sylva.operators import thresholds as th
 from sylva.plans.common import output_dir
 from sylva.sources.versions import VersionedTable
-from sylva.streaming.loss_stream import MERGE_BUCKETS, merge_bucket, start_query, table_stream
+from sylva.streaming.loss_stream import start_query, table_stream
 
-DISTRICT = ("adm0", "adm1", "adm2")
+BUCKETS = 16  # of a new table; choose it so that a bucket of contributions holds a few GB
 FILES = T.StructType([*schemas.struct("part int, file_id bigint, sending int").fields,
                       T.StructField("buckets", T.ArrayType(T.IntegerType()))])
 PUBLISHED = T.StructType([*schemas.LOSS_SUMS.fields, T.StructField("bucket", T.IntegerType())])
 
 
+def _bucket(columns: Iterable[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
 def _wide_names(thresholds: Iterable[int]) -> list[str]:
     return [th.wide_column(m, t) for m in th.LOSS_MEASURES for t in thresholds]
 
@@ -44,7 +48,7 @@ class FileSums:
     """The tables of one output folder.  The bucket count is stored with them; later runs keep it."""
 
     def __init__(self, spark: SparkSession, out_dir: str, thresholds: Iterable[int] = th.DEFAULT_THRESHOLDS,
-                 buckets: int = MERGE_BUCKETS):
+                 buckets: int = BUCKETS):
         self.thresholds = th.normalize_thresholds(thresholds)
         wide = [T.StructField(n, T.DoubleType()) for n in _wide_names(self.thresholds)]
         contribution = schemas.struct("file_id bigint, sending int, batch bigint, adm0 string, adm1 int, adm2 int, "
@@ -73,7 +77,7 @@ class FileSums:
     def absorb(self, rows: DataFrame, batch: int) -> None:
         """Bring the totals up to date with a batch of delivered rows; doing it twice changes nothing."""
         arrived = rows.groupBy("file_id").agg(F.max("sending").alias("arrived")).withColumn(
-            "part", merge_bucket(["file_id"], self.buckets)).persist()
+            "part", _bucket(["file_id"], self.buckets)).persist()
         parts = [r[0] for r in arrived.select("part").distinct().collect()]
         standing = self._standing(arrived, parts).persist()
         by_file = F.col("file_id").eqNullSafe(F.col("_file"))
@@ -82,7 +86,7 @@ class FileSums:
                                       self.thresholds, False)
         added = (sums.join(current, by_file & (F.col("sending") == F.col("counts")), "left_semi")
                  .withColumnsRenamed(dict(zip(th.LOSS_KEYS, th.LOSS_KEY_NAMES)))
-                 .withColumns({"batch": F.lit(batch), "bucket": merge_bucket(list(DISTRICT), self.buckets)})).persist()
+                 .withColumns({"batch": F.lit(batch), "bucket": _bucket(th.DISTRICT_KEYS, self.buckets)})).persist()
         try:
             replaced = F.col("before") < F.col("counts")
             left = standing.where(replaced).select(F.explode("buckets").alias("bucket"))
@@ -124,7 +128,7 @@ class FileSums:
 
 def start_file_sums(deliveries: DataFrame, out_dir: str, thresholds: Iterable[int] = th.DEFAULT_THRESHOLDS,
                     available_now: bool = False, trigger_interval: str | None = None,
-                    buckets: int = MERGE_BUCKETS) -> StreamingQuery:
+                    buckets: int = BUCKETS) -> StreamingQuery:
     """Keep the totals below ``out_dir`` current while rows of numbered files arrive."""
     sums = FileSums(deliveries.sparkSession, out_dir, thresholds, buckets)
     return start_query(deliveries.writeStream.foreachBatch(sums.absorb), f"{out_dir}/_checkpoint", available_now,

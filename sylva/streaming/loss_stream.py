@@ -25,7 +25,7 @@ The ``*_stream`` functions run a job until the available input is consumed
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,10 @@ from sylva.operators import quality as q
 from sylva.operators import thresholds as th
 from sylva.plans import quality as quality_jobs
 from sylva.plans import summed as summed_jobs
-from sylva.plans.common import output_dir
+from sylva.plans.common import output_dir, tables
 from sylva.functions import null_safe_equal
-from sylva.sources.sinks import finish_swap, overwrite_table, read_bucketed, read_published, replace_partitions, swap_in
+from sylva.sources.buckets import BucketedTable
+from sylva.sources.sinks import overwrite_table, read_published
 from sylva.sources.tables import table_path
 
 DEFAULT_THRESHOLDS = th.DEFAULT_THRESHOLDS
@@ -109,53 +110,25 @@ def raw_loss_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str |
 
 # Cumulative loss ------------------------------------------------------------------
 
-# Buckets of a published cumulative table; size it so that one bucket is a
-# comfortable amount for one task to rewrite (a few GB at most).
-MERGE_BUCKETS = 16
-
-
-def merge_bucket(cols: list[str], buckets: int = MERGE_BUCKETS) -> F.Column:
-    """Bucket of a published row: rows of one country and region share one."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
-
-
 def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str],
-                  bucket_keys: list[str], out_dir: str, schema,
-                  buckets: int = MERGE_BUCKETS) -> None:
+                  bucket_keys: list[str], out_dir: str, schema) -> None:
     """Replace the rows of updated key groups in ``<out_dir>/table``.
 
     ``updated`` holds every current row of each group that changed (absolute
     values, not increments).  Only the buckets those groups fall in are
-    rewritten: old rows of the touched buckets minus the updated groups, plus
-    the updated rows, go to a staging folder, which then replaces the touched
-    buckets.  A swap that a stop interrupted is completed first, and applying
-    the same update twice gives the same table, so a batch re-run after a
-    restart is safe.
-    Writes are rebalanced by bucket: adaptive execution splits a hot bucket
-    over several tasks and packs small ones together.
+    rewritten, and all change at once.  Applying the same update twice gives the
+    same table, so a batch re-run after a restart is safe.
     """
-    table, stage = out_dir + "/table", out_dir + "/_stage"
-    rows = updated.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-        .withColumn("bucket", merge_bucket(bucket_keys, buckets))
-    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    finish_swap(spark, table)
-    old = read_bucketed(spark, table, touched)
-    if old is None:
-        # First publication: nothing to merge with, and nothing to lose.
-        replace_partitions(rows.hint("rebalance", "bucket"), table, ["bucket"])
-        return
+    rows = updated.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     groups = rows.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys]).distinct()
-    kept = old.join(groups, null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys]),
-                    "left_anti")
-    merged = kept.select(*rows.columns).unionByName(rows)
-    swap_in(merged.hint("rebalance", "bucket"), table, stage, ["bucket"])
+    updated_group = null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys])
+    BucketedTable(spark, out_dir + "/table", schema, bucket_keys).change(
+        rows, lambda old: old.join(groups, updated_group, "left_anti").unionByName(rows))
 
 
 def read_merged(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """The current published table of a cumulative stream (without buckets)."""
-    return read_published(spark, out_dir + "/table", schema, may_be_missing=True)
+    return BucketedTable(spark, out_dir + "/table", schema, ()).read()
 
 
 def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str],
@@ -163,13 +136,14 @@ def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str
                          thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
                          available_now: bool = False,
                          trigger_interval: str | None = None,
-                         buckets: int = MERGE_BUCKETS) -> StreamingQuery:
+                         complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
     """Keep cumulative loss per ``keys`` and threshold current.
 
     State holds one wide row per key group.  Each batch emits only the groups
     it changed (update mode), with their current totals; their threshold rows
     are upserted into ``<out_dir>/table``, rewriting only the buckets they
     fall in, so the published table is complete and current after each batch.
+    ``complete`` may add columns to the changed rows before they are published.
     """
     ts = th.normalize_thresholds(thresholds)
     keys, key_names = tuple(keys), tuple(key_names)
@@ -184,8 +158,7 @@ def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str
                 changed, [F.col(k).alias(n) for k, n in zip(keys, key_names)], ts,
                 exists=lambda t: F.col(th.MAX_DENSITY) > t,
                 values=lambda t: [F.col(th.wide_column(m, t)).alias(m) for m in th.LOSS_MEASURES])
-            upsert_groups(batch.sparkSession, long, list(key_names), bucket_keys, out_dir, schema,
-                          buckets)
+            upsert_groups(batch.sparkSession, complete(long), list(key_names), bucket_keys, out_dir, schema)
         finally:
             changed.unpersist()
 
@@ -223,6 +196,24 @@ def national_loss_stream(spark: SparkSession, source_dir: str,
     return read_merged(spark, base, NATIONAL_LOSS)
 
 
+def summed_values_incremental_stream(spark: SparkSession, source_dir: str,
+                                     thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
+                                     out_dir: str | None = None,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The wide summed table, kept current while loss deliveries arrive as a stream.
+
+    Each batch adds the year-2000 extent and biomass of the districts it changed.
+    """
+    base = output_dir(spark, out_dir, "summed-values-stream")
+    raw_extent, raw_biomass = tables(spark, source_dir, "raw_extent", "raw_biomass")
+    query = start_threshold_sums(
+        table_stream(spark, source_dir, "raw_loss", max_files_per_trigger), base,
+        th.LOSS_KEYS, th.LOSS_KEY_NAMES, schemas.SUMMED_VALUES, thresholds, available_now=True,
+        complete=lambda rows: summed_jobs.with_district_totals(rows, raw_extent, raw_biomass, thresholds))
+    query.awaitTermination()
+    return read_merged(spark, base, schemas.SUMMED_VALUES)
+
+
 # Daily deliveries -------------------------------------------------------------------
 
 DAILY = schemas.struct("day date, n_rows bigint, n_tiles bigint, total_area double")
@@ -293,3 +284,4 @@ GROUP BY l.iso, l.year, t.tcd
 # The streamed results equal the batch jobs over the whole input.
 RAW_LOSS_STREAM_INGEST_SQL = quality_jobs.RAW_LOSS_INGEST_SQL
 LOSS_THRESHOLD_SUMS_STREAM_SQL = summed_jobs.LOSS_THRESHOLD_SUMS_SQL
+SUMMED_VALUES_INCREMENTAL_STREAM_SQL = summed_jobs.SUMMED_VALUES_BUILD_SQL

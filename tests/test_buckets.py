@@ -43,3 +43,12 @@ def test_update_rewrites_only_buckets_with_changed_districts(spark, tmp_path):
     summed.update_summed_table(spark, path, one, "extent2000")
     assert table.table.version() == after != before
     assert table.read().groupBy("extent2000").count().orderBy("extent2000").collect() == [(2.0, 199), (3.0, 1)]
+
+
+def test_plain_bucketed_table_is_taken_over(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(40).selectExpr("CAST(id AS string) AS k", "1 AS v", "id % 3 AS bucket").write.partitionBy("bucket").parquet(path)
+    table = BucketedTable(spark, path, SCHEMA, ["k"])
+    some = spark.createDataFrame([("7", 5)], SCHEMA)
+    table.change(some, lambda rows: rows.where("k <> '7'").unionByName(some))
+    assert sorted(r.v for r in table.read().collect()) == [1] * 39 + [5]

@@ -111,10 +111,10 @@ def test_duplicate_summary_small(spark):
 def test_current_cell_upsert_in_batches_and_reruns(spark, tmp_path):
     source = sf_dir("sf0.01")
     raw = read_table(spark, source, "raw_loss")
-    path, stage = str(tmp_path / "current"), str(tmp_path / "stage")
+    path = str(tmp_path / "current")
     early, late = raw.randomSplit([0.6, 0.4], seed=3)
-    jobs.upsert_current_cells(spark, path, late, stage)
-    jobs.upsert_current_cells(spark, path, early, stage)
-    again = jobs.upsert_current_cells(spark, path, early, stage)
+    jobs.upsert_current_cells(spark, path, late)
+    jobs.upsert_current_cells(spark, path, early)
+    again = jobs.upsert_current_cells(spark, path, early)
     ok, msg = same_rows(spark_rows(again)[1], spark_rows(q.latest_per_cell(raw))[1])
     assert ok, msg

@@ -1,6 +1,7 @@
 """Stops in the middle of a change, and stored SQL with comments."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from sylva import schemas
 from sylva.operators import definitions
@@ -39,9 +40,14 @@ def test_streamed_groups_survive_a_stop(spark, tmp_path, monkeypatch):
     def upsert(new):
         loss_stream.upsert_groups(spark, new, keys, ["adm0", "adm1"], str(tmp_path), schemas.LOSS_SUMS)
     upsert(rows(range(5), 1.0))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        _interrupted(patch, "replace_partitions")
-        upsert(rows([0], 2.0))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+    for writing in ("parquet", "json"):  # the rows, then the line that publishes them
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(DataFrameWriter, writing, stop)
+            upsert(rows([0], 2.0))
+        assert {r.area_of_loss for r in loss_stream.read_merged(spark, str(tmp_path), schemas.LOSS_SUMS).collect()} == {1.0}
     upsert(rows([0], 2.0))
     found = loss_stream.read_merged(spark, str(tmp_path), schemas.LOSS_SUMS).collect()
     assert sorted(r.area_of_loss for r in found) == [1.0] * 4 + [2.0]
