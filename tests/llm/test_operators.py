@@ -277,13 +277,27 @@ def test_address_search_equals_the_pattern():
 
 def test_licences(spark, docs):
     rows = [(0, "Text.\nReleased under the MIT License.\nMore."), (1, "Her driving license was lost."), (2, None),
-            (3, "Licensed under CC BY-NC 4.0."), (4, licenses.NOTICES["bsd"][0])]
+            (3, "Licensed under CC BY-NC 4.0."), (4, licenses.NOTICES["bsd"][0]),
+            (5, "Licensed under the MIT License.\nLicensed under the Apache License, Version 2.0\n\nAll rights reserved.")]
     found = licenses.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
-    assert [r.licence_families for r in found] == [["mit"], [], [], ["cc-by-nc"], ["bsd"]]
+    assert [r.licence_families for r in found] == [
+        ["mit"], [], [], ["cc-by-nc"], ["bsd"], ["mit", "apache", "reserved"]]
     assert all(c == 1 for r in found for c in r.licence_confirmed)
     assert found[0].text[found[0].licence_starts[0]:found[0].licence_ends[0]] == "Released under the MIT License."
 
 
+@pytest.mark.parametrize("text,family", [
+    ("Text is available under CC-BY-SA 4.0.", "cc-by-sa"), ("Distributed under the GNU GPL, version 3", "gpl"),
+    ("Licensed under the\nApache License,\nVersion 2.0", "apache"), ("All rights to the film were sold in 1999.", None),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+     "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", None),
+    ("This program is made available under the terms of the\nEclipse Public License v2.0", None),
+    ("Licensed under the Artistic License 2.0", None), ("Distributed under the Boost Software License, Version 1.0.", None)])
+def test_licence_families(text, family):
+    found = licenses.train_classifier().find(f"Words.\n\n{text}\n\nMore words.".encode())
+    assert [(f, b - a, sure) for a, b, f, _, sure in found] == ([(family, len(text), True)] if family else [])
+
+
 def test_replies_are_linked(spark):
     # Made-up messages of two mailboxes.
     rows = [("m", 0, "Shall we meet?\nAt noon."), ("m", 1, "On Monday, Ann wrote:\n> Shall  we meet?\n> At noon.\nYes."),
