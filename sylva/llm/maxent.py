@@ -1,17 +1,23 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 The probability of a word is split into two factors: that of its class, given the
-words before it, and that of the word within its class.  A word's class is a
-hash of its ending, which says much about language and part of speech.  The
-class factor is a softmax over features of the context: the previous word's
-class, the classes two and three words back (skips), and a hash of the
-previous two together (a bigram).  It is trained over all training texts by
-gradient steps in every partition whose results are averaged.  The word factor
-comes from the corpus's word counts.
+words before it, and that of the word within its class, given the same words.  A
+word's class is a hash of its ending, which says much about language and part
+of speech.  Both softmaxes are themselves factored into two-way choices: the
+classes, and the words of each class, are the leaves of Huffman trees, so that
+frequent words take few choices and all probabilities still sum to one.
+
+Every choice is a logistic regression.  It starts from the corpus's counts, and
+adds weights for the previous word, the word two back (a skip), and the endings of
+the previous word and of both.  The weights lie in a hashed table
+whose size follows the corpus.  They are trained by gradient updates: each task
+sums the gradients of its texts, and Spark adds them up by blocks of the table.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -25,14 +31,16 @@ from pyspark.sql import functions as F
 from sylva.llm.batches import append_columns, read_documents, stored, texts_of
 
 CLASSES = 128
-PAIRS = 4096  # rows for hashed bigrams
-FEATURES = 3 * CLASSES + PAIRS
-FREQUENT_WORDS = 200_000  # counts sent to every task; all others are joined
-ROUNDS = 2  # each trains on its own part of the texts, then averages
+KINDS = 4  # of features, each with its own part of the weight table
+TOKENS_PER_SLOT = 32  # training tokens for each weight, which sets the table's size
+LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 22  # a multiple of the least; the most fits into every Python worker
+BLOCK_SLOTS = 1 << 14  # gradients are summed by blocks
+SCALE = 1024  # of gradients, to send them in half precision
+FREQUENT_WORDS = 200_000  # words with a leaf of their own; a class's other words share one, and their counts are joined
+ROUNDS = 2  # each trains on its own part of the texts
 STEP = 0.5
-PASS_TOKENS = 1 << 20  # whose contexts are counted together
-BATCH_CONTEXTS = 4096
-SCORED_TOKENS = 2048
+PULL = 8.0  # towards zero, for weights with little evidence
+CHUNK_TOKENS = 32_768
 END = b""  # the token after the last word
 
 
@@ -58,9 +66,56 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield part(counts)
 
 
+@dataclass
+class Choices:
+    """The two-way choices that lead to each leaf, end to end."""
+
+    nodes: np.ndarray
+    sides: np.ndarray
+    starts: np.ndarray  # of each leaf's choices
+    sizes: np.ndarray
+    odds: np.ndarray  # log-odds of each node's second side, from counts alone
+    hashes: np.ndarray  # of each node
+
+
+def choices_of(weights: np.ndarray, groups: np.ndarray) -> Choices:
+    """Huffman trees over the leaves of each group, and one over the groups."""
+    n = len(weights)
+    parent, side, odds = [-1] * 2 * n, [False] * 2 * n, []
+    new = n
+
+    def merged(heap: list[tuple[float, int]]) -> tuple[float, int]:
+        nonlocal new
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            low = heapq.heappop(heap)
+            high = heap[0]
+            parent[low[1]] = parent[high[1]] = new
+            side[low[1]] = True
+            odds.append(math.log(low[0] / high[0]))
+            heapq.heapreplace(heap, (low[0] + high[0], new))
+            new += 1
+        return heap[0]
+
+    order = np.argsort(groups, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(groups[order])) + 1)
+    merged([merged(list(zip(weights[part].tolist(), part.tolist(), strict=True))) for part in parts])
+    leaves, at, found = np.arange(n), np.arange(n), []
+    parent, side = np.array(parent), np.array(side)
+    while len(leaves):
+        up = parent[at]
+        leaves, at, up = leaves[up >= 0], at[up >= 0], up[up >= 0]
+        found.append((leaves, up - n, side[at]))
+        at = up
+    leaf, nodes, sides = map(np.concatenate, zip(*found, strict=True))
+    order, sizes = np.argsort(leaf, kind="stable"), np.bincount(leaf, minlength=n)
+    return Choices(nodes[order].astype(np.int32), sides[order], np.cumsum(sizes) - sizes, sizes,
+                   np.array(odds, "f4"), _mixed(np.arange(len(odds))))
+
+
 @dataclass
 class FrequentWords:
-    """What every task knows of the vocabulary: the most frequent words and the classes' sizes."""
+    """What every task knows of the vocabulary: the most frequent words, and what is left in each class."""
 
     words: list[bytes]
     counts: np.ndarray
@@ -69,11 +124,16 @@ class FrequentWords:
 
     def __post_init__(self):
         self.index = dict(zip(self.words, range(len(self.words)), strict=True))
-        self.classes = np.array([*map(word_class, self.words), 0], np.int32)
-        self.log_counts = np.log10(np.append(self.counts, 0) + 1.0)
-
-    def lookup(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
-        """Tokens end to end: index (-1 if rare), class, each text's length, and its rare words."""
+        own = np.array([*map(word_class, self.words)], np.int64)
+        self.classes = np.append(own, np.arange(CLASSES))  # of each leaf: the words, then the classes' other words
+        self.log_counts = np.log10(np.append(self.counts, np.zeros(CLASSES)) + 1.0)
+        rest = (self.class_tokens - np.bincount(own, self.counts, CLASSES)
+                + self.class_words - np.bincount(own, minlength=CLASSES) + 1)
+        self.log_rest = np.append(np.zeros(len(own)), np.log10(rest))
+        self.choices = choices_of(np.append(self.counts + 1.0, rest), self.classes)
+
+    def lookup(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
+        """The leaf of every token, end to end, each text's length, and its rare words."""
         found: list[int | None] = []
         sizes, rare = [], []
         for text in texts:
@@ -83,125 +143,108 @@ class FrequentWords:
             rare.append([w for w, i in zip(words, at, strict=True) if i is None] if None in at else [])
             found += at
             sizes.append(len(words))
-        index = np.array([-1 if i is None else i for i in found], np.int32)
-        classes = self.classes[index]
-        classes[index < 0] = [word_class(w) for words in rare for w in words]
-        return index, classes, np.array(sizes, np.int64), rare
-
-
-def previous_classes(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The classes one, two and three tokens back; class 0 stands before a text's first word."""
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.stack([np.where(place >= k, np.roll(classes, k), 0).astype(np.int64) for k in (1, 2, 3)])
-
+        leaves = np.array([-1 if i is None else i for i in found], np.int64)
+        leaves[leaves < 0] = [len(self.words) + word_class(w) for words in rare for w in words]
+        return leaves, np.array(sizes, np.int64), rare
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Well spread 32-bit hashes of integers."""
+    x = values.astype(np.uint32) * np.uint32(0x9E3779B1)
+    x ^= x >> np.uint32(15)
+    x *= np.uint32(0x85EBCA77)
+    return x ^ (x >> np.uint32(13))
+
+
+def context_keys(leaves: np.ndarray, sizes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """For each kind of feature, a hash of every token's context; nothing stands before a text's first word."""
+    place = np.arange(len(leaves)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    back = [np.where(place >= k, np.roll(leaves, k), -1) for k in (1, 2)]
+    ending = [np.where(b >= 0, classes[b], CLASSES) for b in back]
+    return np.stack([*map(_mixed, back), _mixed(ending[0]), _mixed(ending[0] * (CLASSES + 1) + ending[1])])
+
+
+def _chunks(choices: Choices, weights: np.ndarray, leaves: np.ndarray, keys: np.ndarray
+            ) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """For some tokens at a time: where their choices start, table slots by kind, sides taken, and log-odds."""
+    parts = weights.reshape(KINDS, -1)
+    slots_of_kind = np.uint64(parts.shape[1])
+    for first in range(0, len(leaves), CHUNK_TOKENS):
+        some = slice(first, first + CHUNK_TOKENS)
+        n = choices.sizes[leaves[some]]
+        begins = np.cumsum(n) - n
+        at = np.arange(n.sum()) + np.repeat(choices.starts[leaves[some]] - begins, n)
+        nodes = choices.nodes.take(at)
+        hashes, odds, slots = choices.hashes.take(nodes), choices.odds.take(nodes), []
+        for part, key in zip(parts, keys, strict=True):
+            hashed = np.repeat(key[some], n)
+            hashed ^= hashes
+            hashed *= np.uint32(0xC2B2AE3D)
+            # The hash's share of the table, which may have any size.
+            slots.append((hashed * slots_of_kind >> np.uint64(32)).astype(np.int64))
+            odds += part.take(slots[-1])
+        yield some, begins, slots, choices.sides.take(at), odds
+
+
+def token_log10(known: FrequentWords, weights: np.ndarray, leaves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """log10 probability of each token's leaf, given the tokens before it."""
+    out = np.zeros(len(leaves))
+    keys = context_keys(leaves, sizes, known.classes)
+    for some, begins, _, side, odds in _chunks(known.choices, weights, leaves, keys):
+        np.negative(odds, out=odds, where=side)
+        np.clip(odds, -80, 80, out=odds)
+        out[some] = np.add.reduceat(np.log(1 + np.exp(odds)), begins) / -np.log(10)
+    return out
 
-def context_features(back: np.ndarray) -> np.ndarray:
-    """The four feature rows of each context."""
-    pair = (back[0] * 0x9E3779B1 + back[1] * 0x85EBCA77 >> 7) % PAIRS
-    return np.stack([back[0], CLASSES + back[1], 2 * CLASSES + back[2], 3 * CLASSES + pair])
 
+def add_gradients(known: FrequentWords, weights: np.ndarray, leaves: np.ndarray, sizes: np.ndarray,
+                  sums: np.ndarray) -> None:
+    """Add each weight's slope and curvature over the given tokens to the two rows of ``sums``."""
+    slopes, curves = sums.reshape(2, KINDS, -1)
+    keys = context_keys(leaves, sizes, known.classes)
+    for _, _, slots, side, odds in _chunks(known.choices, weights, leaves, keys):
+        chance = 1 / (1 + np.exp(-odds))
+        error, curve = chance - side, chance * (1 - chance)
+        for kind, slot in enumerate(slots):
+            np.add.at(slopes[kind], slot, error)
+            np.add.at(curves[kind], slot, curve)
 
-def class_log10(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """log10 probability of each token's class in its context."""
-    out = np.empty(len(classes))
-    for i in range(0, len(classes), SCORED_TOKENS):
-        odds, y = _odds(weights, bias, features[:, i:i + SCORED_TOKENS]), classes[i:i + SCORED_TOKENS]
-        out[i:i + SCORED_TOKENS] = np.log10(odds[np.arange(len(y)), y] / odds.sum(axis=1))
-    return out
 
-
-def _odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    total = weights[features[0]]
-    for row in features[1:]:
-        total += weights[row]
-    total += bias
-    total -= total.max(axis=1, keepdims=True)
-    return np.exp(total, out=total)
-
-
-def train_on(weights: np.ndarray, bias: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> None:
-    """One pass over all tokens given; tokens with equal contexts share one softmax."""
-    back = previous_classes(classes, sizes)
-    key = ((back[0] * CLASSES + back[1]) * CLASSES + back[2]) * CLASSES + classes
-    key, n = np.unique(key, return_counts=True)
-    context, of_key = np.unique(key // CLASSES, return_inverse=True)
-    # In random order, so that a batch holds contexts of all kinds.
-    place = np.random.default_rng(len(context)).permutation(len(context))
-    by_place = np.argsort(place[of_key], kind="stable")
-    row, label, n = place[of_key][by_place], (key % CLASSES)[by_place], n[by_place]
-    shuffled = np.empty_like(context)
-    shuffled[place] = context
-    features = context_features(np.stack([shuffled // CLASSES ** k % CLASSES for k in (2, 1, 0)]))
-    for first in range(0, len(context), BATCH_CONTEXTS):
-        a, b = np.searchsorted(row, (first, first + BATCH_CONTEXTS))
-        seen = np.zeros((min(BATCH_CONTEXTS, len(context) - first), CLASSES), "f4")
-        seen[row[a:b] - first, label[a:b]] = n[a:b]
-        gradient_step(weights, bias, features[:, first:first + BATCH_CONTEXTS], seen)
-
-
-def gradient_step(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, seen: np.ndarray) -> None:
-    """One update of the touched feature rows, each scaled by its tokens in the batch.
-
-    ``seen`` has a row per context: how often each class followed it.
-    """
-    tokens = seen.sum(axis=1)
-    error = _odds(weights, bias, features)
-    error *= (tokens / error.sum(axis=1))[:, None]
-    error -= seen
-    for row in features:
-        order = np.argsort(row, kind="stable")
-        rows, first = np.unique(row[order], return_index=True)
-        n = np.add.reduceat(tokens[order], first)
-        weights[rows] -= STEP * np.add.reduceat(error[order], first) / np.sqrt(n * (n + 20))[:, None]
-
-
-def _train_part(vocabulary, weights, bias):
+def _gradients(vocabulary, weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, own, tokens = vocabulary.value, weights.value.copy(), 0
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        waiting = 0
+        known, table = vocabulary.value, weights.value
+        sums = np.zeros((2, len(table)), "f4")
         for batch in batches:
             texts = texts_of(batch, "text")
             for i in range(0, len(texts), 256):
-                _, classes, sizes, _ = known.lookup(texts[i:i + 256])
-                held.append((classes, sizes))
-                waiting += len(classes)
-                if waiting >= PASS_TOKENS:
-                    train_on(own, bias, *map(np.concatenate, zip(*held, strict=True)))
-                    tokens, waiting, held = tokens + waiting, 0, []
-        if held:
-            train_on(own, bias, *map(np.concatenate, zip(*held, strict=True)))
-            tokens += waiting
-        if tokens:
-            blocks = np.array_split(own, FEATURES // CLASSES)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(blocks)), pa.int32()), pa.array([tokens] * len(blocks), pa.int64()),
-                 pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "tokens", "weights"])
+                leaves, sizes, _ = known.lookup(texts[i:i + 256])
+                add_gradients(known, table, leaves, sizes, sums)
+        if sums[1].any():
+            for block in range(len(table) // BLOCK_SLOTS):
+                part = sums[:, block * BLOCK_SLOTS:(block + 1) * BLOCK_SLOTS]
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(part / SCALE).astype("f2").tobytes()], pa.binary())],
+                                                 ["block", "sums"])
     return run
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mean of each block over all partitions, weighted by tokens, one partition's block at a time."""
-    sums: dict[int, list] = {}
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's sums over all tasks, one task's block at a time, as the change of its weights."""
+    totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, tokens, values in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            total = sums.setdefault(block, [0, 0.0])
-            total[0] += tokens
-            total[1] = total[1] + tokens * np.frombuffer(values, "f4").astype(float)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(sums), pa.int32()), pa.array([t for t, _ in sums.values()], pa.int64()),
-         pa.array([(x / t).astype("f4").tobytes() for t, x in sums.values()], pa.binary())],
-        ["block", "tokens", "weights"])
+        for block, sums in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            totals[block] = totals.get(block, 0.0) + np.frombuffer(sums, "f2").astype(float) * SCALE
+    changes = [-STEP * slope / (curve + PULL) for slope, curve in (t.reshape(2, -1) for t in totals.values())]
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()),
+                                      pa.array([c.astype("f4").tobytes() for c in changes], pa.binary())], ["block", "sums"])
 
 
 @dataclass
 class MaxentModel:
-    """Word counts of the corpus and the trained class weights."""
+    """Word counts of the corpus and the trained weights."""
 
     counts: DataFrame  # word, n, class: every distinct training token
     frequent: FrequentWords
     weights: np.ndarray
-    bias: np.ndarray
     tokens: int
     words: int
 
@@ -220,17 +263,16 @@ def train(docs: DataFrame, text_column: str = "text", frequent_words: int = FREQ
     top = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     frequent = FrequentWords(top.column("word").to_pylist(), top.column("n").to_numpy(), class_tokens, class_words)
     shared = spark.sparkContext.broadcast(frequent)
-    bias = np.log((class_tokens + 1) / (class_tokens + 1).sum()).astype("f4")
-    weights = np.zeros((FEATURES, CLASSES), "f4")
+    wanted = int(class_tokens.sum()) // TOKENS_PER_SLOT // LEAST_SLOTS * LEAST_SLOTS
+    weights = np.zeros(min(MOST_SLOTS, max(LEAST_SLOTS, wanted)), "f4")
     for k in range(rounds):
-        part = texts.where(F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(rounds)) == k)
-        trained = part.mapInArrow(_train_part(shared, spark.sparkContext.broadcast(weights), bias),
-                                  "block int, tokens bigint, weights binary")
-        means = trained.repartition("block").mapInArrow(_average, trained.schema).toArrow()
-        if means.num_rows:
-            blocks = dict(zip(means.column("block").to_pylist(), means.column("weights").to_pylist(), strict=True))
-            weights = np.frombuffer(b"".join(blocks[b] for b in sorted(blocks)), "f4").reshape(FEATURES, CLASSES)
-    return MaxentModel(counts, frequent, weights, bias, int(class_tokens.sum()), int(class_words.sum()))
+        part = texts.where(F.pmod(F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")), F.lit(rounds)) == k)
+        sums = part.mapInArrow(_gradients(shared, spark.sparkContext.broadcast(weights)), "block int, sums binary")
+        changes = sums.repartition("block").mapInArrow(_add_blocks, sums.schema).toArrow()
+        weights = weights.copy()
+        for block, change in zip(changes.column("block").to_pylist(), changes.column("sums").to_pylist(), strict=True):
+            weights[block * BLOCK_SLOTS:(block + 1) * BLOCK_SLOTS] += np.frombuffer(change, "f4")
+    return MaxentModel(counts, frequent, weights, int(class_tokens.sum()), int(class_words.sum()))
 
 
 def score(docs: DataFrame, model: MaxentModel, text_column: str = "text",
@@ -243,29 +285,28 @@ def score(docs: DataFrame, model: MaxentModel, text_column: str = "text",
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(model.frequent)
-    weights, bias = spark.sparkContext.broadcast(model.weights), model.bias
+    weights = spark.sparkContext.broadcast(model.weights)
 
     def prepare():
         known = vocabulary.value
-        within = np.log10(known.class_tokens + known.class_words + 1)
 
         def compute(texts: list[bytes]):
-            sizes, seen, counts, classes, rare = [], [], [], [], []
+            sizes, seen, counts, chances, rare = [], [], [], [], []
             for i in range(0, len(texts), 256):
-                index, cls, n, unseen = known.lookup(texts[i:i + 256])
+                leaves, n, unseen = known.lookup(texts[i:i + 256])
                 first = np.cumsum(n) - n
-                by_class = class_log10(weights.value, bias, context_features(previous_classes(cls, n)), cls) - within[cls]
+                chance = token_log10(known, weights.value, leaves, n) - known.log_rest[leaves]
                 sizes += n.tolist()
-                seen += np.add.reduceat((index >= 0).astype(np.int64), first).tolist()
-                counts += np.add.reduceat(known.log_counts[index], first).tolist()
-                classes += np.add.reduceat(by_class, first).tolist()
+                seen += np.add.reduceat((leaves < len(known.words)).astype(np.int64), first).tolist()
+                counts += np.add.reduceat(known.log_counts[leaves], first).tolist()
+                chances += np.add.reduceat(chance, first).tolist()
                 rare += unseen
-            return sizes, seen, counts, classes, rare
+            return sizes, seen, counts, chances, rare
         return compute
 
     names = {"n_tokens", "n_known", "base_score", "lm_score"}
     kept = [c for c in (docs.columns if carry is None else carry) if c.lower() not in names]
-    new = [("_tokens", "bigint"), ("_seen", "bigint"), ("_counts", "double"), ("_classes", "double"),
+    new = [("_tokens", "bigint"), ("_seen", "bigint"), ("_counts", "double"), ("_chances", "double"),
            ("_rare", "array<binary>")]
     rows = stored(append_columns(docs, text_column, new, prepare).select(*kept, *[name for name, _ in new])
                   .withColumn("_row", F.monotonically_increasing_id()), "lm-rows")
@@ -273,14 +314,14 @@ def score(docs: DataFrame, model: MaxentModel, text_column: str = "text",
     # An inner join: words that training never saw add nothing to either sum.
     joined = unseen.join(model.counts.select("word", "n"), "word").groupBy("_row").agg(
         F.count(F.lit(1)).alias("_more_seen"), F.sum(F.log10(F.col("n") + 1)).alias("_more_counts"))
-    counts = F.col("_counts") + F.coalesce("_more_counts", F.lit(0.0))
+    more = F.coalesce("_more_counts", F.lit(0.0))
     every = np.log10(float(model.tokens + model.words + 1))
     return rows.join(joined, "_row", "left").select(
         *kept,
         F.col("_tokens").alias("n_tokens"),
         (F.col("_seen") + F.coalesce("_more_seen", F.lit(0))).alias("n_known"),
-        (counts - F.col("_tokens") * F.lit(float(every))).alias("base_score"),
-        (counts + F.col("_classes")).alias("lm_score"))
+        (F.col("_counts") + more - F.col("_tokens") * F.lit(float(every))).alias("base_score"),
+        (F.col("_chances") + more).alias("lm_score"))
 
 
 def held_out(id_column: str = "doc_id") -> Column:

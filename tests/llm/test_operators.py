@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
@@ -238,14 +239,26 @@ def test_language_model(spark, docs):
         assert r.lm_score < 0 and (r.doc_id != 99 or r.lm_score > r.base_score)
 
 
-def test_class_probabilities_sum_to_one():
+def test_word_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
-    weights = rng.normal(size=(maxent.FEATURES, maxent.CLASSES)).astype("f4")
-    features = maxent.context_features(np.full((3, maxent.CLASSES), 5))
-    every = maxent.class_log10(weights, np.zeros(maxent.CLASSES, "f4"), features, np.arange(maxent.CLASSES))
+    words = [b"w%d" % k for k in range(500)]
+    known = maxent.FrequentWords(words, rng.integers(1, 900, 500), np.full(maxent.CLASSES, 9000), np.full(maxent.CLASSES, 90))
+    weights = rng.normal(size=maxent.LEAST_SLOTS).astype("f4")
+    leaves = np.column_stack([np.full(628, 5), np.full(628, 9), np.arange(628)]).ravel()
+    every = maxent.token_log10(known, weights, leaves, np.full(628, 3))[2::3]
     assert (10 ** every).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_words_depend_on_the_words_before(spark):
+    # 'xaal' and 'ybal' are equally frequent, and their endings give them one class.
+    rows = [("one two xaal",), ("six two ybal",), ("one ten ybal",), ("six ten xaal",)] * 60
+    model = maxent.train(spark.createDataFrame(rows, "text string"), rounds=1)
+    asked = spark.createDataFrame([(t,) for t in ("one two xaal", "one two ybal", "six ten ybal", "six ten xaal")], "text string")
+    likely, not_first, not_last, last = [r.lm_score for r in maxent.score(asked, model).orderBy(
+        F.expr("array_position(array('one two xaal', 'one two ybal', 'six ten ybal', 'six ten xaal'), text)")).collect()]
+    assert likely > not_first + 0.1 and last > not_last + 0.1
+
+
 # Invented addresses and numbers, plain and disguised.
 @pytest.mark.parametrize("text,plain,hidden", [
     ("mail a.b@x.example.com, or +1 (202) 555-0147", ["email", "phone"], []),
