@@ -5,7 +5,7 @@ Every quoted passage is normalised and hashed, whole and also by pairs of lines
 single lines, and joined to the earlier message of the same mailbox that wrote it.
 What the fewest messages wrote decides which one is replied to, so a line that
 recurs in the mailbox counts only where nothing rarer is quoted.  Following these links gives each message's thread, and the
-quotes can be dropped, because the messages they repeat stand before them.
+quotes that were found can be dropped, because the messages they repeat stand before them.
 
 Everything here is DataFrame operations.
 """
@@ -28,11 +28,11 @@ def _plain(line: Column) -> Column:
 
 
 def split_quotes(text: Column) -> Column:
-    """A text's lines as structs: ``level`` (0 for own words), ``line`` without its quote marks."""
+    """A text's lines as structs: ``level`` (0 for own words), ``line`` without its quote marks, ``raw`` with them."""
     def parse(line: Column) -> Column:
         marks = F.regexp_extract(line, QUOTE_MARKS, 0)
         return F.struct(F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
-                        F.regexp_replace(line, QUOTE_MARKS, "").alias("line"))
+                        F.regexp_replace(line, QUOTE_MARKS, "").alias("line"), line.alias("raw"))
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
@@ -81,10 +81,24 @@ def _writers(own: DataFrame, quoted: DataFrame) -> DataFrame:
            .withColumn("far", F.max("last").over(earlier)).withColumn("n_far", F.sum("n").over(earlier))
            .drop("last", "n"))
     return (near.join(far, [*line, "block"]).withColumn("wrote", F.coalesce("near", "far")).where("wrote IS NOT NULL")
-            .select("box", "turn", "level", "whole", "wrote", "size",
+            .select("box", "turn", "level", "whole", "wrote", "size", "hash",
                     (F.col("n_near") + F.coalesce("n_far", F.lit(0))).alias("writers")))
 
 
+def _own_text(lines: Column, found: Column) -> Column:
+    """A message without the quoted lines in ``found`` (hashes), and without introductions directly before them."""
+    def is_found(line: Column) -> Column:
+        blank = (F.trim(line["line"]) == "") & (F.size(found) > 0)
+        return (line["level"] > 0) & (blank | F.array_contains(found, F.unhex(F.sha2(_plain(line["line"]), 256))))
+
+    marked = F.transform(lines, lambda l: F.struct(l["raw"].alias("raw"), l["line"].alias("line"), is_found(l).alias("found")))
+
+    def stays(line: Column, i: Column) -> Column:
+        introduces = line["line"].rlike(ATTRIBUTION) & F.coalesce(F.get(marked, i + 1)["found"], F.lit(False))
+        return ~(line["found"] | introduces)
+    return F.trim(F.array_join(F.transform(F.filter(marked, stays), lambda l: l["raw"]), "\n"))
+
+
 def _threads(parents: DataFrame) -> DataFrame:
     """Follow the links to each thread's first message, doubling the distance in every step.
 
@@ -110,8 +124,8 @@ def link_replies(messages: DataFrame, box_column: str = "conv_id", turn_column:
     """Replace quotes by links, and order the messages by thread.
 
     ``box_column`` names the mailbox or channel, ``turn_column`` the order in it.
-    Returns every input row with its quotes and attribution lines removed from the
-    text, and with ``reply_to`` (the turn of the message it answers, NULL if
+    Returns every input row without the quoted lines that an earlier message of the mailbox wrote, and
+    without the introduction directly before them; all other text stays, marks included.  It adds ``reply_to`` (the turn of the message it answers, NULL if
     none was found), ``thread`` (the turn of the thread's first message) and ``depth`` (links
     from there).  In the returned order a message always follows the one it
     answers.  Passages that the fewest earlier messages wrote decide, whole ones first; of
@@ -131,13 +145,15 @@ def link_replies(messages: DataFrame, box_column: str = "conv_id", turn_column:
                 .agg(F.max(F.length("p.text")).alias("size")))
     passages = stored(passages, "quoted-passages")
     votes = (_writers(passages.where("level = 0"), passages.where("level > 0"))
-             .groupBy("box", "turn", "level", "writers", "whole", "wrote").agg(F.sum("size").alias("size")))
+             .groupBy("box", "turn", "level", "writers", "whole", "wrote").agg(F.sum("size").alias("size"), F.collect_set("hash").alias("hashes")))
     best = votes.groupBy("box", "turn").agg(F.max(F.struct(
-        -F.col("level"), -F.col("writers"), "whole", "size", "wrote")).getField("wrote").alias("reply_to"))
+        -F.col("level"), -F.col("writers"), "whole", "size", "wrote")).getField("wrote").alias("reply_to"),
+        F.flatten(F.collect_list("hashes")).alias("found"))
+    best = stored(best, "quoted-originals")
     turns = keys.select("box", "turn").where("box IS NOT NULL AND turn IS NOT NULL").distinct()
-    threads = _threads(turns.join(best, ["box", "turn"], "left"))
-    own = F.filter("_lines", lambda l: (l["level"] == 0) & ~l["line"].rlike(ATTRIBUTION))
-    text = F.trim(F.array_join(F.transform(own, lambda l: l["line"]), "\n"))
+    threads = _threads(turns.join(best.drop("found"), ["box", "turn"], "left"))
+    threads = threads.join(best.select("box", "turn", "found"), ["box", "turn"], "left")
+    text = _own_text(F.col("_lines"), F.coalesce("found", F.array().cast("array<binary>")))
     linked = rows.join(threads, (rows[box_column] == threads["box"]) & (rows[turn_column] == threads["turn"]), "left")
     # Sorting reads its input twice, so it is stored first.
     done = stored(linked.select(

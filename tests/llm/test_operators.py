@@ -319,10 +319,18 @@ def test_replies_are_linked(spark):
     found = quotes.link_replies(spark.createDataFrame(rows, "conv_id string, turn long, text string")).collect()
     assert {(r.conv_id, r.turn): (r.text, r.reply_to, r.thread, r.depth) for r in found} == {
         ("m", 0): ("Shall we meet?\nAt noon.", None, 0, 0), ("m", 1): ("Yes.", 0, 0, 1), ("m", 2): ("Good.", 1, 0, 2),
-        ("m", 5000): ("Too late.", 0, 0, 1), ("m", 3): ("Hm", None, 3, 0), ("n", 1): ("What?", None, 1, 0),
+        ("m", 5000): ("Too late.", 0, 0, 1), ("m", 3): ("> never written\nHm", None, 3, 0), ("n", 1): ("> At noon.\nWhat?", None, 1, 0),
         ("n", None): ("x", None, None, None), ("m", 4): ("", None, 4, 0)}
 
 
+def test_own_text_stays(spark):
+    # Made-up messages: code with prompts, a quote from elsewhere, and introductions without a quote.
+    own = "On this subject Orwell wrote:\nA lot.\n>>> import math\n> from a book"
+    rows = [("m", 0, "Which module?"), ("m", 1, f"On Monday, Ann wrote:\n> Which module?\n>\n{own}")]
+    found = quotes.link_replies(spark.createDataFrame(rows, "conv_id string, turn long, text string")).collect()
+    assert [(r.turn, r.reply_to, r.text) for r in found] == [(0, None, "Which module?"), (1, 0, own)]
+
+
 def test_recurring_lines_do_not_decide(spark):
     # Made-up messages that share a long line.
     same = "This message was sent by the help desk, please do not answer it directly."
