@@ -6,18 +6,24 @@ streamed through it; after each word the automaton's state gives the longest
 run ending there that some item contains.  Where that run reaches the window
 length, its words are hits.  Items shorter than the window count when they
 occur whole.
+
+A large benchmark is dealt to several automata of bounded size.  Tasks build them; the
+documents pass one after the other, and what each one finds is merged by document.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.llm.batches import append_columns, read_documents
+from sylva.llm.batches import append_columns, read_documents, stored, texts_of
+from sylva.llm.exact_dedup import whole_runs
 
 WINDOW = 13
 MAX_SHARE = 20  # contaminated when at least one word in so many is a hit
@@ -56,16 +62,19 @@ class ItemAutomaton:
                 for word in run:
                     state = self._extend(state, word)
         self.shortest = min((min(len(run), window) for _, run in runs), default=window)
-        # Which items a state stands for: (length that must have matched, item).
-        self.items: dict[int, list[tuple[int, str]]] = {}
+        at_state: dict[int, dict[int, dict[str, None]]] = {}
         for item, run in runs:
             need, state, size = min(len(run), window), 0, 0
             for word in run:
                 state, size = self.advance(state, size, word)
                 if size >= need:
-                    at = self._suffix(state, need)
-                    if (need, item) not in self.items.setdefault(at, []):
-                        self.items[at].append((need, item))
+                    at_state.setdefault(self._suffix(state, need), {}).setdefault(need, {})[item] = None
+        # Which items a state stands for: (length that must have matched, number of their list).
+        # The windows of a passage that many items share have one list.
+        numbers: dict[tuple[str, ...], int] = {}
+        self.items = {state: [(need, numbers.setdefault(tuple(items), len(numbers))) for need, items in found.items()]
+                      for state, found in at_state.items()}
+        self.lists = list(numbers)
 
     def _extend(self, last: int, word: int) -> int:
         known = self.step[last].get(word)
@@ -117,7 +126,7 @@ class ItemAutomaton:
         """Maximal spans of hit words, as word positions, and the items behind them."""
         ids = list(map(self.word_ids.get, words))
         spans: list[tuple[int, int]] = []
-        items: set[str] = set()
+        lists: set[int] = set()
         begin, end = 0, len(ids)
         while begin < end:
             # Only a stretch of known words that is long enough can hold a window.
@@ -138,15 +147,15 @@ class ItemAutomaton:
                 state, size = self.advance(state, size, ids[begin])
                 begin += 1
                 if size >= self.shortest:
-                    self._record(state, size, begin, spans, items)
-        return spans, items
+                    self._record(state, size, begin, spans, lists)
+        return spans, {item for k in lists for item in self.lists[k]}
 
-    def _record(self, state: int, size: int, end: int, spans: list[tuple[int, int]], items: set[str]) -> None:
+    def _record(self, state: int, size: int, end: int, spans: list[tuple[int, int]], lists: set[int]) -> None:
         longest = size if size >= self.window else 0
         while state > 0 and size >= self.shortest:
-            for need, item in self.items.get(state, ()):
+            for need, number in self.items.get(state, ()):
                 if need <= size:
-                    items.add(item)
+                    lists.add(number)
                     longest = max(longest, need)
             state = self.link[state]
             size = self.length[state]
@@ -157,9 +166,56 @@ class ItemAutomaton:
             spans.append((start, end))
 
 
+def _item_pieces(window: int, piece_words: int):
+    """Items as words; long ones in pieces that overlap so that no window is lost."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column("item").to_pylist(), texts_of(batch, "text"), strict=True):
+                words = words_of(text)
+                stops = range(0, max(1, len(words) - window + 1), piece_words)
+                pieces = [words[i:i + piece_words + window - 1] for i in stops] if words else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([item] * len(pieces), pa.string()), pa.array([b" ".join(x) for x in pieces], pa.binary()),
+                     pa.array([len(x) for x in pieces], pa.int64())], ["item", "words", "n"])
+    return run
+
+
+def _build_automata(window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, ("shard",)):
+            items = zip(table.column("item").to_pylist(), table.column("words").to_pylist(), strict=True)
+            built = pickle.dumps(ItemAutomaton(items, window), pickle.HIGHEST_PROTOCOL)
+            yield pa.RecordBatch.from_arrays([table.column("shard").slice(0, 1).combine_chunks(), pa.array([built])],
+                                             ["shard", "automaton"])
+    return run
+
+
+def item_automata(items: DataFrame, item_column: str = "item_id", text_column: str = "text",
+                  window: int = WINDOW, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """Compile benchmark items into automata of about ``shard_words`` words each, every one in a task of its own.
+
+    Returns a stored table of ``shard`` and ``automaton``; it has no rows if no item has words.
+    """
+    listed = items.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"),
+                          F.col(text_column).cast("binary").alias("text"))
+    pieces = stored(listed.mapInArrow(_item_pieces(window, max(1, shard_words // 4)), "item string, words binary, n bigint"),
+                    "benchmark-words")
+    shards = -(-(pieces.agg(F.sum("n")).first()[0] or 0) // shard_words) or 1
+    dealt = (pieces.select("item", "words").distinct()
+             .withColumn("shard", F.pmod(F.xxhash64("item", "words"), F.lit(shards)).cast("int"))
+             .repartition(shards, "shard").sortWithinPartitions("shard", "item"))
+    return stored(dealt.mapInArrow(_build_automata(window), "shard int, automaton binary"), "benchmark-automata")
+
+
+@lru_cache(maxsize=1)
+def _loaded(automaton: bytes) -> ItemAutomaton:
+    """One automaton per Python worker."""
+    return pickle.loads(automaton)
+
+
 def _match_texts(automaton):
     def prepare():
-        found = automaton.value
+        found = _loaded(automaton.value)
 
         def match(texts: list[bytes]):
             n_words, starts, ends, first_bytes, last_bytes, items = [], [], [], [], [], []
@@ -178,6 +234,9 @@ def _match_texts(automaton):
     return prepare
 
 
+_MATCHED = (("n_words", "bigint"), *((name, "array<int>") for name in SPAN_COLUMNS), ("item_ids", "array<string>"))
+
+
 def find_benchmark_text(docs: DataFrame, items: DataFrame, text_column: str = "text",
                         item_column: str = "item_id", item_text_column: str = "text",
                         window: int = WINDOW, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -185,58 +244,58 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text_column: str = "t
 
     New columns: ``n_words``, ``hit_starts`` and ``hit_ends`` (maximal spans of
     hit words), ``hit_byte_starts`` and ``hit_byte_ends`` (the same spans as UTF-8 byte offsets),
-    ``n_hit``, and ``item_ids`` (sorted as text).  A missing text has no words; items
+    ``n_hit``, and ``item_ids`` (sorted as text).  They replace columns of ``docs`` with these names.
+    A missing text has no words; items
     without words are never found; a missing item identifier is reported as an
-    empty string.  Nothing is shuffled.  A benchmark of more than ``shard_words`` words is split
-    into several automata that each document passes one after the other.
+    empty string.  A benchmark of up to ``shard_words`` words is one automaton, and no document is
+    shuffled.  A larger one has several: Spark's driver passes them on one at a time, and the documents are
+    joined once with all that was found.
     """
-    spark = docs.sparkSession
-    listed = items.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"),
-                          F.coalesce(F.col(item_text_column), F.lit("")).cast("binary").alias("text"))
-    shards: list[list[tuple[str, bytes]]] = [[]]
-    size = 0
-    for item, text in listed.distinct().toLocalIterator():
-        if size > shard_words:
-            shards.append([])
-            size = 0
-        shards[-1].append((item, bytes(text)))
-        size += len(words_of(bytes(text)))
-    new = (("n_words", "bigint"), *((name, "array<int>") for name in SPAN_COLUMNS), ("item_ids", "array<string>"))
-    found = docs
-    for k, shard in enumerate(shards):
-        automaton = spark.sparkContext.broadcast(ItemAutomaton(shard, window))
-        found = append_columns(found, text_column, [(f"_{k}_{name}", kind) for name, kind in new],
-                               _match_texts(automaton))
-    return _merge_shards(found, [c for c in docs.columns], len(shards))
-
-
-def _merge_shards(found: DataFrame, columns: list[str], n: int) -> DataFrame:
-    def spans(k: int):
-        return F.arrays_zip(*[F.col(f"_{k}_{name}").alias(c) for name, c in zip(SPAN_COLUMNS, "abcd", strict=True)])
+    automata = item_automata(items, item_column, item_text_column, window, shard_words)
+    shards = sorted(r[0] for r in automata.select("shard").collect())
+
+    def matched(df: DataFrame, shard: int | None) -> DataFrame:
+        # Bounded by shard_words, whatever the size of the benchmark.
+        row = automata.where(F.col("shard") == shard).first() if shard is not None else None
+        automaton = bytes(row["automaton"]) if row else pickle.dumps(ItemAutomaton([], window))
+        return append_columns(df, text_column, _MATCHED, _match_texts(df.sparkSession.sparkContext.broadcast(automaton)))
+
+    if len(shards) > 1:
+        found = _merge_shards(docs, text_column, shards, matched)
+    else:
+        found = matched(docs, shards[0] if shards else None)
+    hits = F.zip_with("hit_ends", "hit_starts", lambda b, a: b - a)
+    new = {"n_hit", *(name for name, _ in _MATCHED)}
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in new], "n_words", *SPAN_COLUMNS,
+                        F.aggregate(hits, F.lit(0).cast("long"), lambda s, x: s + x).alias("n_hit"), "item_ids")
+
+
+def _merge_shards(docs: DataFrame, text_column: str, shards: Sequence[int], matched) -> DataFrame:
+    """Match each automaton in a pass of its own and merge the spans by document."""
+    # Rows are stored so that their numbers stay the same in every pass.
+    rows = stored(docs.withColumn("_benchmark_row", F.monotonically_increasing_id()), "numbered-documents")
+    passes = [stored(matched(rows.select("_benchmark_row", text_column), k).drop(text_column)
+                     .where((F.size("hit_starts") > 0) | F.lit(k == shards[0])), "benchmark-hits") for k in shards]
 
     def join(done, x):
         """Append a span, or extend the last one where they touch."""
-        last = F.element_at(done, -1)
-        touches = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["b"] >= x["a"])
-        return F.when(touches, F.concat(
-            F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-            F.array(F.struct(last["a"].alias("a"), F.greatest(last["b"], x["b"]).alias("b"),
-                             last["c"].alias("c"), F.greatest(last["d"], x["d"]).alias("d"))))
-        ).otherwise(F.concat(done, F.array(x)))
-
-    new = {"n_words", "n_hit", *SPAN_COLUMNS, "item_ids"}
-    kept = [F.col(f"`{c}`") for c in columns if c.lower() not in new]
-    if n == 1:
-        *merged, items = (F.col(f"_0_{c}") for c in (*SPAN_COLUMNS, "item_ids"))
-    else:
-        every = F.array_sort(reduce(F.concat, [spans(k) for k in range(n)]))
-        found = found.withColumn("_spans", F.aggregate(every, F.slice(every, 1, 0), join))
-        merged = [F.col(f"_spans.{c}") for c in "abcd"]
-        items = F.array_sort(F.array_distinct(reduce(F.concat, [F.col(f"_{k}_item_ids") for k in range(n)])))
-    n_hit = F.aggregate(F.zip_with(merged[1], merged[0], lambda b, a: b - a), F.lit(0).cast("long"), lambda s, x: s + x)
-    return found.select(*kept, F.col("_0_n_words").alias("n_words"),
-                        *[c.alias(name) for c, name in zip(merged, SPAN_COLUMNS, strict=True)],
-                        n_hit.alias("n_hit"), items.alias("item_ids"))
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["a"].alias("a"), F.greatest(last["b"], x["b"]).alias("b"),
+                          last["c"].alias("c"), F.greatest(last["d"], x["d"]).alias("d"))
+        return F.when((F.size(done) > 0) & (last["b"] >= x["a"]),
+                      F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(x)))
+
+    spans = F.arrays_zip(*[F.col(name).alias(c) for name, c in zip(SPAN_COLUMNS, "abcd", strict=True)])
+    by_row = (reduce(DataFrame.unionByName, passes).groupBy("_benchmark_row")
+              .agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list(spans))).alias("every"),
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")))
+    merged = by_row.withColumn("spans", F.aggregate("every", F.slice("every", 1, 0), join)).select(
+        "_benchmark_row", "n_words", *[F.col(f"spans.{c}").alias(name) for c, name in zip("abcd", SPAN_COLUMNS, strict=True)],
+        "item_ids")
+    new = {"_benchmark_row", "n_hit", *(name for name, _ in _MATCHED)}
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in new]
+    return rows.select("_benchmark_row", *kept).join(merged, "_benchmark_row")
 
 
 def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit", max_share: int = MAX_SHARE):

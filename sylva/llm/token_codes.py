@@ -36,7 +36,8 @@ from sylva.session import new_run_dir
 END_ID = 2
 SEGMENT_TOKENS = 1 << 20
 _BLOCK = 512
-_SEGMENT = (("range", "int"), ("seq", "int"), ("doc_ids", "array<bigint>"),
+# Each segment also has ``doc_ids``, in the type of the identifiers.
+_SEGMENT = (("range", "int"), ("seq", "int"), ("range_tokens", "bigint"),
             ("doc_starts", "array<bigint>"), ("n_tokens", "bigint"), ("chunks", "array<binary>"),
             ("more", "array<binary>"), ("ranks", "array<binary>"))
 
@@ -150,28 +151,32 @@ def _encoder(tokenizer_json: bytes) -> ByteLevelEncoder:
 
 
 def _pack_range(tokenizer_json: bytes, id_column: str, text_column: str, end_id: int, segment_tokens: int):
-    def segment(at: int, seq: int, docs: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
+    def segment(at: int, seq: int, before: int, docs: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
         ids = np.concatenate([x for _, x in docs])
         codes = AddressableCodes.pack(ids)
         starts = np.cumsum([0, *[len(x) for _, x in docs]])[:-1].tolist()
-        row = (at, seq, [d for d, _ in docs], starts, len(ids), [c.tobytes() for c in codes.chunks],
+        row = (at, seq, before, starts, len(ids), [c.tobytes() for c in codes.chunks],
                [m.tobytes() for m in codes.more], [r.tobytes() for r in codes.ranks])
-        return pa.RecordBatch.from_arrays(arrays_of([[x] for x in row], _SEGMENT), [n for n, _ in _SEGMENT])
+        doc_ids = pa.array([[d for d, _ in docs]], pa.list_(id_type))
+        return pa.RecordBatch.from_arrays([*arrays_of([[x] for x in row], _SEGMENT), doc_ids],
+                                          [*[n for n, _ in _SEGMENT], "doc_ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
-        at, seq, docs, size = TaskContext.get().partitionId(), 0, [], 0
+        at, seq, before, docs, size = TaskContext.get().partitionId(), 0, 0, [], 0
+        id_type = pa.int64()
         end = np.array([end_id], "<u4")
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
-            ids = batch.column(batch.schema.get_field_index(id_column)).to_pylist()
-            for doc_id, text in zip(ids, texts_of(batch, text_column), strict=True):
+            ids = batch.column(batch.schema.get_field_index(id_column))
+            id_type = ids.type
+            for doc_id, text in zip(ids.to_pylist(), texts_of(batch, text_column), strict=True):
                 docs.append((doc_id, np.append(encoder.encode(text.decode("utf-8", "replace")), end)))
                 size += len(docs[-1][1])
                 if size >= segment_tokens:
-                    yield segment(at, seq, docs)
-                    seq, docs, size = seq + 1, [], 0
+                    yield segment(at, seq, before, docs, id_type)
+                    seq, before, docs, size = seq + 1, before + size, [], 0
         if docs:
-            yield segment(at, seq, docs)
+            yield segment(at, seq, before, docs, id_type)
 
     return run
 
@@ -183,51 +188,51 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_column
 
     Every document ends with ``end_id``.  A missing or empty text gives only
     that id.  Rows with a missing identifier come first; rows with equal
-    identifiers stay next to each other.  A segment closes at the first
+    identifiers stay next to each other.  Identifiers may be of any type that Spark can sort.  A segment closes at the first
     document end past ``segment_tokens`` ids.
     """
     ordered = (docs.select(id_column, text_column).repartitionByRange(id_column)
                .sortWithinPartitions(id_column))
     pack = _pack_range(file_bytes(tokenizer_path), id_column, text_column, end_id, segment_tokens)
-    ordered.mapInArrow(pack, struct_of(_SEGMENT)).write.option("compression", "zstd").parquet(path)
+    schema = struct_of(_SEGMENT).add("doc_ids", T.ArrayType(ordered.schema[id_column].dataType))
+    ordered.mapInArrow(pack, schema).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The segments in ``path``, each with ``first_token``: the ids in all segments before it."""
-    segments = spark.read.schema(struct_of(_SEGMENT)).parquet(path)
-    sizes = segments.select("range", "seq", "n_tokens")
-    # One total per range, so their running sum is small enough for the Spark driver.
-    totals = sorted(tuple(r) for r in sizes.groupBy("range").agg(F.sum("n_tokens")).collect())
+    segments = spark.read.parquet(path)
+    # Segments know the ids before them in their range, so only ranges are added up: one row each, few enough for
+    # Spark's driver and for every task.
+    totals = sorted(tuple(r) for r in segments.groupBy("range").agg(F.sum("n_tokens")).collect())
     before = np.cumsum([0, *[n for _, n in totals]]).tolist()
     offsets = spark.createDataFrame([(r, b) for (r, _), b in zip(totals, before, strict=False)],
                                     "range int, range_start long")
-    in_range = (sizes.groupBy("range").agg(F.sort_array(F.collect_list(F.struct("seq", "n_tokens"))).alias("s"))
-                .join(offsets, "range")
-                .select("range", "range_start", "s", F.posexplode("s"))
-                .select("range", F.col("col.seq").alias("seq"),
-                        (F.col("range_start") + F.aggregate(F.slice("s", F.lit(1), F.col("pos")), F.lit(0).cast("long"),
-                                                            lambda a, x: a + x["n_tokens"])).alias("first_token")))
-    return segments.join(in_range, ["range", "seq"])
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            codes = AddressableCodes(row["chunks"], row["more"], row["ranks"])
-            stops = [*row["doc_starts"][1:], len(codes)]
-            spans = list(zip(row["doc_starts"], stops, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()),
-                 pa.array([row["first_token"] + a for a, _ in spans], pa.int64()),
-                 pa.array([b - a for a, b in spans], pa.int64()),
-                 pa.array([zlib.crc32(codes.slice(a, b).tobytes()) for a, b in spans], pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-
-def token_file_digests(segments: DataFrame) -> DataFrame:
+    return (segments.join(F.broadcast(offsets), "range")
+            .withColumn("first_token", F.col("range_start") + F.col("range_tokens")).drop("range_start"))
+
+
+def _digests(id_column: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            id_type = batch.schema.field("doc_ids").type.value_type
+            for row in batch.to_pylist():
+                codes = AddressableCodes(row["chunks"], row["more"], row["ranks"])
+                stops = [*row["doc_starts"][1:], len(codes)]
+                spans = list(zip(row["doc_starts"], stops, strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["doc_ids"], id_type),
+                     pa.array([row["first_token"] + a for a, _ in spans], pa.int64()),
+                     pa.array([b - a for a, b in spans], pa.int64()),
+                     pa.array([zlib.crc32(codes.slice(a, b).tobytes()) for a, b in spans], pa.int64())],
+                    [id_column, "start", "n_tokens", "ids_crc32"])
+    return run
+
+
+def token_file_digests(segments: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Per stored document: where its ids start, how many there are, and their CRC-32."""
-    schema = T.StructType([T.StructField(n, T.LongType()) for n in ("doc_id", "start", "n_tokens", "ids_crc32")])
-    return segments.mapInArrow(_digests, schema)
+    schema = T.StructType([T.StructField(id_column, segments.schema["doc_ids"].dataType.elementType),
+                           *[T.StructField(n, T.LongType()) for n in ("start", "n_tokens", "ids_crc32")]])
+    return segments.mapInArrow(_digests(id_column), schema)
 
 
 def document_token_files(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None,

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -64,6 +65,22 @@ def test_one_text_over_many_ranges(spark):
     assert found.selectExpr("min(keep_id)", "max(keep_id)", "min(group_size)", "count_if(kept)").first() == (1, 1, 2000, 1)
 
 
+@pytest.mark.parametrize("keep,kept_id", [("smallest", "a"), ("largest", "c")])
+def test_copies_with_text_identifiers_in_many_parts(spark, keep, kept_id):
+    rows = [(x, "Hot text", 1) for x in ["a", "b", "c", None] * 300] + [("d", "other", 2)]
+    found = exact_dedup.exact_copies(spark.createDataFrame(rows, "doc_id string, text string, Group_Size int"),
+                                     keep=keep, carry=["Group_Size"], held_bytes=1)
+    groups = found.groupBy("keep_id", "group_size").agg(F.count("*"), F.count_if("kept")).collect()
+    assert {tuple(r) for r in groups} == {(kept_id, 1200, 1200, 1), ("d", 1, 1, 1)}
+
+
+def test_parts_of_a_long_run():
+    batches = pa.table({"k": [1, 1, 2, 2, 2, 2, 3]}).to_batches(max_chunksize=2)
+    assert [t.column("k").to_pylist() for t in exact_dedup.whole_runs(iter(batches), ["k"])] == [[1, 1], [2] * 4, [3]]
+    parts = [t.column("k").to_pylist() for t in exact_dedup.whole_runs(iter(batches), ["k"], 1)]
+    assert len(parts) > 3 and sum(parts, []) == [1, 1, 2, 2, 2, 2, 3]
+
+
 def brute_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
@@ -158,6 +175,25 @@ def test_character_map_and_offsets():
     assert (starts[a], ends[b - 1]) == (0, len(texts[2].encode())) and (np.diff(starts[a:b]) >= 0).all()
 
 
+def test_token_files_with_text_identifiers(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('id', lpad(id, 4, '0')) AS name", "repeat('word ', int(id % 7)) AS text")
+    token_codes.write_token_files(rows.repartition(5), str(tmp_path / "t"), model_file("byte_bpe_50k.json"), id_column="name",
+                                  segment_tokens=50)
+    segments = token_codes.read_token_files(spark, str(tmp_path / "t"))
+    assert "Exchange hashpartitioning" not in segments._jdf.queryExecution().executedPlan().toString()
+    found = token_codes.token_file_digests(segments, "name").orderBy("name").collect()
+    assert [r.name for r in found] == [f"id{i:04d}" for i in range(400)]
+    assert [r.start for r in found] == np.cumsum([0, *[r.n_tokens for r in found[:-1]]]).tolist()
+
+
+def test_many_items_with_one_passage():
+    passage = " ".join(f"w{k}" for k in range(40))
+    automaton = suffix_match.ItemAutomaton((f"item{i}", f"start{i} {passage} end{i}".encode()) for i in range(20_000))
+    assert len(automaton.lists) < 60_000  # not one for every item and window
+    spans, items = automaton.matches(f"x {passage} y".encode().split())
+    assert spans == [(1, 41)] and len(items) == 20_000
+
+
 @pytest.mark.parametrize("shard_words", [suffix_match.SHARD_WORDS, 20])
 def test_benchmark_text(spark, shard_words):
     rng = np.random.default_rng(3)
@@ -363,6 +399,16 @@ def test_empty_tables(spark, empty, tmp_path):
         assert result.count() == 0
 
 
+def test_pipeline_keeps_columns_named_like_results(spark, data_root):
+    names = ["toxicity", "Group_Size", "n_words", "keep_id", "item_ids", "_row", "fingerprint"]
+    rows = [(i, f"A quiet text about river number {i}, " + " ".join(f"w{i}x{k}" for k in range(30)), *[f"{n}{i}" for n in names])
+            for i in range(5)]
+    kept = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, os.path.join(data_root, "sf0.001"))
+    assert sorted(tuple(r) for r in kept.collect()) == rows
+
+
 def test_pipeline_stages(spark, docs, data_root):
     source = os.path.join(data_root, "sf0.001")
     kept = docs
