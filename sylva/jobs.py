@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sylva.plans import history, indicators, quality, reports, store, summed
+from sylva.plans import deliveries, history, indicators, quality, reports, store, summed
 from sylva.streaming import loss_files, loss_stream
 
 JOBS = {
@@ -70,6 +70,11 @@ JOBS = {
     "national_loss_summary": reports.national_loss_summary,
     "subnational_loss_summary": reports.subnational_loss_summary,
     "tree_cover_remaining": reports.tree_cover_remaining,
+    "loss_concentration": reports.loss_concentration,
+    "loss_emissions_by_boundary": reports.loss_emissions_by_boundary,
+    "loss_sum_audit": deliveries.loss_sum_audit,
+    "national_loss_as_known": deliveries.national_loss_as_known,
+    "place_profiles": store.place_profiles,
     "loss_year_over_year": reports.loss_year_over_year,
     "top_loss_districts": reports.top_loss_districts,
     "top_loss_countries": reports.top_loss_countries,

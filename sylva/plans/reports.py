@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sylva.functions import ratio, recode_threshold
 from sylva.operators import thresholds as th
+from sylva.operators.quality import emission_factors
 from sylva.operators.ranking import previous_year, top_k_per_group
 from sylva.plans.common import tables
 
@@ -163,6 +164,70 @@ FROM prev
 """
 
 
+def loss_concentration(spark: SparkSession, source_dir: str,
+                       thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The fewest regions that together hold at least half of a country's loss, per threshold."""
+    (raw_loss,) = tables(spark, source_dir, "raw_loss")
+    areas = th.threshold_sums(raw_loss.where("adm1 IS NOT NULL"), ("iso", "adm1"), "thresh", {"area": "area_raw"},
+                              thresholds, inclusive=False, key_names=("adm0", "adm1")).where("area > 0")
+    # From here on there is one row per region and threshold.
+    country = Window.partitionBy("adm0", "tcd")
+    largest_first = country.orderBy(F.desc("area"), "adm1")
+    before = F.coalesce(F.sum("area").over(largest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    placed = areas.select("adm0", "tcd", "adm1", "area", F.row_number().over(largest_first).alias("place"),
+                          F.sum("area").over(country).alias("total"), before.alias("before"))
+    leads = F.col("before") < F.col("total") * (0.5 - 1e-9)
+    return placed.groupBy("adm0", "tcd").agg(
+        F.count(F.lit(1)).alias("n_regions"), F.max("total").alias("total_area"), F.count_if(leads).alias("n_half"),
+        (F.sum(F.when(leads, F.col("area"))) / F.max("total")).alias("half_share"),
+        F.array_sort(F.collect_list(F.when(leads, F.struct("place", "adm1")))).getField("adm1").alias("regions"))
+
+
+LOSS_CONCENTRATION_SQL = """
+WITH region AS (
+  SELECT l.iso AS adm0, t.tcd, l.adm1, sum(l.area_raw) AS area
+  FROM raw_loss l JOIN (VALUES (10), (15), (20), (25), (30), (50), (75)) AS t(tcd) ON l.thresh > t.tcd
+  WHERE l.adm1 IS NOT NULL GROUP BY l.iso, t.tcd, l.adm1 HAVING sum(l.area_raw) > 0),
+run AS (
+  SELECT *, sum(area) OVER (PARTITION BY adm0, tcd) AS total,
+         sum(area) OVER (PARTITION BY adm0, tcd ORDER BY area DESC, adm1 ROWS UNBOUNDED PRECEDING) - area AS before
+  FROM region)
+SELECT adm0, tcd, count(*) AS n_regions, CAST(max(total) AS DOUBLE) AS total_area,
+       count(*) FILTER (before < total * (0.5 - 1e-9)) AS n_half,
+       CAST(sum(area) FILTER (before < total * (0.5 - 1e-9)) / max(total) AS DOUBLE) AS half_share,
+       list(adm1 ORDER BY area DESC, adm1) FILTER (before < total * (0.5 - 1e-9)) AS regions
+FROM run GROUP BY adm0, tcd
+"""
+
+
+def loss_emissions_by_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly loss emissions inside each boundary overlay.
+
+    Overlays report areas only; their emissions follow from the country's emissions
+    per hectare in the same density class.
+    """
+    year_values, raw_loss = tables(spark, source_dir, "year_values", "raw_loss")
+    factors = emission_factors(raw_loss.withColumn("thresh", recode_threshold("thresh"))).select(
+        F.col("iso").alias("_iso"), F.col("thresh").alias("_thresh"), F.col("factor").alias("emissions_per_ha"))
+    areas = (year_values.groupBy("iso", recode_threshold("thresh").alias("thresh"), "year", "boundary_name")
+             .agg(F.sum("area_ha").alias("area_ha")))
+    return (areas.join(factors, (F.col("iso") == F.col("_iso")) & (F.col("thresh") == F.col("_thresh")), "left")
+            .select("iso", "thresh", "year", "boundary_name", "area_ha", "emissions_per_ha",
+                    (F.col("area_ha") * F.col("emissions_per_ha")).alias("emissions")))
+
+
+LOSS_EMISSIONS_BY_BOUNDARY_SQL = """
+WITH factor AS (
+  SELECT iso, CASE WHEN thresh = 0 THEN 1 ELSE thresh END AS thresh, sum(emissions_raw) / sum(area_raw) AS per_ha
+  FROM raw_loss WHERE area_raw > 0 AND emissions_raw >= 0 GROUP BY ALL),
+area AS (
+  SELECT iso, CASE WHEN thresh = 0 THEN 1 ELSE thresh END AS thresh, year, boundary_name, sum(area_ha) AS area_ha
+  FROM year_values GROUP BY ALL)
+SELECT a.iso, a.thresh, a.year, a.boundary_name, a.area_ha, f.per_ha AS emissions_per_ha, a.area_ha * f.per_ha AS emissions
+FROM area a LEFT JOIN factor f ON a.iso = f.iso AND a.thresh = f.thresh
+"""
+
+
 def loss_year_over_year(spark: SparkSession, source_dir: str,
                         thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
     """Change in each country's loss from the previous year, per threshold."""

@@ -258,3 +258,22 @@ INDICATOR_STORE_REPLACE_SQL = (
     "WITH fresh AS (" + ind.ALL_INDICATORS_SQL + ")\n"
     "SELECT * FROM indicator_store WHERE indicator_id NOT IN (SELECT indicator_id FROM fresh)\n"
     "UNION ALL\nSELECT * FROM fresh")
+
+
+def place_profiles(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the long table as JSON, one record per place, boundary and threshold with every indicator's series.
+
+    Rows whose region key ends in 'None' name no region and are left out.
+    """
+    (rows,) = tables(spark, source_dir, "indicator_store")
+    names = rows.groupBy("iso").agg(F.max("admin0_name").alias("admin0_name"))
+    place = ("iso", "iso_and_subnat", "boundary", "thresh")
+    values = (rows.where(F.col("iso_and_subnat") != F.concat("iso", F.lit("None")))
+              .groupBy(*place, "indicator_id", "year").agg(F.max("value").alias("value")))
+    # A place has one point per indicator and year, so its record stays small.
+    series = values.groupBy(*place, "indicator_id").agg(F.array_sort(F.collect_list(F.struct("year", "value"))).alias("points"))
+    records = series.groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("indicator_id", "points"))).alias("series"))
+    profiles = records.join(names, "iso").select(*place, "admin0_name", "series")
+    path = f"{output_dir(spark, out_dir, 'place-profiles')}/place_profiles"
+    profiles.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(profiles.schema).json(path)
