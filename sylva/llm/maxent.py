@@ -12,6 +12,7 @@ adds weights for the previous word, the word two back (a skip), and the endings
 the previous word and of both.  The weights lie in a hashed table
 whose size follows the corpus.  They are trained by gradient updates: each task
 sums the gradients of its texts, and Spark adds them up by blocks of the table.
+A task sends a whole table of sums, so it reads enough texts to be worth one.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from __future__ import annotations
 import heapq
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,14 @@ KINDS = 4  # of features, each with its own part of the weight table
 TOKENS_PER_SLOT = 32  # training tokens for each weight, which sets the table's size
 LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 22  # a multiple of the least; the most fits into every Python worker
 BLOCK_SLOTS = 1 << 14  # gradients are summed by blocks
+TOKENS_PER_SUM = 2  # training tokens that a task reads for each weight, at least; this keeps the sums smaller than the texts
 SCALE = 1024  # of gradients, to send them in half precision
 FREQUENT_WORDS = 200_000  # words with a leaf of their own; a class's other words share one, and their counts are joined
 ROUNDS = 2  # each trains on its own part of the texts
 STEP = 0.5
 PULL = 8.0  # towards zero, for weights with little evidence
 CHUNK_TOKENS = 32_768
+GROUP_TEXTS = 512  # split into words at once
 END = b""  # the token after the last word
 
 
@@ -48,22 +52,34 @@ def word_class(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % CLASSES
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of one task, in parts of bounded size."""
-    def part(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64()),
-             pa.array(list(map(word_class, counts)), pa.int32())], ["word", "n", "class"])
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, end to end, with A-Z in lower case, and each text's number of tokens."""
+    # Only ASCII functions follow, which take any bytes.
+    whole = pa.array(texts, pa.large_binary()).view(pa.large_string())
+    whole = pc.ascii_lower(pc.ascii_ltrim_whitespace(whole))
+    empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    # After a space at its end, a text's last part is empty: the end token.
+    ended = pc.if_else(pc.equal(whole, empty), whole, pc.binary_join_element_wise(whole, empty, space))
+    parts = pc.ascii_split_whitespace(ended)
+    return parts.flatten().view(pa.large_binary()), np.diff(parts.offsets.to_numpy())
+
+
+def _bytes_of(words: pa.Array) -> list[bytes]:
+    return words.to_numpy(zero_copy_only=False).tolist()
+
 
-    counts: Counter = Counter()
+def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
+    return (texts[i:i + GROUP_TEXTS] for i in range(0, len(texts), GROUP_TEXTS))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word counts of some texts at a time."""
     for batch in batches:
-        for text in texts_of(batch, "text"):
-            counts.update(text.lower().split())
-            counts[END] += 1
-            if len(counts) > 300_000:
-                yield part(counts)
-                counts = Counter()
-    yield part(counts)
+        for texts in _groups(texts_of(batch, "text")):
+            words, n = split_words(texts)[0].value_counts().flatten()
+            words = words.cast(pa.binary())
+            classes = pa.array(map(word_class, _bytes_of(words)), pa.int32())
+            yield pa.RecordBatch.from_arrays([words, n, classes], ["word", "n", "class"])
 
 
 @dataclass
@@ -71,12 +87,17 @@ class Choices:
     """The two-way choices that lead to each leaf, end to end."""
 
     nodes: np.ndarray
-    sides: np.ndarray
+    signs: np.ndarray  # -1 for a node's second side, else 1
     starts: np.ndarray  # of each leaf's choices
     sizes: np.ndarray
     odds: np.ndarray  # log-odds of each node's second side, from counts alone
     hashes: np.ndarray  # of each node
 
+    @cached_property
+    def gradients(self) -> np.ndarray:
+        """Of every choice, while all weights are zero."""
+        return _slopes(self.odds[self.nodes] * self.signs, self.signs)
+
 
 def choices_of(weights: np.ndarray, groups: np.ndarray) -> Choices:
     """Huffman trees over the leaves of each group, and one over the groups."""
@@ -109,7 +130,7 @@ def choices_of(weights: np.ndarray, groups: np.ndarray) -> Choices:
         at = up
     leaf, nodes, sides = map(np.concatenate, zip(*found, strict=True))
     order, sizes = np.argsort(leaf, kind="stable"), np.bincount(leaf, minlength=n)
-    return Choices(nodes[order].astype(np.int32), sides[order], np.cumsum(sizes) - sizes, sizes,
+    return Choices(nodes[order].astype(np.int32), np.where(sides[order], -1, 1).astype("f4"), np.cumsum(sizes) - sizes, sizes,
                    np.array(odds, "f4"), _mixed(np.arange(len(odds))))
 
 
@@ -123,7 +144,7 @@ class FrequentWords:
     class_words: np.ndarray  # distinct words of each class
 
     def __post_init__(self):
-        self.index = dict(zip(self.words, range(len(self.words)), strict=True))
+        self.index = pa.array(self.words, pa.large_binary())
         own = np.array([*map(word_class, self.words)], np.int64)
         self.classes = np.append(own, np.arange(CLASSES))  # of each leaf: the words, then the classes' other words
         self.log_counts = np.log10(np.append(self.counts, np.zeros(CLASSES)) + 1.0)
@@ -134,18 +155,14 @@ class FrequentWords:
 
     def lookup(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
         """The leaf of every token, end to end, each text's length, and its rare words."""
-        found: list[int | None] = []
-        sizes, rare = [], []
-        for text in texts:
-            words = text.lower().split()
-            words.append(END)
-            at = list(map(self.index.get, words))
-            rare.append([w for w, i in zip(words, at, strict=True) if i is None] if None in at else [])
-            found += at
-            sizes.append(len(words))
-        leaves = np.array([-1 if i is None else i for i in found], np.int64)
-        leaves[leaves < 0] = [len(self.words) + word_class(w) for words in rare for w in words]
-        return leaves, np.array(sizes, np.int64), rare
+        words, sizes = split_words(texts)
+        found = pc.index_in(words, value_set=self.index)
+        leaves = found.fill_null(0).to_numpy().astype(np.int64)
+        unknown = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+        rare = _bytes_of(words.take(pa.array(unknown)))
+        leaves[unknown] = [len(self.words) + word_class(w) for w in rare]
+        ends = np.searchsorted(unknown, np.cumsum(sizes)).tolist()
+        return leaves, sizes, [rare[i:j] for i, j in zip([0, *ends], ends)]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -164,34 +181,57 @@ def context_keys(leaves: np.ndarray, sizes: np.ndarray, classes: np.ndarray) ->
     return np.stack([*map(_mixed, back), _mixed(ending[0]), _mixed(ending[0] * (CLASSES + 1) + ending[1])])
 
 
+# No index below is out of range; numpy's "clip" is faster than looking for one.
+def _paths(choices: Choices, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of all choices that lead to the leaves, their number for each leaf, and where each leaf's begin."""
+    n = choices.sizes[leaves]
+    begins = np.cumsum(n) - n
+    at = np.repeat(choices.starts[leaves] - begins, n)
+    at += np.arange(len(at))
+    return at, n, begins
+
+
+def _slots(keys: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """The place of each context and node in a table of any size; overwrites ``keys``."""
+    keys ^= hashes
+    keys *= np.uint32(0xC2B2AE3D)
+    slots = keys * np.uint64(size)
+    slots >>= np.uint64(32)
+    return slots.view(np.int64)
+
+
+def _slopes(odds: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Slope and curvature of each choice's loss, as real and imaginary parts."""
+    missed = 1 / (1 + np.exp(-odds))
+    both = np.empty(len(missed), "c8")
+    both.real, both.imag = missed * signs, missed * (1 - missed)
+    return both
+
+
 def _chunks(choices: Choices, weights: np.ndarray, leaves: np.ndarray, keys: np.ndarray
-            ) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
-    """For some tokens at a time: where their choices start, table slots by kind, sides taken, and log-odds."""
+            ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """For some tokens at a time: their places, where their choices start, table slots by kind, signs of the
+    sides taken, and log-odds against these sides."""
     parts = weights.reshape(KINDS, -1)
-    slots_of_kind = np.uint64(parts.shape[1])
+    # Equal words after equal words follow each other, as they need the same parts of the table.
+    order = np.argsort((leaves << 32) + np.roll(leaves, 1))
     for first in range(0, len(leaves), CHUNK_TOKENS):
-        some = slice(first, first + CHUNK_TOKENS)
-        n = choices.sizes[leaves[some]]
-        begins = np.cumsum(n) - n
-        at = np.arange(n.sum()) + np.repeat(choices.starts[leaves[some]] - begins, n)
-        nodes = choices.nodes.take(at)
-        hashes, odds, slots = choices.hashes.take(nodes), choices.odds.take(nodes), []
+        some = order[first:first + CHUNK_TOKENS]
+        at, n, begins = _paths(choices, leaves[some])
+        nodes, signs = choices.nodes.take(at, mode="clip"), choices.signs.take(at, mode="clip")
+        hashes, odds, slots = choices.hashes.take(nodes, mode="clip"), choices.odds.take(nodes, mode="clip"), []
         for part, key in zip(parts, keys, strict=True):
-            hashed = np.repeat(key[some], n)
-            hashed ^= hashes
-            hashed *= np.uint32(0xC2B2AE3D)
-            # The hash's share of the table, which may have any size.
-            slots.append((hashed * slots_of_kind >> np.uint64(32)).astype(np.int64))
-            odds += part.take(slots[-1])
-        yield some, begins, slots, choices.sides.take(at), odds
+            slots.append(_slots(np.repeat(key[some], n), hashes, len(part)))
+            odds += part.take(slots[-1], mode="clip")
+        odds *= signs
+        yield some, begins, slots, signs, odds
 
 
 def token_log10(known: FrequentWords, weights: np.ndarray, leaves: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log10 probability of each token's leaf, given the tokens before it."""
     out = np.zeros(len(leaves))
     keys = context_keys(leaves, sizes, known.classes)
-    for some, begins, _, side, odds in _chunks(known.choices, weights, leaves, keys):
-        np.negative(odds, out=odds, where=side)
+    for some, begins, _, _, odds in _chunks(known.choices, weights, leaves, keys):
         np.clip(odds, -80, 80, out=odds)
         out[some] = np.add.reduceat(np.log(1 + np.exp(odds)), begins) / -np.log(10)
     return out
@@ -199,29 +239,42 @@ def token_log10(known: FrequentWords, weights: np.ndarray, leaves: np.ndarray, s
 
 def add_gradients(known: FrequentWords, weights: np.ndarray, leaves: np.ndarray, sizes: np.ndarray,
                   sums: np.ndarray) -> None:
-    """Add each weight's slope and curvature over the given tokens to the two rows of ``sums``."""
-    slopes, curves = sums.reshape(2, KINDS, -1)
+    """Add each weight's slope and curvature over the given tokens to ``sums``, as real and imaginary parts."""
     keys = context_keys(leaves, sizes, known.classes)
-    for _, _, slots, side, odds in _chunks(known.choices, weights, leaves, keys):
-        chance = 1 / (1 + np.exp(-odds))
-        error, curve = chance - side, chance * (1 - chance)
-        for kind, slot in enumerate(slots):
-            np.add.at(slopes[kind], slot, error)
-            np.add.at(curves[kind], slot, curve)
+    if not weights.any():
+        return _add_first_gradients(known.choices, keys, leaves, sums)
+    for _, _, slots, signs, odds in _chunks(known.choices, weights, leaves, keys):
+        both = _slopes(odds, signs)
+        for part, slot in zip(sums.reshape(KINDS, -1), slots, strict=True):
+            np.add.at(part, slot, both)
+
+
+def _add_first_gradients(choices: Choices, keys: np.ndarray, leaves: np.ndarray, sums: np.ndarray) -> None:
+    """The same while all weights are zero: a leaf's gradients are then equal in all contexts, so a word that
+    recurs in a context is added once, times its number."""
+    for part, key in zip(sums.reshape(KINDS, -1), keys, strict=True):
+        pairs, times = np.unique((leaves.astype(np.uint64) << np.uint64(32)) + key, return_counts=True)
+        own, key = (pairs >> np.uint64(32)).view(np.int64), pairs.astype(np.uint32)
+        for first in range(0, len(own), CHUNK_TOKENS):
+            some = slice(first, first + CHUNK_TOKENS)
+            at, n, _ = _paths(choices, own[some])
+            nodes = choices.nodes.take(at, mode="clip")
+            both = choices.gradients.take(at, mode="clip")
+            both *= np.repeat(times[some].astype("f4"), n)
+            np.add.at(part, _slots(np.repeat(key[some], n), choices.hashes.take(nodes, mode="clip"), len(part)), both)
 
 
 def _gradients(vocabulary, weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, table = vocabulary.value, weights.value
-        sums = np.zeros((2, len(table)), "f4")
+        sums = np.zeros(len(table), "c8")
         for batch in batches:
-            texts = texts_of(batch, "text")
-            for i in range(0, len(texts), 256):
-                leaves, sizes, _ = known.lookup(texts[i:i + 256])
+            for texts in _groups(texts_of(batch, "text")):
+                leaves, sizes, _ = known.lookup(texts)
                 add_gradients(known, table, leaves, sizes, sums)
-        if sums[1].any():
+        if sums.any():
             for block in range(len(table) // BLOCK_SLOTS):
-                part = sums[:, block * BLOCK_SLOTS:(block + 1) * BLOCK_SLOTS]
+                part = sums[block * BLOCK_SLOTS:(block + 1) * BLOCK_SLOTS].view("f4")
                 yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(part / SCALE).astype("f2").tobytes()], pa.binary())],
                                                  ["block", "sums"])
     return run
@@ -233,7 +286,7 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, sums in zip(*[c.to_pylist() for c in batch.columns], strict=True):
             totals[block] = totals.get(block, 0.0) + np.frombuffer(sums, "f2").astype(float) * SCALE
-    changes = [-STEP * slope / (curve + PULL) for slope, curve in (t.reshape(2, -1) for t in totals.values())]
+    changes = [-STEP * slope / (curve + PULL) for slope, curve in (t.reshape(-1, 2).T for t in totals.values())]
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()),
                                       pa.array([c.astype("f4").tobytes() for c in changes], pa.binary())], ["block", "sums"])
 
@@ -265,9 +318,10 @@ def train(docs: DataFrame, text_column: str = "text", frequent_words: int = FREQ
     shared = spark.sparkContext.broadcast(frequent)
     wanted = int(class_tokens.sum()) // TOKENS_PER_SLOT // LEAST_SLOTS * LEAST_SLOTS
     weights = np.zeros(min(MOST_SLOTS, max(LEAST_SLOTS, wanted)), "f4")
+    tasks = max(1, int(class_tokens.sum()) // rounds // TOKENS_PER_SUM // len(weights))
     for k in range(rounds):
         part = texts.where(F.pmod(F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")), F.lit(rounds)) == k)
-        sums = part.mapInArrow(_gradients(shared, spark.sparkContext.broadcast(weights)), "block int, sums binary")
+        sums = part.coalesce(tasks).mapInArrow(_gradients(shared, spark.sparkContext.broadcast(weights)), "block int, sums binary")
         changes = sums.repartition("block").mapInArrow(_add_blocks, sums.schema).toArrow()
         weights = weights.copy()
         for block, change in zip(changes.column("block").to_pylist(), changes.column("sums").to_pylist(), strict=True):
@@ -292,8 +346,8 @@ def score(docs: DataFrame, model: MaxentModel, text_column: str = "text",
 
         def compute(texts: list[bytes]):
             sizes, seen, counts, chances, rare = [], [], [], [], []
-            for i in range(0, len(texts), 256):
-                leaves, n, unseen = known.lookup(texts[i:i + 256])
+            for group in _groups(texts):
+                leaves, n, unseen = known.lookup(group)
                 first = np.cumsum(n) - n
                 chance = token_log10(known, weights.value, leaves, n) - known.log_rest[leaves]
                 sizes += n.tolist()

@@ -295,6 +295,32 @@ def test_words_depend_on_the_words_before(spark):
     assert likely > not_first + 0.1 and last > not_last + 0.1
 
 
+def test_small_parts_are_trained_together(spark):
+    # Each training task sends a whole table of sums, so their number must not follow that of the input's parts.
+    sc = spark.sparkContext
+    texts = spark.createDataFrame([(f"one two w{i}",) for i in range(90)], "text string").repartition(9).localCheckpoint()
+    sc.setJobGroup("training", "language model")
+    maxent.train(texts)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup("training") for i in tracker.getJobInfo(job).stageIds}
+    ran = [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert ran.count(9) == 1  # the count of words
+
+
+def test_first_gradients_are_those_of_any_round():
+    rng = np.random.default_rng(1)
+    known = maxent.FrequentWords([b"w%d" % k for k in range(50)], rng.integers(1, 90, 50), np.full(maxent.CLASSES, 900),
+                                 np.full(maxent.CLASSES, 9))
+    leaves, sizes = rng.integers(0, 178, 4000), np.full(40, 100)
+    first, later = np.zeros((2, maxent.LEAST_SLOTS), "c8")
+    weights = np.zeros(maxent.LEAST_SLOTS, "f4")
+    maxent.add_gradients(known, weights, leaves, sizes, first)
+    weights[:] = 1e-12
+    maxent.add_gradients(known, weights, leaves, sizes, later)
+    assert first.any() and np.allclose(first, later, atol=1e-2)
+
+
 # Invented addresses and numbers, plain and disguised.
 @pytest.mark.parametrize("text,plain,hidden", [
     ("mail a.b@x.example.com, or +1 (202) 555-0147", ["email", "phone"], []),
