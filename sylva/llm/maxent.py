@@ -22,7 +22,6 @@ import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,7 @@ FREQUENT_WORDS = 200_000  # words with a leaf of their own; a class's other word
 ROUNDS = 2  # each trains on its own part of the texts
 STEP = 0.5
 PULL = 8.0  # towards zero, for weights with little evidence
-CHUNK_TOKENS = 32_768
+CHUNK_TOKENS = 16_384
 GROUP_TEXTS = 512  # split into words at once
 END = b""  # the token after the last word
 
@@ -93,11 +92,6 @@ class Choices:
     odds: np.ndarray  # log-odds of each node's second side, from counts alone
     hashes: np.ndarray  # of each node
 
-    @cached_property
-    def gradients(self) -> np.ndarray:
-        """Of every choice, while all weights are zero."""
-        return _slopes(self.odds[self.nodes] * self.signs, self.signs)
-
 
 def choices_of(weights: np.ndarray, groups: np.ndarray) -> Choices:
     """Huffman trees over the leaves of each group, and one over the groups."""
@@ -258,8 +252,8 @@ def _add_first_gradients(choices: Choices, keys: np.ndarray, leaves: np.ndarray,
         for first in range(0, len(own), CHUNK_TOKENS):
             some = slice(first, first + CHUNK_TOKENS)
             at, n, _ = _paths(choices, own[some])
-            nodes = choices.nodes.take(at, mode="clip")
-            both = choices.gradients.take(at, mode="clip")
+            nodes, signs = choices.nodes.take(at, mode="clip"), choices.signs.take(at, mode="clip")
+            both = _slopes(choices.odds.take(nodes, mode="clip") * signs, signs)
             both *= np.repeat(times[some].astype("f4"), n)
             np.add.at(part, _slots(np.repeat(key[some], n), choices.hashes.take(nodes, mode="clip"), len(part)), both)
 
