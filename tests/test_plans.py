@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from sylva import schemas
+from sylva.operators import store as st
 from sylva.plans import indicators, quality, reports, summed
 from tests.support import sf_dir
 
@@ -66,3 +68,10 @@ def test_top_k_limits_groups_before_the_shuffle(spark):
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
     assert partial, text
     assert any("Partial" in line for line in lines if "row_number()" in line and "10" in line)
+
+
+def test_builds_are_compared_in_one_shuffle(spark):
+    new, old = (spark.createDataFrame([("XAA", "A", "admin", 1, 10, 2001, value, None, "XAA", None)], schemas.INDICATORS)
+                for value in (1.0, 2.0))
+    tree = plan_text(st.changes(new, old)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and "Join" not in tree, tree

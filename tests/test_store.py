@@ -78,6 +78,28 @@ def test_changes_small(spark):
                    2005: (5.0, None, "removed")}
 
 
+def test_changes_with_missing_keys_and_values(spark):
+    # Made-up values: one key per case, with the rows of the new and of the old build.
+    nan, inf = float("nan"), float("inf")
+    cases = {
+        "value_and_null": ([1.0, None], [1.0]), "null_and_none": ([None], []), "none_and_null": ([], [None, None]),
+        "copies": ([2.0, 2.0], [2.0, 2.0, 2.0]), "null_and_value": ([None], [3.0]), "nan": ([nan], [nan]),
+        "infinite": ([inf], [inf]), "both_differ": ([1.0, 2.0], [1.0, 2.0]), "old_differs": ([], [1.0, 2.0]), None: ([1.0], [4.0]),
+    }
+
+    def build(side):
+        return spark.createDataFrame([("XAA", "A", None, 1, None, 2001, value, None, key, None)
+                                      for key, sides in cases.items() for value in sides[side]], schemas.INDICATORS)
+
+    changed = st.changes(build(0), build(1))
+    assert {r["iso_and_subnat"]: (r["old_value"], r["new_value"], r["change"]) for r in changed.collect()} == {
+        "value_and_null": (1.0, None, "ambiguous"), "null_and_none": (None, None, "added"),
+        "none_and_null": (None, None, "removed"), "null_and_value": (3.0, None, "changed"),
+        "infinite": (inf, inf, "changed"), "both_differ": (None, None, "ambiguous"),
+        "old_differs": (None, None, "ambiguous"), None: (4.0, 1.0, "changed")}
+    assert st.changes(build(0).limit(0), build(1).limit(0)).count() == 0
+
+
 def test_coverage_counts_zero_pairs(spark):
     store = spark.createDataFrame([
         ("XAA", "A", "admin", 1, 10, 2001, 1.0, None, "XAA", None),
