@@ -249,12 +249,13 @@ _GROUP = ("adm0", "adm1", "adm2", "loss_yr")
 
 
 def with_district_totals(loss: DataFrame, raw_extent: DataFrame, raw_biomass: DataFrame,
-                         thresholds: Iterable[int] = DEFAULT_THRESHOLDS) -> DataFrame:
+                         thresholds: Iterable[int] = DEFAULT_THRESHOLDS, groups: DataFrame | None = None) -> DataFrame:
     """Add year-2000 extent and biomass to cumulative loss rows of some districts.
 
     NULL keys never match, and both tables are cut to the districts before aggregating.
+    ``groups`` may name the districts in fewer rows than ``loss`` has.
     """
-    districts = loss.select(*[F.col(k).alias(f"_d_{k}") for k in th.DISTRICT_KEYS]).distinct()
+    districts = (loss if groups is None else groups).select(*[F.col(k).alias(f"_d_{k}") for k in th.DISTRICT_KEYS]).distinct()
     wanted = [F.col(k) == F.col(f"_d_{k}") for k in th.DISTRICT_KEYS]
     rows = loss.withColumns({c: F.lit(None).cast("double") for c in ("extent2000", "biomass_extent")})
     for sums, column in (

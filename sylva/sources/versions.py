@@ -104,7 +104,8 @@ class VersionedTable:
             rows = (self.spark.read.schema(self._stored).option("basePath", base).parquet(*folders)
                     .select(*self.schema.names))
             found = rows if found is None else found.union(rows)
-        return self.spark.createDataFrame([], self.schema) if found is None else found
+        # The filter tells the planner that there are no rows, so joins with them cost nothing.
+        return self.spark.createDataFrame([], self.schema).where(F.lit(False)) if found is None else found
 
     def _publish(self, base: Version, rows: DataFrame, gone: Iterable[object] | None, notes: Mapping[str, str]) -> Version:
         load = uuid.uuid4().hex

@@ -111,19 +111,23 @@ def raw_loss_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str |
 # Cumulative loss ------------------------------------------------------------------
 
 def upsert_groups(spark: SparkSession, updated: DataFrame, group_keys: list[str],
-                  bucket_keys: list[str], out_dir: str, schema) -> None:
+                  bucket_keys: list[str], out_dir: str, schema, groups: DataFrame | None = None) -> None:
     """Replace the rows of updated key groups in ``<out_dir>/table``.
 
     ``updated`` holds every current row of each group that changed (absolute
     values, not increments).  Only the buckets those groups fall in are
     rewritten, and all change at once.  Applying the same update twice gives the
-    same table, so a batch re-run after a restart is safe.
+    same table, so a batch re-run after a restart is safe.  ``groups`` may hold the
+    keys of these groups, one row each; otherwise they are gathered from ``updated``.
     """
     rows = updated.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    groups = rows.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys]).distinct()
-    updated_group = null_safe_equal(group_keys, [f"_u_{k}" for k in group_keys])
+    if groups is None:
+        groups = updated.select(*group_keys).distinct()
+    groups = groups.select(*[F.col(k).cast(schema[k].dataType) for k in group_keys])
+    replaced = groups.select(*[F.col(k).alias(f"_u_{k}") for k in group_keys])
+    updated_group = null_safe_equal(group_keys, replaced.columns)
     BucketedTable(spark, out_dir + "/table", schema, bucket_keys).change(
-        rows, lambda old: old.join(groups, updated_group, "left_anti").unionByName(rows))
+        groups, lambda old: old.join(replaced, updated_group, "left_anti").unionByName(rows))
 
 
 def read_merged(spark: SparkSession, out_dir: str, schema) -> DataFrame:
@@ -136,14 +140,15 @@ def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str
                          thresholds: Iterable[int] = DEFAULT_THRESHOLDS,
                          available_now: bool = False,
                          trigger_interval: str | None = None,
-                         complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
+                         complete: Callable[[DataFrame, DataFrame], DataFrame] = lambda rows, groups: rows) -> StreamingQuery:
     """Keep cumulative loss per ``keys`` and threshold current.
 
     State holds one wide row per key group.  Each batch emits only the groups
     it changed (update mode), with their current totals; their threshold rows
     are upserted into ``<out_dir>/table``, rewriting only the buckets they
     fall in, so the published table is complete and current after each batch.
-    ``complete`` may add columns to the changed rows before they are published.
+    ``complete`` may add columns to the changed rows before they are published; it
+    gets these rows and the keys of their groups.
     """
     ts = th.normalize_thresholds(thresholds)
     keys, key_names = tuple(keys), tuple(key_names)
@@ -151,14 +156,15 @@ def start_threshold_sums(deliveries: DataFrame, out_dir: str, keys: Iterable[str
     bucket_keys = [n for n in key_names if n in ("adm0", "adm1")]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The changed groups of this batch; used twice, so kept for the batch.
+        # The changed groups of this batch; used several times, so kept for the batch.
         changed = batch.persist()
         try:
+            groups = changed.select(*[F.col(k).alias(n) for k, n in zip(keys, key_names)])
             long = th.unpivot_thresholds(
                 changed, [F.col(k).alias(n) for k, n in zip(keys, key_names)], ts,
                 exists=lambda t: F.col(th.MAX_DENSITY) > t,
                 values=lambda t: [F.col(th.wide_column(m, t)).alias(m) for m in th.LOSS_MEASURES])
-            upsert_groups(batch.sparkSession, complete(long), list(key_names), bucket_keys, out_dir, schema)
+            upsert_groups(batch.sparkSession, complete(long, groups), list(key_names), bucket_keys, out_dir, schema, groups)
         finally:
             changed.unpersist()
 
@@ -209,7 +215,7 @@ def summed_values_incremental_stream(spark: SparkSession, source_dir: str,
     query = start_threshold_sums(
         table_stream(spark, source_dir, "raw_loss", max_files_per_trigger), base,
         th.LOSS_KEYS, th.LOSS_KEY_NAMES, schemas.SUMMED_VALUES, thresholds, available_now=True,
-        complete=lambda rows: summed_jobs.with_district_totals(rows, raw_extent, raw_biomass, thresholds))
+        complete=lambda rows, groups: summed_jobs.with_district_totals(rows, raw_extent, raw_biomass, thresholds, groups))
     query.awaitTermination()
     return read_merged(spark, base, schemas.SUMMED_VALUES)
 

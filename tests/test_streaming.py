@@ -2,6 +2,7 @@
 
 import os
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +69,32 @@ def test_rerunning_an_update_is_idempotent(spark, tmp_path):
     assert ok, msg
 
 
+def test_wide_sums_over_batches_with_odd_rows(spark, tmp_path):
+    # Made-up deliveries: repeated rows, missing keys, densities and areas, and districts without extent.
+    at = datetime(2020, 1, 1)
+    loss = [("XAA", 1, 1, 2001, 30, 1.0, 2.0), ("XAA", 1, 1, 2001, 30, 1.0, 2.0), ("XAA", 1, None, 2001, 80, 3.0, None),
+            ("XAA", None, 1, None, 20, None, None), ("XAB", 1, 1, 2002, None, 5.0, 1.0), ("XAB", 1, 2, 2002, 11, 5.0, 1.0),
+            ("XAA", 1, 1, 2001, 90, 4.0, None), ("XAA", 1, 1, 2003, 10, 4.0, 1.0), ("XAA", 1, None, 2001, 12, 3.0, 1.0)]
+    columns = ("iso", "adm1", "adm2", "year", "thresh", "area_raw", "emissions_raw")
+
+    def rows(schema, names, values):
+        given = [{**dict(zip(names, v)), "loaded_at": at, "tile_id": "made up"} for v in values]
+        return spark.createDataFrame([tuple(g.get(n) for n in schema.names) for g in given], schema)
+
+    source = str(tmp_path)
+    for part in (loss[:3], loss[3:6], loss[6:]):
+        rows(ls.schemas.RAW_LOSS, columns, part).coalesce(1).write.mode("append").parquet(f"{source}/raw_loss.parquet")
+    for name, measure in (("raw_extent", "extent"), ("raw_biomass", "biomass")):
+        rows(ls.schemas.TABLES[name], ("adm0", "adm1", "adm2", "tcd", measure), [
+            ("XAA", 1, 1, 30, 7.0), ("XAA", 1, 1, 30, 7.0), ("XAA", 1, None, 80, 9.0), ("XAA", 1, 1, None, 1.0),
+            ("XAC", 1, 1, 80, 9.0)]).coalesce(1).write.parquet(f"{source}/{name}.parquet")
+    want = spark_rows(summed.summed_values_build(spark, source))[1]
+    for files in (1, None):
+        got = spark_rows(ls.summed_values_incremental_stream(spark, source, max_files_per_trigger=files))[1]
+        ok, msg = same_rows(got, want)
+        assert ok and want, msg
+
+
 def test_ingest_restart_keeps_each_row_once(spark, deliveries, tmp_path):
     landing, chunks = deliveries
     out = str(tmp_path / "ingest")

@@ -43,6 +43,12 @@ def test_changes_and_earlier_versions(spark, table):
         table.read(9)
 
 
+def test_an_empty_table_needs_no_join(spark, table):
+    joined = table.read().join(made(spark, (1, 0)).select("v"), "v", "left_anti")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert values(joined) == [] and joined.columns[0] == "v"
+
+
 def test_a_reader_keeps_its_rows_while_the_table_changes(spark, table):
     table.append(made(spark, (1, 0), (2, 1)))
     reading = table.read()
