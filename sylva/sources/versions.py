@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +62,7 @@ class VersionedTable:
             return None
 
     def _parts_in(self, folder: str) -> tuple[str, ...]:
-        """The partitions of a plain table or of one load; none if it has no files."""
+        """The partitions of a plain table; none if it has no files."""
         try:
             table = self.spark.read.schema(self._stored).parquet(folder)
         except AnalysisException as exc:
@@ -71,6 +72,12 @@ class VersionedTable:
         values = table.select(F.col(self.partition_by).cast("string")).distinct().collect()
         return tuple(sorted(_NO_VALUE if r[0] is None else r[0] for r in values))
 
+    def _written_parts(self, folder: str) -> tuple[str, ...]:
+        """The partitions of a load just written, by the names of its folders: every file in them has rows."""
+        files = self.spark.read.schema(self._stored).parquet(folder).inputFiles()
+        names = {unquote(file).split("/")[-2] for file in files}
+        return tuple(sorted(name.removeprefix(f"{self.partition_by}=") for name in names))
+
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one numbered ``number``; number 0 is the table before any change."""
         lines = self._lines()
@@ -113,7 +120,7 @@ class VersionedTable:
         present = {c.lower() for c in rows.columns}
         rows.select(*[(F.col(f.name) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
                       for f in self._stored.fields]).write.partitionBy(self.partition_by).parquet(folder)
-        parts = self._parts_in(folder)
+        parts = self._written_parts(folder)
         dropped = set(parts) if gone is None else {_NO_VALUE if p is None else str(p) for p in gone}
         kept = [(old, tuple(p for p in held if p not in dropped)) for old, held in base.loads]
         loads = tuple((old, held) for old, held in [*kept, (load, parts)] if held)

@@ -43,6 +43,18 @@ def test_changes_and_earlier_versions(spark, table):
         table.read(9)
 
 
+def test_a_change_does_not_read_its_rows_back(spark, table, monkeypatch):
+    table.append(made(spark, (1, 0), (2, None)))
+
+    def scan(folder):
+        raise AssertionError(f"{folder} is read again")
+    monkeypatch.setattr(table, "_parts_in", scan)
+    assert table.append(made(spark, (3, 4), (4, 4))).loads[-1][1] == ("4",)
+    assert table.replace(made(spark, (5, None))).loads[-1][1] == ("__HIVE_DEFAULT_PARTITION__",)
+    assert len(table.append(made(spark)).loads) == 3  # a load without rows leaves no trace
+    assert values(table.read()) == [1, 3, 4, 5]
+
+
 def test_an_empty_table_needs_no_join(spark, table):
     joined = table.read().join(made(spark, (1, 0)).select("v"), "v", "left_anti")
     assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
