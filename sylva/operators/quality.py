@@ -149,14 +149,20 @@ CELL = ("iso", "adm1", "adm2", "year", "thresh")
 
 def redeliveries(raw_loss: DataFrame) -> DataFrame:
     """Loss cells delivered at two or more distinct times, with the spread of
-    their areas.  Cells group NULL-equal."""
-    return (raw_loss.groupBy(*CELL)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-                 F.countDistinct("loaded_at").cast("bigint").alias("n_deliveries"),
+    their areas.  Cells group NULL-equal.
+
+    Rows are summed up per delivery first: its time is the same for all of them,
+    so only the areas and the number of rows travel with it.
+    """
+    deliveries = raw_loss.groupBy(*CELL, "loaded_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("area_raw").alias("_min"), F.max("area_raw").alias("_max"))
+    return (deliveries.groupBy(*CELL)
+            .agg(F.sum("_n").cast("bigint").alias("n_rows"),
+                 F.count("loaded_at").cast("bigint").alias("n_deliveries"),
                  F.min("loaded_at").alias("first_loaded_at"),
                  F.max("loaded_at").alias("last_loaded_at"),
-                 F.min("area_raw").alias("min_area"),
-                 F.max("area_raw").alias("max_area"))
+                 F.min("_min").alias("min_area"),
+                 F.max("_max").alias("max_area"))
             .where(F.col("n_deliveries") >= 2))
 
 

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from sylva import schemas
+from sylva.operators import quality as q
 from sylva.operators import store as st
 from sylva.plans import indicators, quality, reports, summed
 from tests.support import sf_dir
@@ -75,3 +76,10 @@ def test_builds_are_compared_in_one_shuffle(spark):
                 for value in (1.0, 2.0))
     tree = plan_text(st.changes(new, old)).split("\n\n")[0]
     assert tree.count("Exchange") == 1 and "Join" not in tree, tree
+
+
+def test_delivery_times_are_shuffled_once_per_delivery(spark):
+    text = plan_text(q.redeliveries(spark.createDataFrame([], schemas.RAW_LOSS)))
+    summaries = [part for part in text.split("\n\n") if "HashAggregate" in part.splitlines()[0] and "Keys" in part]
+    per_delivery = [part for part in summaries if "loaded_at" in part.split("Keys")[1].splitlines()[0]]
+    assert per_delivery and not any("min(loaded_at" in part for part in per_delivery), text

@@ -1,5 +1,7 @@
 """Validation, duplicates, codes, deliveries and the emissions gap fill."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,17 @@ def test_current_cell_upsert_in_batches_and_reruns(spark, tmp_path):
     again = jobs.upsert_current_cells(spark, path, early)
     ok, msg = same_rows(spark_rows(again)[1], spark_rows(q.latest_per_cell(raw))[1])
     assert ok, msg
+
+
+def test_redeliveries_with_odd_rows(spark):
+    # Made-up deliveries of one district; the density tells the cases apart.
+    first, second, third = (datetime(2020, 1, day) for day in (1, 2, 3))
+    cases = {10: [(first, 1.0), (first, 1.0)], 20: [(first, 1.0), (second, None), (second, 3.0), (third, 2.0)],
+             30: [(None, 9.0), (first, 1.0)], 40: [(None, 9.0), (first, None), (second, None)], None: [(third, 2.0), (first, 2.0)],
+             50: [(None, 1.0), (None, 2.0)]}
+    rows = [{"iso": None, "adm1": 1, "thresh": thresh, "area_raw": area, "loaded_at": at}
+            for thresh, delivered in cases.items() for at, area in delivered]
+    loss = spark.createDataFrame([tuple(r.get(n) for n in schemas.RAW_LOSS.names) for r in rows], schemas.RAW_LOSS)
+    assert {r[4]: tuple(r[5:]) for r in q.redeliveries(loss).collect()} == {
+        20: (4, 3, first, third, 1.0, 3.0), 40: (3, 2, first, second, 9.0, 9.0), None: (2, 2, first, third, 2.0, 2.0)}
+    assert q.redeliveries(loss.limit(0)).count() == 0
